@@ -1,0 +1,23 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows of a table that may be shipped whole to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is proven small.
+
+    Larger tables are returned unchanged, leaving the join strategy to the
+    planner and to adaptive execution, which measures the real shuffle sizes.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
