@@ -152,7 +152,7 @@ GROUP BY 1, 2, 3
 """
 
 RECONCILE_BILLING_LEDGER_SQL = f"""
-WITH e AS (SELECT payment_id, CAST(round(arg_max(total_fee, ingested_at), 2) AS DECIMAL(30,2)) AS expected_fee
+WITH e AS (SELECT payment_id, CAST(round(arg_max_null(total_fee, ingested_at), 2) AS DECIMAL(30,2)) AS expected_fee
            FROM ({RATED_SQL}) r WHERE payment_id IS NOT NULL GROUP BY 1),
 b AS (SELECT payment_id, CAST(sum(billed_fee) AS DECIMAL(28,2)) AS billed_fee, count(*) AS ledger_lines
       FROM fee_ledger WHERE payment_id IS NOT NULL GROUP BY 1)
