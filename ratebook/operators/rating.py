@@ -77,26 +77,38 @@ def rank_candidates(matches: DataFrame) -> DataFrame:
 
 
 def winners(payments: DataFrame, sources: Sequence[RuleSource], point: str = "payment_date",
-            bucket: str | None = None) -> DataFrame:
-    """One row per non-null payment_id: ``payment_id`` and the winning rule struct ``w``."""
-    keyed = payments.where(F.col("payment_id").isNotNull())
-    matches = candidates(keyed, sources, point=point, keep=("payment_id",), bucket=bucket)
+            bucket: str | None = None, by: Sequence[str] = ("payment_id",),
+            null_keys: bool = False) -> DataFrame:
+    """One row per value of ``by``: the ``by`` columns and the winning rule struct ``w``.
+
+    By default rows with a null payment_id match nothing; with ``null_keys`` a
+    null is a key value of its own (used when ``by`` identifies single rows).
+    """
+    keyed = payments
+    if not null_keys:
+        for k in by:
+            keyed = keyed.where(F.col(k).isNotNull())
+    matches = candidates(keyed, sources, point=point, keep=tuple(by), bucket=bucket)
     return (matches
-            .select("payment_id", rule_precedence().alias("w"))
-            .groupBy("payment_id")
+            .select(*by, rule_precedence().alias("w"))
+            .groupBy(*by)
             .agg(F.max("w").alias("w")))
 
 
 def price_payments(payments: DataFrame, sources: Sequence[RuleSource], point: str = "payment_date",
-                   bucket: str | None = None) -> DataFrame:
+                   bucket: str | None = None, by: Sequence[str] = ("payment_id",),
+                   null_keys: bool = False) -> DataFrame:
     """Payments with the winner's priority_name, fixed_rate, variable_rate, starts_at, ends_at.
 
     Every payments row is kept with its own columns; the rule columns are null
-    when nothing matches (also for a null payment_id).
+    when nothing matches (also for a null payment_id). Rows sharing the ``by``
+    values share the winner chosen over all their candidates.
     """
-    win = winners(payments, sources, point=point, bucket=bucket)
-    p = payments.alias("p")
-    joined = p.join(win.alias("x"), F.col("p.payment_id") == F.col("x.payment_id"), "left")
+    win = winners(payments, sources, point=point, bucket=bucket, by=by, null_keys=null_keys)
+    p, x = payments.alias("p"), win.alias("x")
+    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"x.{k}")) if null_keys else F.col(f"p.{k}") == F.col(f"x.{k}")
+            for k in by]
+    joined = p.join(x, cond, "left")
     return joined.select(
         "p.*",
         F.col("x.w.priority_name").alias("priority_name"),
