@@ -111,9 +111,8 @@ def qc_unknown_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.unknown_methods(t.payments, t.default_pricing)
 
 
-def audit_checks(t: PricingTables) -> dict[str, tuple[DataFrame, bool]]:
-    """The fourteen audit checks over one set of table handles: name -> (rows, expect_empty)."""
-    c, d, p = t.custom_pricing, t.default_pricing, t.payments
+def audit_checks(p: DataFrame, c: DataFrame, d: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
+    """The fourteen audit checks over payments, custom and default rules: name -> (rows, expect_empty)."""
     return {
         "qc_custom_overlaps": (q.overlaps(c, CUSTOMER_KEYS), True),
         "qc_default_overlaps": (q.overlaps(d, METHOD_KEYS), True),
@@ -139,22 +138,28 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def run_audit(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_audit_on(spark: SparkSession, payments: DataFrame, custom: DataFrame, default: DataFrame,
+                 output_dir: str) -> DataFrame:
     """Run every check, write each one's violating rows to ``output_dir/<check>``, return counts.
 
-    All checks are built from one set of table handles, so they share one file
-    listing of the inputs. Counts are read back from the written tables (Parquet
-    footers), so no check is computed twice.
+    All checks are built from the same input DataFrames, so they share one file
+    listing of the inputs. Counts are read back from the written tables, so no
+    check is computed twice.
     """
-    t = PricingTables(spark, data_dir)
     summary = []
-    for name, (rows, expect_empty) in audit_checks(t).items():
+    for name, (rows, expect_empty) in audit_checks(payments, custom, default).items():
         path = f"{output_dir.rstrip('/')}/{name}"
         write_table(rows, path)
         summary.append((name, spark.read.parquet(path).count(), expect_empty))
     return spark.createDataFrame(summary, AUDIT_SCHEMA)
 
 
+def run_audit(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The whole audit over the tables of ``data_dir``."""
+    t = PricingTables(spark, data_dir)
+    return run_audit_on(spark, t.payments, t.custom_pricing, t.default_pricing, output_dir)
+
+
 def audit_pricing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole audit, with violating rows kept under the session's checkpoint folder."""
     return run_audit(spark, data_dir, scratch_path(spark, "audit"))
