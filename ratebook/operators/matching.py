@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.temporal import in_force, open_end
-from ratebook.operators.joins import broadcast_if_small
 
 RULE_FIELDS = ("starts_at", "ends_at", "fixed_rate", "variable_rate")
 PAYMENT_FIELDS = ("payment_id", "customer_id", "payment_date", "payment_method_id", "total_volume")
@@ -34,7 +33,10 @@ class RuleSource:
     """One source of price rules with its match keys and priority.
 
     ``fixed_size`` marks tables whose size does not grow with the data (method
-    defaults, partner rules); they are broadcast after a row-count check.
+    defaults, partner rules); they are never bucketed, because the planner
+    broadcasts them: the size check is Spark's own (file statistics at planning,
+    measured shuffle sizes under adaptive execution), with a shuffle join beyond
+    the broadcast threshold.
     """
 
     rules: DataFrame
@@ -79,8 +81,6 @@ def match_rules(events: DataFrame, source: RuleSource, point: str = "payment_dat
         last_day = events.select(F.max(point)).scalar()
         rules = bucket_rules(rules, first_day, last_day, bucket)
         ev = events.withColumn("_bucket", F.trunc(F.col(point), bucket))
-    if source.fixed_size:
-        rules = broadcast_if_small(rules)
     e, r = ev.alias("e"), rules.alias("r")
     cond = [F.col(f"e.{k}") == F.col(f"r.{k}") for k in source.keys]
     if bucket:
