@@ -67,14 +67,17 @@ def bucket_rules(rules: DataFrame, first_day: Column, last_day: Column, unit: st
 
 
 def match_rules(events: DataFrame, source: RuleSource, point: str = "payment_date",
-                keep: tuple[str, ...] | list[str] = PAYMENT_FIELDS, bucket: str | None = None) -> DataFrame:
+                keep: tuple[str, ...] | list[str] = PAYMENT_FIELDS, bucket: str | None = None,
+                rule_id: str | None = None) -> DataFrame:
     """Every (event, rule) pair where the keys agree and ``point`` is in force.
 
     Output: the ``keep`` columns of the event, the rule's starts_at, ends_at (as
     stored), fixed_rate, variable_rate, and the source's priority_id and
     priority_name. Repeated rows on either side each give their own pairs.
+    With ``rule_id``, that rule column is kept as ``_rule_id``.
     """
-    rules = source.rules.select(*source.keys, *RULE_FIELDS)
+    extra = [F.col(rule_id).alias("_rule_id")] if rule_id else []
+    rules = source.rules.select(*source.keys, *RULE_FIELDS, *extra)
     ev = events
     if bucket:
         first_day = events.select(F.min(point)).scalar()
@@ -92,4 +95,5 @@ def match_rules(events: DataFrame, source: RuleSource, point: str = "payment_dat
         *[F.col(f"r.{c}") for c in RULE_FIELDS],
         F.lit(source.priority_id).cast("int").alias("priority_id"),
         F.lit(source.priority_name).alias("priority_name"),
+        *([F.col("r._rule_id")] if rule_id else []),
     )

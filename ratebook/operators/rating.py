@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.precedence import rule_precedence
 from ratebook.functions.temporal import open_end, zero_filled
 from ratebook.operators.matching import PAYMENT_FIELDS, RuleSource, match_rules
+from ratebook.operators.ranking import identity_columns, number_within_groups, sort_spread, with_row_identity
 
 CUSTOMER_KEYS = ("customer_id", "payment_method_id")
 METHOD_KEYS = ("payment_method_id",)
@@ -56,10 +57,11 @@ def standard_sources(custom: DataFrame, default: DataFrame) -> list[RuleSource]:
 
 def candidates(payments: DataFrame, sources: Sequence[RuleSource], point: str = "payment_date",
                keep: Sequence[str] = PAYMENT_FIELDS, bucket: str | None = None,
-               bucket_fixed_size: bool = False) -> DataFrame:
+               bucket_fixed_size: bool = False, rule_id: str | None = None) -> DataFrame:
     """All matches of all sources stacked (union of the per-source matches)."""
     parts = [match_rules(payments, s, point=point, keep=tuple(keep),
-                         bucket=bucket if (bucket and (bucket_fixed_size or not s.fixed_size)) else None)
+                         bucket=bucket if (bucket and (bucket_fixed_size or not s.fixed_size)) else None,
+                         rule_id=rule_id)
              for s in sources]
     out = parts[0]
     for part in parts[1:]:
@@ -67,15 +69,35 @@ def candidates(payments: DataFrame, sources: Sequence[RuleSource], point: str =
     return out
 
 
+def candidate_order() -> list:
+    """Priority, then latest start, latest end, higher fixed and variable rate, nulls last."""
+    return [F.col("priority_id").asc(), F.col("starts_at").desc_nulls_last(),
+            open_end("ends_at").desc_nulls_last(), F.col("fixed_rate").desc_nulls_last(),
+            F.col("variable_rate").desc_nulls_last()]
+
+
 def rank_candidates(matches: DataFrame) -> DataFrame:
-    """Number each payment_id's candidates: priority, then latest start and the tie order."""
-    w = Window.partitionBy("payment_id").orderBy(
-        F.col("priority_id").asc(), F.col("starts_at").desc_nulls_last(),
-        open_end("ends_at").desc_nulls_last(), F.col("fixed_rate").desc_nulls_last(),
-        F.col("variable_rate").desc_nulls_last())
+    """Number each payment_id's candidates with a window (one task per payment_id)."""
+    w = Window.partitionBy("payment_id").orderBy(*candidate_order())
     return matches.withColumn("rn", F.row_number().over(w))
 
 
+def ranked_candidates(payments: DataFrame, sources: Sequence[RuleSource]) -> DataFrame:
+    """All candidates numbered per payment_id (null ids one group) by priority, then latest start.
+
+    Numbering is spread over range partitions (``ranking.number_within_groups``),
+    so a payment_id with a huge number of candidate rows, or the group of all
+    null ids, is numbered by many tasks.
+    """
+    keyed = with_row_identity(payments)
+    ident = identity_columns(keyed)
+    matches = candidates(keyed, sources, keep=(*PAYMENT_FIELDS, *ident), rule_id="pricing_id")
+    tiebreak = ["_rule_id", "customer_id", "payment_method_id", "payment_date", "total_volume"]
+    numbered = number_within_groups(matches, "payment_id", candidate_order(), tiebreak)
+    return numbered.select(*PAYMENT_FIELDS, "starts_at", "ends_at", "fixed_rate", "variable_rate",
+                           "priority_id", "priority_name", "rn")
+
+
 def winners(payments: DataFrame, sources: Sequence[RuleSource], point: str = "payment_date",
             bucket: str | None = None, by: Sequence[str] = ("payment_id",),
             null_keys: bool = False) -> DataFrame:
@@ -153,11 +175,17 @@ def rate_payments(payments: DataFrame, custom: DataFrame, default: DataFrame,
     """Fees of every payments row, repeats kept, optionally sorted by payment_id.
 
     ``bucket`` ("month" or "year") matches customer rules within calendar buckets;
-    the rows are the same, only the join shape changes.
+    the rows are the same, only the join shape changes. The sort breaks ties by
+    each row's position in its source file, so a payment_id repeated on a huge
+    number of rows still spreads over several range partitions.
     """
-    out = (add_fees(price_payments(payments, standard_sources(custom, default), bucket=bucket))
-           .select(*FEE_COLUMNS))
-    return out.orderBy("payment_id") if sort else out
+    if not sort:
+        return (add_fees(price_payments(payments, standard_sources(custom, default), bucket=bucket))
+                .select(*FEE_COLUMNS))
+    keyed = with_row_identity(payments)
+    out = (add_fees(price_payments(keyed, standard_sources(custom, default), bucket=bucket))
+           .select(*FEE_COLUMNS, *identity_columns(keyed)))
+    return sort_spread(out, [F.col("payment_id").asc()])
 
 
 def rate_with_partner_overrides(payments: DataFrame, custom: DataFrame, partner: DataFrame,

@@ -55,8 +55,7 @@ def default_pricing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_pricing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidates numbered per payment_id by priority, then latest start."""
     t = _tables(spark, data_dir)
-    return rating.rank_candidates(
-        rating.candidates(t.payments, standard_sources(t.custom_pricing, t.default_pricing)))
+    return rating.ranked_candidates(t.payments, standard_sources(t.custom_pricing, t.default_pricing))
 
 
 def active_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
