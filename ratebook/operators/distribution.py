@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.temporal import month_start
+from ratebook.operators.ranking import number_within_groups
 
 
 def approx_distinct_customers_by_method_month(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -48,8 +49,30 @@ def heavy_hitters_by_volume(payments: DataFrame, min_share: float = 0.01) -> Dat
     return weights.select("customer_id", share.alias("share_approx")).where(F.col("share_approx") >= min_share)
 
 
-def _median(c: Column) -> Column:
-    return F.percentile(c, F.lit(0.5))
+def group_medians(values: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values for even counts).
+
+    Equal values are first collapsed into counts (combined map-side). The counts
+    are then accumulated in value order with ``ranking.number_within_groups``,
+    which spreads a group over as many range partitions as its distinct values
+    need, and the one or two rows holding the middle ranks give the median.
+    Output: ``group``, ``_n`` (rows) and ``_median``.
+    """
+    counts = (values.where(F.col(value).isNotNull()).groupBy(group, value)
+              .agg(F.count(F.lit(1)).alias("_cnt")))
+    cum = number_within_groups(counts, group, [F.col(value).asc()], [], name="_upto", weight="_cnt")
+    sizes = counts.groupBy(F.col(group).alias("_grp")).agg(F.sum("_cnt").alias("_n"))
+    ranked = cum.join(sizes, cum[group].eqNullSafe(sizes["_grp"])).drop("_grp")
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.ceil((F.col("_n") - 1) / 2)
+    first = F.col("_upto") - F.col("_cnt")
+
+    def holds(rank: Column) -> Column:
+        return (first <= rank) & (rank < F.col("_upto"))
+    return (ranked.where(holds(lo) | holds(hi))
+            .groupBy(group, "_n")
+            .agg(((F.max(F.when(holds(lo), F.col(value))) + F.max(F.when(holds(hi), F.col(value)))) / 2)
+                 .alias("_median")))
 
 
 def volume_outliers_by_customer(payments: DataFrame, min_rows: int = 20, threshold: float = 6.0) -> DataFrame:
@@ -57,18 +80,20 @@ def volume_outliers_by_customer(payments: DataFrame, min_rows: int = 20, thresho
 
     Per customer with at least ``min_rows`` positive payments: m = median of
     log10(volume), mad = median of |log10(volume) - m|; rows with |x - m| / mad
-    above ``threshold`` are returned. Medians are exact aggregates joined back on
-    customer_id; adaptive execution splits the join of a dominant customer.
+    above ``threshold`` are returned. Both medians are exact and computed by
+    ``group_medians``, so a customer holding a large share of the payments is
+    split over many tasks; they are joined back on customer_id, where adaptive
+    execution splits the partitions of a dominant customer.
     """
     base = (payments.where(F.col("customer_id").isNotNull() & F.col("payment_id").isNotNull()
                            & (F.col("total_volume") > 0))
             .withColumn("_x", F.log10(F.col("total_volume").cast("double"))))
-    med = (base.groupBy(F.col("customer_id").alias("_c"))
-           .agg(F.count(F.lit(1)).alias("_n"), _median(F.col("_x")).alias("_m"))
-           .where(F.col("_n") >= min_rows))
+    med = (group_medians(base, "customer_id", "_x").where(F.col("_n") >= min_rows)
+           .select(F.col("customer_id").alias("_c"), F.col("_median").alias("_m")))
     with_m = base.join(med, F.col("customer_id") == F.col("_c")).drop("_c")
     dev = F.abs(F.col("_x") - F.col("_m"))
-    mad = with_m.groupBy(F.col("customer_id").alias("_c")).agg(_median(dev).alias("_mad"))
+    mad = (group_medians(with_m.withColumn("_dev", dev), "customer_id", "_dev")
+           .select(F.col("customer_id").alias("_c"), F.col("_median").alias("_mad")))
     scored = with_m.join(mad, F.col("customer_id") == F.col("_c")).drop("_c")
     return (scored.where(F.col("_mad") > 0)
             .withColumn("score", dev / F.col("_mad"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.precedence import timeline_order
 from ratebook.functions.temporal import open_end
 from ratebook.operators.joins import broadcast_if_small
+from ratebook.operators.ranking import identity_columns, sort_spread, with_row_identity
 from ratebook.operators.rating import candidates, standard_sources
 
 PRICING_COLUMNS = ("customer_id", "payment_method_id", "starts_at", "ends_at", "fixed_rate", "variable_rate")
@@ -182,7 +183,7 @@ def match_counts(payments: DataFrame, custom: DataFrame, default: DataFrame,
     test is ``custom_cnt + default_cnt > max_matches``; ``per_source`` flags more
     than one candidate from the same source instead.
     """
-    keyed = payments.where(F.col("payment_id").isNotNull())
+    keyed = with_row_identity(payments).where(F.col("payment_id").isNotNull())
     counts = (candidates(keyed, standard_sources(custom, default), keep=("payment_id",))
               .groupBy("payment_id")
               .agg(F.count_if(F.col("priority_id") == 1).alias("custom_cnt"),
@@ -192,8 +193,10 @@ def match_counts(payments: DataFrame, custom: DataFrame, default: DataFrame,
         counts = counts.where((F.col("custom_cnt") > 1) | (F.col("default_cnt") > 1))
     else:
         counts = counts.where(F.col("total_matches") > max_matches)
-    out = keyed.select("payment_id").join(counts, "payment_id", "inner")
-    return out if per_source else out.orderBy(F.col("total_matches").desc())
+    out = keyed.select("payment_id", *identity_columns(keyed)).join(counts, "payment_id", "inner")
+    if per_source:
+        return out.drop(*identity_columns(keyed))
+    return sort_spread(out, [F.col("total_matches").desc()])
 
 
 def negative_fees(rated: DataFrame) -> DataFrame:

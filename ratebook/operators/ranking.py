@@ -67,13 +67,13 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         groups = b["_g"].tolist()
         if first is None:
             first = groups[0]
-        for g in groups:
+        for g, w in zip(groups, b["_w"].tolist()):
             if g == last:
-                run += 1
+                run += w
             else:
                 if last is not None:
                     single = False
-                last, run = g, 1
+                last, run = g, w
     if part is not None:
         yield pd.DataFrame([{"part": part, "first_g": first, "last_g": last, "last_run": run, "single": single}])
 
@@ -91,12 +91,14 @@ def _start_offsets(summary: list) -> dict[int, int]:
 
 
 def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], tiebreak: Sequence[str],
-                         name: str = "rn", partitions: int | None = None) -> DataFrame:
+                         name: str = "rn", partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Add ``name``: 1-based position of each row within its ``group`` value in ``order``.
 
     Null group values form one group. ``tiebreak`` columns, together with the row
     identity, must make the sort key unique, so a group can be split between
     partitions; rows equal in ``order`` take their positions in tiebreak order.
+    With ``weight`` (a non-negative integer column) the result is instead the
+    running total of the weights up to and including the row.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -104,10 +106,11 @@ def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], tie
     keys = [F.col(group).asc_nulls_first(), *order, *[F.col(c).asc_nulls_first() for c in tiebreak],
             *[F.col(c).asc() for c in identity_columns(df)]]
     token = F.to_json(F.struct(F.col(group)))
-    ordered = (df.withColumn("_g", token).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-               .checkpoint(eager=True))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    ordered = (df.withColumn("_g", token).withColumn("_w", w)
+               .repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True))
     tagged = ordered.withColumn("_part", F.spark_partition_id())
-    summary = tagged.select("_part", "_g").mapInPandas(_summaries, _SUMMARY).collect()
+    summary = tagged.select("_part", "_g", "_w").mapInPandas(_summaries, _SUMMARY).collect()
     offsets = _start_offsets(summary)
     out_schema = T.StructType([*tagged.schema.fields, T.StructField(name, T.LongType())])
 
@@ -118,14 +121,14 @@ def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], tie
                 continue
             start = offsets.get(int(b["_part"].iloc[0]), 0)
             values = []
-            for g in b["_g"].tolist():
+            for g, wt in zip(b["_g"].tolist(), b["_w"].tolist()):
                 if g == last:
-                    pos += 1
+                    pos += wt
                 else:
-                    pos = (start if last is None else 0) + 1
+                    pos = (start if last is None else 0) + wt
                     last = g
                 values.append(pos)
             yield b.assign(**{name: values})
 
-    numbered = tagged.mapInPandas(number, out_schema)
-    return numbered.drop("_g", "_part", *identity_columns(df)).withColumn(name, F.col(name).cast("int"))
+    numbered = tagged.mapInPandas(number, out_schema).drop("_g", "_w", "_part", *identity_columns(df))
+    return numbered if weight else numbered.withColumn(name, F.col(name).cast("int"))

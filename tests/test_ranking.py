@@ -48,3 +48,21 @@ def test_rating_output_is_sorted_by_payment_id(spark, odd):
     nulls = sum(1 for i in ids if i is None)
     assert ids[:nulls] == [None] * nulls
     assert ids[nulls:] == sorted(ids[nulls:])
+
+
+def test_group_medians_on_a_dominant_group(spark):
+    from ratebook.operators.distribution import group_medians
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        df = spark.range(0, 30001).select(
+            F.when(F.col("id") % 10 < 8, F.lit("big")).otherwise((F.col("id") % 7).cast("string")).alias("g"),
+            ((F.col("id") * 7919) % 1013 / 10.0).alias("x"))
+        got = {r["g"]: (r["_n"], r["_median"]) for r in group_medians(df, "g", "x").collect()}
+        pdf = df.toPandas()
+        want = pdf.groupby("g")["x"].agg(["count", "median"])
+        assert set(got) == set(want.index)
+        for g, row in want.iterrows():
+            assert got[g][0] == row["count"]
+            assert abs(got[g][1] - row["median"]) < 1e-9
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
