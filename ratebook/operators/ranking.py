@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,24 @@ _SUMMARY = T.StructType([
 ])
 
 
+def _runs(groups: np.ndarray, weights: np.ndarray, prev_group, carry: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inclusive running weight within each run of equal groups, continuing a run from the previous batch.
+
+    Returns the running totals and the flags marking where a new run starts.
+    """
+    starts = np.empty(len(groups), dtype=bool)
+    starts[0] = groups[0] != prev_group
+    starts[1:] = groups[1:] != groups[:-1]
+    total = np.cumsum(weights)
+    before = total - weights
+    base = np.maximum.accumulate(np.where(starts, before, 0))
+    running = total - base
+    if not starts[0]:
+        first_run = ~np.logical_or.accumulate(starts)
+        running = running + np.where(first_run, carry, 0)
+    return running, starts
+
+
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     part = first = last = None
     run = 0
@@ -64,16 +83,15 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if b.empty:
             continue
         part = int(b["_part"].iloc[0])
-        groups = b["_g"].tolist()
+        groups = b["_g"].to_numpy(dtype=object)
+        running, starts = _runs(groups, b["_w"].to_numpy(dtype=np.int64), last, run)
         if first is None:
             first = groups[0]
-        for g, w in zip(groups, b["_w"].tolist()):
-            if g == last:
-                run += w
-            else:
-                if last is not None:
-                    single = False
-                last, run = g, w
+        if last is not None and starts.any():
+            single = False
+        elif last is None and starts[1:].any():
+            single = False
+        last, run = groups[-1], int(running[-1])
     if part is not None:
         yield pd.DataFrame([{"part": part, "first_g": first, "last_g": last, "last_run": run, "single": single}])
 
@@ -115,20 +133,16 @@ def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], tie
     out_schema = T.StructType([*tagged.schema.fields, T.StructField(name, T.LongType())])
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, pos = None, 0
+        last, carry = None, 0
         for b in batches:
             if b.empty:
                 continue
-            start = offsets.get(int(b["_part"].iloc[0]), 0)
-            values = []
-            for g, wt in zip(b["_g"].tolist(), b["_w"].tolist()):
-                if g == last:
-                    pos += wt
-                else:
-                    pos = (start if last is None else 0) + wt
-                    last = g
-                values.append(pos)
-            yield b.assign(**{name: values})
+            groups = b["_g"].to_numpy(dtype=object)
+            if last is None:
+                last, carry = groups[0], offsets.get(int(b["_part"].iloc[0]), 0)
+            running, _ = _runs(groups, b["_w"].to_numpy(dtype=np.int64), last, carry)
+            last, carry = groups[-1], int(running[-1])
+            yield b.assign(**{name: running})
 
     numbered = tagged.mapInPandas(number, out_schema).drop("_g", "_w", "_part", *identity_columns(df))
     return numbered if weight else numbered.withColumn(name, F.col(name).cast("int"))
