@@ -13,10 +13,12 @@ size, whatever the size of a group.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ from ratebook.sources.sinks import checkpoint_root
 
 SOURCE_FILE, SOURCE_ROW = "_src_file", "_src_row"
 
+# The per-partition passes run in Python workers; shipping this module's
+# functions by value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def with_row_identity(df: DataFrame) -> DataFrame:
     """Add the Parquet file path and row index of each row, when ``df`` scans files.
