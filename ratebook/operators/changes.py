@@ -47,9 +47,10 @@ def _all_present(cols: Sequence[str]) -> Column:
     return test
 
 
-def pricing_timeline(versions: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS) -> DataFrame:
+def pricing_timeline(versions: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS,
+                     tiebreak: str | None = None) -> DataFrame:
     """Every version beside the stored rates of the version before it."""
-    prev = with_previous(versions, keys)
+    prev = with_previous(versions, keys, tiebreak=tiebreak)
     return prev.select(
         *keys, "starts_at", "ends_at",
         F.col("fixed_rate").alias("new_fixed_rate"), F.col("variable_rate").alias("new_variable_rate"),
@@ -106,9 +107,10 @@ def detect_changes(versions: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS,
     return out.orderBy(*keys, "pricing_updated_at") if sort else out
 
 
-def noop_versions(versions: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS) -> DataFrame:
+def noop_versions(versions: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS,
+                  tiebreak: str | None = None) -> DataFrame:
     """Versions repeating the previous version's zero-filled rates (not real changes)."""
-    prev = with_previous(versions, keys)
+    prev = with_previous(versions, keys, tiebreak=tiebreak)
     same = ((zero_filled("fixed_rate") == zero_filled("prev_fixed_rate"))
             & (zero_filled("variable_rate") == zero_filled("prev_variable_rate")))
     return (prev.where(F.col("prev_fixed_rate").isNotNull() & same)

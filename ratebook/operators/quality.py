@@ -81,15 +81,16 @@ def duplicate_starts(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("cnt") > 1).orderBy(*keys, "starts_at"))
 
 
-def gaps(rules: DataFrame, keys: Sequence[str], strict: bool = False) -> DataFrame:
+def gaps(rules: DataFrame, keys: Sequence[str], strict: bool = False, tiebreak: str | None = None) -> DataFrame:
     """Versions starting after the previous coverage of their key has ended.
 
     Faithful: compares with the previous row's end only and needs more than one
     day between them, so one-day holes are missed and a nested earlier span can
     cause a false gap. Strict: compares with the latest end of all earlier rows,
-    and, ends being exclusive, any start after it is a hole.
+    and, ends being exclusive, any start after it is a hole. ``tiebreak`` orders
+    versions starting on the same day by a surrogate key instead.
     """
-    w = timeline_order(tuple(keys))
+    w = timeline_order(tuple(keys), tiebreak)
     e = open_end("ends_at")
     if strict:
         src = rules.where(F.col("starts_at").isNotNull())

@@ -170,3 +170,18 @@ def test_snapshot_prefers_customer_rule_and_falls_back(spark):
     assert snap[(None, "card")]["priority_name"] == "default_pricing"
     assert len(snap) == 4
     assert METHOD_KEYS == ("payment_method_id",)
+
+
+def test_surrogate_key_orders_same_day_versions(spark):
+    c = fx.custom_df(spark, [
+        (1, "A", "card", "2024-01-01", "2024-02-01", "0.10", "0.0100"),
+        (3, "A", "card", "2024-02-01", None, "0.20", "0.0100"),
+        (2, "A", "card", "2024-02-01", "2024-02-10", "0.10", "0.0100"),
+    ])
+    by_rates = _rows(changes.noop_versions(c), ["starts_at", "fixed_rate"])
+    by_id = _rows(changes.noop_versions(c, tiebreak="pricing_id"), ["starts_at", "fixed_rate"])
+    assert by_rates == [(fx.d("2024-02-01"), D("0.1000"))]
+    assert by_id == [(fx.d("2024-02-01"), D("0.1000"))]
+    timeline = changes.pricing_timeline(c, tiebreak="pricing_id").where("new_fixed_rate = 0.2").collect()
+    assert timeline[0]["old_fixed_rate"] == D("0.1000")
+    assert quality.gaps(c, CUSTOMER_KEYS, tiebreak="pricing_id").count() == 0
