@@ -68,3 +68,22 @@ def test_snapshot_job_replaces_only_its_date(spark, odd, scratch):
     again = ingest_plans.run_active_price_snapshot(spark, odd, path, "2024-12-31")
     assert again.where("as_of_date = '2023-12-31'").count() == a
     assert again.where("as_of_date = '2024-12-31'").count() == b
+
+
+def test_declared_schema_rejects_a_stored_type_mismatch(spark, scratch):
+    import pytest
+
+    from ratebook.sources.tables import read_table
+    folder = os.path.join(scratch, "bad")
+    bad = spark.createDataFrame([("p1", "not a number")], "payment_id string, total_volume string")
+    bad.write.parquet(os.path.join(folder, "payments.parquet"))
+    with pytest.raises(Exception):
+        read_table(spark, folder, "payments").collect()
+
+
+def test_extra_stored_columns_are_ignored(spark, odd, scratch):
+    from ratebook.sources.tables import read_table
+    folder = os.path.join(scratch, "extra")
+    spark.read.parquet(f"{odd}/default_pricing.parquet").withColumn("note", F.lit("x")) \
+        .write.parquet(os.path.join(folder, "default_pricing.parquet"))
+    assert "note" not in read_table(spark, folder, "default_pricing").columns
