@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -139,18 +141,25 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def run_audit_on(spark: SparkSession, payments: DataFrame, custom: DataFrame, default: DataFrame,
-                 output_dir: str) -> DataFrame:
+                 output_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Run every check, write each one's violating rows to ``output_dir/<check>``, return counts.
 
     All checks are built from the same input DataFrames, so they share one file
-    listing of the inputs. Counts are read back from the written tables, so no
+    listing of the inputs. The checks are independent Spark jobs and are
+    submitted from ``parallel_jobs`` threads, so small checks fill the cores that
+    a large one leaves idle. Counts are read back from the written tables, so no
     check is computed twice.
     """
-    summary = []
-    for name, (rows, expect_empty) in audit_checks(payments, custom, default).items():
+    checks = audit_checks(payments, custom, default)
+
+    def run(name: str) -> int:
         path = f"{output_dir.rstrip('/')}/{name}"
-        write_table(rows, path)
-        summary.append((name, spark.read.parquet(path).count(), expect_empty))
+        write_table(checks[name][0], path)
+        return spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = dict(zip(checks, pool.map(run, checks)))
+    summary = [(name, counts[name], expect_empty) for name, (_, expect_empty) in checks.items()]
     return spark.createDataFrame(summary, AUDIT_SCHEMA)
 
 
