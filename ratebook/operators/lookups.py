@@ -25,27 +25,35 @@ Condition = Callable[[dict[str, Column], Column], Column]
 Ranking = Callable[[Column], Column]
 
 
-def best_match(df: DataFrame, table: DataFrame, key: str, inputs: Sequence[str], cond: Condition,
-               rank: Ranking, name: str, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+def best_match(df: DataFrame, table: DataFrame, key: str | Sequence[str], inputs: Sequence[str],
+               cond: Condition, rank: Ranking, name: str, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """Add struct column ``name``: the max of ``rank(t)`` over rows ``t`` of ``table`` with ``cond(row, t)``.
 
-    Rows and table rows must agree on ``key`` (plain equality, so a null key
-    matches nothing). ``cond`` receives the row's ``inputs`` columns by name and a
-    table row as a struct; a null condition counts as false. ``name`` is null
-    when nothing matches.
+    Rows and table rows must agree on the ``key`` column(s) (plain equality, so a
+    null key matches nothing). ``cond`` receives the row's ``inputs`` columns by
+    name and a table row as a struct; a null condition counts as false. ``name``
+    is null when nothing matches.
     """
+    keys_ = [key] if isinstance(key, str) else list(key)
     if row_count_at_most(table, max_rows):
-        arrays = (table.where(F.col(key).isNotNull())
-                  .groupBy(F.col(key).alias("_key"))
+        present = F.lit(True)
+        for k in keys_:
+            present = present & F.col(k).isNotNull()
+        arrays = (table.where(present)
+                  .groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys_)])
                   .agg(F.collect_list(F.struct(*table.columns)).alias("_rows")))
-        joined = df.join(F.broadcast(arrays), df[key] == F.col("_key"), "left")
+        on = [df[k] == F.col(f"_key_{i}") for i, k in enumerate(keys_)]
+        joined = df.join(F.broadcast(arrays), on, "left")
         row = {c: F.col(c) for c in inputs}
         best = F.array_max(F.transform(F.filter("_rows", lambda t: cond(row, t)), rank))
-        return joined.withColumn(name, best).drop("_key", "_rows")
+        return joined.withColumn(name, best).drop(*[f"_key_{i}" for i in range(len(keys_))], "_rows")
     keys = df.select(*inputs).distinct().alias("k")
     t = F.struct(*[F.col(f"r.{c}").alias(c) for c in table.columns])
     row = {c: F.col(f"k.{c}") for c in inputs}
-    matched = keys.join(table.alias("r"), (F.col(f"k.{key}") == F.col(f"r.{key}")) & cond(row, t), "inner")
+    same_key = F.lit(True)
+    for k in keys_:
+        same_key = same_key & (F.col(f"k.{k}") == F.col(f"r.{k}"))
+    matched = keys.join(table.alias("r"), same_key & cond(row, t), "inner")
     best = (matched.groupBy(*[F.col(f"k.{c}").alias(f"_in_{c}") for c in inputs])
             .agg(F.max(rank(t)).alias(name)))
     joined = df.join(best, [df[c] == best[f"_in_{c}"] for c in inputs], "left")

@@ -68,13 +68,14 @@ def bucket_rules(rules: DataFrame, first_day: Column, last_day: Column, unit: st
 
 def match_rules(events: DataFrame, source: RuleSource, point: str = "payment_date",
                 keep: tuple[str, ...] | list[str] = PAYMENT_FIELDS, bucket: str | None = None,
-                rule_id: str | None = None) -> DataFrame:
+                rule_id: str | None = None, how: str = "inner") -> DataFrame:
     """Every (event, rule) pair where the keys agree and ``point`` is in force.
 
     Output: the ``keep`` columns of the event, the rule's starts_at, ends_at (as
     stored), fixed_rate, variable_rate, and the source's priority_id and
     priority_name. Repeated rows on either side each give their own pairs.
-    With ``rule_id``, that rule column is kept as ``_rule_id``.
+    With ``rule_id``, that rule column is kept as ``_rule_id``. With ``how="left"``
+    events without a matching rule are kept once, with null rule columns.
     """
     extra = [F.col(rule_id).alias("_rule_id")] if rule_id else []
     rules = source.rules.select(*source.keys, *RULE_FIELDS, *extra)
@@ -89,7 +90,7 @@ def match_rules(events: DataFrame, source: RuleSource, point: str = "payment_dat
     if bucket:
         cond.append(F.col("e._bucket") == F.col("r._bucket"))
     cond.append(in_force(F.col(f"e.{point}"), F.col("r.starts_at"), F.col("r.ends_at")))
-    joined = e.join(r, on=cond, how="inner")
+    joined = e.join(r, on=cond, how=how)
     return joined.select(
         *[F.col(f"e.{c}") for c in keep],
         *[F.col(f"r.{c}") for c in RULE_FIELDS],

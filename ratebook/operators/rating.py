@@ -101,10 +101,12 @@ def ranked_candidates(payments: DataFrame, sources: Sequence[RuleSource]) -> Dat
 def winners(payments: DataFrame, sources: Sequence[RuleSource], point: str = "payment_date",
             bucket: str | None = None, by: Sequence[str] = ("payment_id",),
             null_keys: bool = False) -> DataFrame:
-    """One row per value of ``by``: the ``by`` columns and the winning rule struct ``w``.
+    """One row per value of ``by`` with a candidate: the ``by`` columns and the winning rule struct ``w``.
 
     By default rows with a null payment_id match nothing; with ``null_keys`` a
     null is a key value of its own (used when ``by`` identifies single rows).
+    The candidates of all sources are stacked and reduced by ``max``, which
+    combines map-side before the shuffle on ``by``.
     """
     keyed = payments
     if not null_keys:
