@@ -226,3 +226,39 @@ def unknown_methods(payments: DataFrame, default: DataFrame) -> DataFrame:
     known = broadcast_if_small(default.select("payment_method_id").distinct())
     return (payments.groupBy("payment_method_id").agg(F.count(F.lit(1)).alias("payment_rows"))
             .join(known, "payment_method_id", "left_anti"))
+
+
+# --- checks on the auxiliary rule tables ----------------------------------------------
+
+def band_issues(tiers: DataFrame) -> DataFrame:
+    """Volume bands of one method and validity range that leave a hole or overlap the next band.
+
+    Bands are ordered by volume_from within (payment_method_id, starts_at, ends_at);
+    a band whose volume_to differs from the next band's volume_from is reported
+    as 'hole' (next starts above it), 'overlap' (next starts below it) or
+    'unbounded_not_last' (no top, but another band follows).
+    """
+    scope = ["payment_method_id", "starts_at", "ends_at"]
+    w = Window.partitionBy(*scope).orderBy(F.col("volume_from").asc(), F.col("tier_no").asc())
+    nxt = tiers.withColumn("next_tier_no", F.lead("tier_no").over(w)) \
+        .withColumn("next_volume_from", F.lead("volume_from").over(w))
+    issue = (F.when(F.col("volume_to").isNull(), F.lit("unbounded_not_last"))
+             .when(F.col("next_volume_from") > F.col("volume_to"), F.lit("hole"))
+             .when(F.col("next_volume_from") < F.col("volume_to"), F.lit("overlap")))
+    return (nxt.where(F.col("next_volume_from").isNotNull())
+            .withColumn("issue", issue).where(F.col("issue").isNotNull())
+            .select(*scope, "tier_no", "volume_to", "next_tier_no", "next_volume_from", "issue"))
+
+
+def missing_rate_days(fx: DataFrame) -> DataFrame:
+    """Business days (Monday to Friday) inside each currency's feed span that have no rate.
+
+    The calendar per currency runs from its first to its last rate day, so its
+    size depends on the span of the feed, not on the number of rate rows.
+    """
+    span = fx.groupBy("currency").agg(F.min("rate_date").alias("_first"), F.max("rate_date").alias("_last"))
+    days = span.select("currency", F.explode(F.sequence("_first", "_last")).alias("rate_date"))
+    business = days.where(F.dayofweek("rate_date").between(2, 6))
+    present = fx.select("currency", "rate_date").distinct()
+    return business.join(present, ["currency", "rate_date"], "left_anti").select(
+        "currency", F.col("rate_date").alias("missing_day"))

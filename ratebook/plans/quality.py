@@ -113,6 +113,34 @@ def qc_unknown_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.unknown_methods(t.payments, t.default_pricing)
 
 
+PARTNER_KEYS = ("partner_id", "payment_method_id")
+
+
+def qc_partner_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping or touching spans of one partner and method."""
+    return q.overlaps(PricingTables(spark, data_dir).partner_pricing, PARTNER_KEYS)
+
+
+def qc_partner_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner versions starting after every earlier version of the key has ended."""
+    return q.gaps(PricingTables(spark, data_dir).partner_pricing, PARTNER_KEYS, strict=True)
+
+
+def qc_fee_limit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee-limit rows of one method whose validity ranges share a day (the latest start wins silently)."""
+    return q.overlaps(PricingTables(spark, data_dir).fee_limits, METHOD_KEYS, strict=True)
+
+
+def qc_tier_band_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume bands leaving a hole or overlapping the next band of the same method and range."""
+    return q.band_issues(PricingTables(spark, data_dir).volume_tiers)
+
+
+def qc_fx_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business days without a reference rate inside each currency's feed span."""
+    return q.missing_rate_days(PricingTables(spark, data_dir).fx_rates)
+
+
 def audit_checks(p: DataFrame, c: DataFrame, d: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
     """The fourteen audit checks over payments, custom and default rules: name -> (rows, expect_empty)."""
     return {
@@ -257,10 +285,33 @@ ORDER BY {k}, starts_at
 """
 
 
+QC_PARTNER_OVERLAPS_SQL = _overlaps_sql("partner_pricing", PARTNER_KEYS, False)
+QC_FEE_LIMIT_OVERLAPS_SQL = _overlaps_sql("fee_limits", METHOD_KEYS, True)
 QC_DEFAULT_GAPS_SQL = _gaps_sql("default_pricing", METHOD_KEYS, False)
 QC_CUSTOM_GAPS_SQL = _gaps_sql("custom_pricing", CUSTOMER_KEYS, False)
 QC_DEFAULT_GAPS_STRICT_SQL = _gaps_sql("default_pricing", METHOD_KEYS, True)
 QC_CUSTOM_GAPS_STRICT_SQL = _gaps_sql("custom_pricing", CUSTOMER_KEYS, True)
+QC_PARTNER_GAPS_SQL = _gaps_sql("partner_pricing", PARTNER_KEYS, True)
+
+QC_TIER_BAND_GAPS_SQL = """
+SELECT payment_method_id, starts_at, ends_at, tier_no, volume_to, next_tier_no, next_volume_from, issue FROM (
+  SELECT *, CASE WHEN volume_to IS NULL THEN 'unbounded_not_last'
+                 WHEN next_volume_from > volume_to THEN 'hole'
+                 WHEN next_volume_from < volume_to THEN 'overlap' END AS issue
+  FROM (SELECT *, lead(tier_no) OVER w AS next_tier_no, lead(volume_from) OVER w AS next_volume_from
+        FROM volume_tiers
+        WINDOW w AS (PARTITION BY payment_method_id, starts_at, ends_at ORDER BY volume_from, tier_no)) t
+  WHERE next_volume_from IS NOT NULL) b
+WHERE issue IS NOT NULL
+"""
+
+QC_FX_MISSING_DAYS_SQL = """
+WITH span AS (SELECT currency, min(rate_date) AS f, max(rate_date) AS l FROM fx_rates GROUP BY 1),
+days AS (SELECT currency, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT currency, d AS missing_day FROM days
+WHERE isodow(d) <= 5
+  AND NOT EXISTS (SELECT 1 FROM fx_rates x WHERE x.currency = days.currency AND x.rate_date = days.d)
+"""
 
 QC_UNPRICED_PAYMENTS_SQL = f"""
 SELECT payment_id, customer_id, payment_method_id, payment_date, total_volume FROM payments p

@@ -21,7 +21,8 @@ QUERIES = [
                "qc_negative_rates", "qc_rate_bounds", "qc_default_gaps", "qc_custom_gaps", "qc_custom_gaps_strict",
                "qc_default_gaps_strict", "qc_unpriced_payments", "qc_multi_match_payments",
                "qc_multi_match_per_source", "qc_negative_fees", "qc_payment_duplicates", "qc_unknown_methods",
-               "audit_pricing_quality"]),
+               "audit_pricing_quality", "qc_partner_overlaps", "qc_partner_gaps", "qc_fee_limit_overlaps",
+               "qc_tier_band_gaps", "qc_fx_missing_days"]),
     (reports, ["tiered_fees", "fees_with_min_and_cap", "latest_fx_rates", "fees_in_base_currency",
                "monthly_fee_revenue", "customer_fee_statement", "reconcile_billing_ledger",
                "pricing_coverage_by_method", "effective_rate_by_customer", "payment_volume_outliers_by_customer"]),
