@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import change_analytics as ca
 from ratebook.operators import changes
-from ratebook.sources.sinks import write_table
+from ratebook.sources.versioned import commit_version
 from ratebook.sources.tables import PricingTables
 
 # Day up to which pricing_changes_as_of reports events, unless told otherwise.
@@ -18,10 +18,9 @@ def detect_pricing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.detect_changes(PricingTables(spark, data_dir).custom_pricing)
 
 
-def run_detect_pricing_changes(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
-    """Detect change events and write them as a Parquet table; returns the written table."""
-    write_table(detect_pricing_changes(spark, data_dir), output_path)
-    return spark.read.parquet(output_path)
+def run_detect_pricing_changes(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
+    """Detect change events and commit them as a new version of the table at ``output_root``."""
+    return spark.read.parquet(commit_version(spark, detect_pricing_changes(spark, data_dir), output_root))
 
 
 def pricing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

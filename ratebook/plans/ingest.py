@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import backtest, ingest, timelines
 from ratebook.sources.schemas import CUSTOM_PRICING
-from ratebook.sources.sinks import write_table
 from ratebook.sources.tables import PricingTables
-from ratebook.sources.versioned import commit_version, read_current
+from ratebook.sources.versioned import commit_version, read_current, read_current_of_each
 
 # Day of the pricing snapshot unless told otherwise.
 DEFAULT_SNAPSHOT_DATE = "2024-12-31"
@@ -21,14 +20,15 @@ def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_payments(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write ``output_dir/payments`` (clean) and ``output_dir/payments_quarantine``.
+    """Commit new versions of ``output_dir/payments`` (clean) and ``output_dir/payments_quarantine``.
 
-    Both are overwritten, so re-running on the same input gives the same tables.
+    Re-running on the same input commits versions with the same rows, so the
+    current tables stay the same; earlier versions are kept, never overwritten.
     """
     clean, quarantine = ingest.load_payments(PricingTables(spark, data_dir).payments)
-    write_table(clean, f"{output_dir.rstrip('/')}/payments")
-    write_table(quarantine, f"{output_dir.rstrip('/')}/payments_quarantine")
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/payments")
+    path = commit_version(spark, clean, f"{output_dir.rstrip('/')}/payments")
+    commit_version(spark, quarantine, f"{output_dir.rstrip('/')}/payments_quarantine")
+    return spark.read.parquet(path)
 
 
 def upsert_custom_pricing_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +58,21 @@ def active_price_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     return timelines.active_price_snapshot(t.custom_pricing, t.default_pricing, as_of)
 
 
-def run_active_price_snapshot(spark: SparkSession, data_dir: str, output_path: str,
+def run_active_price_snapshot(spark: SparkSession, data_dir: str, output_root: str,
                               as_of: str = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
-    """Write the snapshot partitioned by as_of_date, replacing that date's earlier snapshot only."""
-    write_table(active_price_snapshot(spark, data_dir, as_of), output_path, partition_by=["as_of_date"])
-    return spark.read.parquet(output_path)
+    """Commit the snapshot of ``as_of`` as the new version of that date's table; returns all dates.
+
+    Each date has its own versioned table under ``output_root/as_of_date=<day>``,
+    so a new snapshot of a date replaces that date's earlier one for readers and
+    leaves the other dates untouched.
+    """
+    commit_version(spark, active_price_snapshot(spark, data_dir, as_of), f"{output_root.rstrip('/')}/as_of_date={as_of}")
+    return read_snapshots(spark, output_root)
+
+
+def read_snapshots(spark: SparkSession, output_root: str) -> DataFrame | None:
+    """The current snapshot of every date under ``output_root``."""
+    return read_current_of_each(spark, output_root, r"^as_of_date=(.+)$")
 
 
 def normalise_pricing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

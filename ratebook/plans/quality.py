@@ -12,7 +12,8 @@ from ratebook.operators import rating
 from ratebook.plans import rating as rating_plans
 from ratebook.operators.changes import noop_versions
 from ratebook.operators.rating import CUSTOMER_KEYS, METHOD_KEYS
-from ratebook.sources.sinks import scratch_path, write_table
+from ratebook.sources.sinks import scratch_path
+from ratebook.sources.versioned import commit_version
 from ratebook.sources.tables import PricingTables
 
 
@@ -170,7 +171,7 @@ AUDIT_SCHEMA = T.StructType([
 
 def run_audit_on(spark: SparkSession, payments: DataFrame, custom: DataFrame, default: DataFrame,
                  output_dir: str, parallel_jobs: int = 4) -> DataFrame:
-    """Run every check, write each one's violating rows to ``output_dir/<check>``, return counts.
+    """Run every check, commit each one's violating rows to ``output_dir/<check>``, return counts.
 
     All checks are built from the same input DataFrames, so they share one file
     listing of the inputs. The checks are independent Spark jobs and are
@@ -181,8 +182,7 @@ def run_audit_on(spark: SparkSession, payments: DataFrame, custom: DataFrame, de
     checks = audit_checks(payments, custom, default)
 
     def run(name: str) -> int:
-        path = f"{output_dir.rstrip('/')}/{name}"
-        write_table(checks[name][0], path)
+        path = commit_version(spark, checks[name][0], f"{output_dir.rstrip('/')}/{name}")
         return spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:

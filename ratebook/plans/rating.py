@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators import rating
 from ratebook.operators.rating import standard_sources
-from ratebook.sources.sinks import write_table
+from ratebook.sources.versioned import commit_version
 from ratebook.sources.tables import PricingTables
 
 
@@ -21,10 +21,9 @@ def rate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating.rate_payments(t.payments, t.custom_pricing, t.default_pricing)
 
 
-def run_rate_payments(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
-    """Rate all payments and write the result as a Parquet table; returns the written table."""
-    write_table(rate_payments(spark, data_dir), output_path)
-    return spark.read.parquet(output_path)
+def run_rate_payments(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
+    """Rate all payments and commit the result as a new version of the table at ``output_root``."""
+    return spark.read.parquet(commit_version(spark, rate_payments(spark, data_dir), output_root))
 
 
 def rate_payments_month_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:

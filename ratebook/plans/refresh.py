@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from ratebook.operators import changes, ingest, rating
 from ratebook.plans.quality import run_audit_on
 from ratebook.sources.schemas import CUSTOM_PRICING
-from ratebook.sources.sinks import scratch_path, write_table
+from ratebook.sources.sinks import scratch_path
 from ratebook.sources.tables import PricingTables
 from ratebook.sources.versioned import commit_version, read_current
 
@@ -29,17 +29,16 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     4. Detect rate changes on the merged rules.
     5. Audit the clean payments and merged rules, one table per check.
 
-    Every step writes whole tables (overwrite or a new committed version), so a
-    re-run on the same inputs yields the same outputs. Returns rows per table.
+    Every step commits a new version of its table, so a re-run on the same
+    inputs yields the same current outputs. Returns rows per table.
     """
     t = PricingTables(spark, data_dir)
     out = output_dir.rstrip("/")
     summary: list[tuple[str, str, int]] = []
 
-    def written(step: str, df: DataFrame, path: str) -> DataFrame:
-        write_table(df, path)
-        table = spark.read.parquet(path)
-        summary.append((step, path, table.count()))
+    def written(step: str, df: DataFrame, root: str) -> DataFrame:
+        table = spark.read.parquet(commit_version(spark, df, root))
+        summary.append((step, root, table.count()))
         return table
 
     clean, quarantine = ingest.load_payments(t.payments)

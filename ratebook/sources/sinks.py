@@ -32,15 +32,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark).rstrip("/"), "ratebook", f"{name}-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a Parquet table.
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new Parquet table at ``path``; fails if something is already there.
 
-    With ``partition_by`` and mode ``overwrite`` only the partitions present in
-    ``df`` are replaced (dynamic partition overwrite), so re-running a job for one
-    date replaces that date alone.
+    Jobs never overwrite or delete existing data: repeatable outputs are new
+    versions of a versioned table (``ratebook.sources.versioned``).
     """
-    writer = df.write.mode(mode).format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+    df.write.mode("errorifexists").format("parquet").save(path)

@@ -1,10 +1,14 @@
-"""A Parquet table updated in place by committing numbered versions.
+"""Parquet tables that change only by adding folders: numbered versions and batch attempts.
 
-Layout: ``<root>/v<number>-<token>/`` folders, each a complete copy of the table.
-A version counts once Spark's commit has written its ``_SUCCESS`` marker; the
-current table is the committed version with the highest number. A job stopped
-midway leaves an uncommitted folder that readers ignore, so re-running it ends
-with the same table, and no earlier version is ever modified.
+Versioned table: ``<root>/v<number>-<token>/`` folders, each a complete copy of
+the table. A version counts once Spark's commit has written its ``_SUCCESS``
+marker; the current table is the committed version with the highest number. A
+job stopped midway leaves an uncommitted folder that readers ignore, so
+re-running it ends with the same table, and no earlier version is modified.
+
+Batch output: ``<root>/batch=<id>/attempt-<token>/``. A micro-batch replayed
+after a restart writes a new attempt with the same rows; readers take one
+committed attempt per batch. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
+_BATCH = re.compile(r"^batch=(\d+)$")
+_ATTEMPT = re.compile(r"^attempt-([0-9a-f]+)$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -24,19 +30,32 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(number, path) of every committed version under ``root``, oldest first."""
+def _committed_children(spark: SparkSession, root: str, pattern: re.Pattern) -> list[tuple[str, str]]:
+    """(matched key, path) of committed child folders of ``root`` whose name matches ``pattern``."""
     fs, jvm = _fs(spark, root)
     base = jvm.org.apache.hadoop.fs.Path(root)
     if not fs.exists(base):
         return []
     found = []
     for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        match = _VERSION.match(name)
+        match = pattern.match(status.getPath().getName())
         if status.isDirectory() and match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(match.group(1)), status.getPath().toString()))
-    return sorted(found)
+            found.append((match.group(1), status.getPath().toString()))
+    return found
+
+
+def _children(spark: SparkSession, root: str, pattern: re.Pattern) -> list[tuple[str, str]]:
+    fs, jvm = _fs(spark, root)
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    if not fs.exists(base):
+        return []
+    return [(m.group(1), st.getPath().toString()) for st in fs.listStatus(base)
+            if st.isDirectory() and (m := pattern.match(st.getPath().getName()))]
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, path) of every committed version under ``root``, oldest first."""
+    return sorted((int(n), path) for n, path in _committed_children(spark, root, _VERSION))
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
@@ -59,3 +78,35 @@ def commit_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     path = f"{root.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_attempt(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one attempt of micro-batch ``batch_id`` under ``root``; returns its path."""
+    path = f"{root.rstrip('/')}/batch={batch_id}/attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All batches under ``root``, one committed attempt each (replays hold the same rows)."""
+    paths = []
+    for _, batch_path in sorted(_children(spark, root, _BATCH), key=lambda b: int(b[0])):
+        attempts = sorted(_committed_children(spark, batch_path, _ATTEMPT))
+        if attempts:
+            paths.append(attempts[0][1])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_current_of_each(spark: SparkSession, root: str, pattern: str,
+                         schema: StructType | None = None) -> DataFrame | None:
+    """Union of the current versions of the versioned tables in the child folders matching ``pattern``."""
+    tables = [read_current(spark, path, schema) for _, path in _children(spark, root, re.compile(pattern))]
+    tables = [t for t in tables if t is not None]
+    if not tables:
+        return None
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out

@@ -10,7 +10,7 @@ from ratebook.operators import ingest
 from ratebook.plans import ingest as ingest_plans
 from ratebook.sources.schemas import CUSTOM_PRICING
 from ratebook.sources.tables import PricingTables
-from ratebook.sources.versioned import committed_versions, read_current
+from ratebook.sources.versioned import committed_versions, read_current, read_current_of_each
 
 
 def _rows(df):
@@ -19,7 +19,7 @@ def _rows(df):
 
 def test_load_payments_quarantines_and_reruns_identically(spark, odd, scratch):
     first = ingest_plans.run_load_payments(spark, odd, scratch)
-    q = spark.read.parquet(f"{scratch}/payments_quarantine")
+    q = read_current(spark, f"{scratch}/payments_quarantine")
     raw = PricingTables(spark, odd).payments
     assert q.where(F.col("reject_reason").isNull()).count() == 0
     assert q.count() > 0
@@ -30,6 +30,7 @@ def test_load_payments_quarantines_and_reruns_identically(spark, odd, scratch):
     assert raw.count() >= len(before) + q.count()
     again = ingest_plans.run_load_payments(spark, odd, scratch)
     assert _rows(again) == before
+    assert len(committed_versions(spark, f"{scratch}/payments")) == 2
 
 
 def test_blank_ids_are_quarantined(spark):
@@ -68,6 +69,7 @@ def test_snapshot_job_replaces_only_its_date(spark, odd, scratch):
     again = ingest_plans.run_active_price_snapshot(spark, odd, path, "2024-12-31")
     assert again.where("as_of_date = '2023-12-31'").count() == a
     assert again.where("as_of_date = '2024-12-31'").count() == b
+    assert read_current_of_each(spark, path, r"^as_of_date=(.+)$").count() == a + b
 
 
 def test_declared_schema_rejects_a_stored_type_mismatch(spark, scratch):
