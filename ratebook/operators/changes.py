@@ -34,10 +34,9 @@ def with_previous(versions: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS,
                   rates: Sequence[str] = RATES, tiebreak: str | None = None) -> DataFrame:
     """Each version with ``prev_<rate>`` columns and ``has_prev`` (not first of its key)."""
     w = timeline_order(tuple(keys), tiebreak)
-    out = versions
-    for rate in rates:
-        out = out.withColumn(f"prev_{rate}", F.lag(rate).over(w))
-    return out.withColumn("has_prev", F.lag(F.lit(True)).over(w).isNotNull())
+    lags = [F.lag(rate).over(w).alias(f"prev_{rate}") for rate in rates]
+    # One projection holds every lag, so they share a single sort and Window operator.
+    return versions.select("*", *lags, F.lag(F.lit(True)).over(w).isNotNull().alias("has_prev"))
 
 
 def _all_present(cols: Sequence[str]) -> Column:
