@@ -36,7 +36,10 @@ def price_change_samples(custom: DataFrame, horizon_days: int = 90) -> DataFrame
 
     label = 1 when the key has a change event in (start, start + horizon]; null
     when that window reaches past the last version start of the table
-    (the future is not known yet).
+    (the future is not known yet). Features describe only the key's change
+    history up to the version's start and the version's rates: a version's
+    stored end is usually written when the next version arrives, so using it
+    would leak the label.
     """
     keyed = custom.where(F.col("customer_id").isNotNull() & F.col("payment_method_id").isNotNull()
                          & F.col("starts_at").isNotNull())
@@ -54,6 +57,13 @@ def price_change_samples(custom: DataFrame, horizon_days: int = 90) -> DataFrame
                            .cast("double"))
                .withColumn("_next_changes", F.count(event_day).over(by_day.rangeBetween(1, horizon_days))))
     known = F.col("_day") + F.lit(horizon_days) <= last_day
+    first_day = F.min("_day").over(Window.partitionBy(*CUSTOMER_KEYS))
+    samples = (samples
+               .withColumn("key_age_days", (F.col("_day") - first_day).cast("double"))
+               .withColumn("mean_days_between_changes",
+                           F.when(F.col("changes_to_date") > 1,
+                                  (F.col("_day") - first_day).cast("double") / F.col("changes_to_date"))
+                           .otherwise(F.lit(-1.0))))
     return samples.select(
         "pricing_id", *CUSTOMER_KEYS, "starts_at",
         "version_no", "changes_90d", "changes_365d", "changes_to_date",
@@ -61,11 +71,13 @@ def price_change_samples(custom: DataFrame, horizon_days: int = 90) -> DataFrame
         F.col("_last_change").isNull().cast("double").alias("never_changed"),
         zero_filled("fixed_rate").cast("double").alias("fixed_rate"),
         zero_filled("variable_rate").cast("double").alias("variable_rate"),
+        "key_age_days", "mean_days_between_changes",
         F.when(known, (F.col("_next_changes") > 0).cast("int")).alias("label"))
 
 
 PRICE_CHANGE_FEATURES = ["version_no", "changes_90d", "changes_365d", "changes_to_date", "days_since_change",
-                         "never_changed", "fixed_rate", "variable_rate"]
+                         "never_changed", "fixed_rate", "variable_rate", "key_age_days",
+                         "mean_days_between_changes"]
 
 
 def next_price_change_forecast(custom: DataFrame, holdout_share: float = 0.2, horizon_days: int = 90) -> DataFrame:
