@@ -114,11 +114,12 @@ def _start_offsets(summary: list) -> dict[int, int]:
     return offsets
 
 
-def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], tiebreak: Sequence[str],
-                         name: str = "rn", partitions: int | None = None, weight: str | None = None) -> DataFrame:
-    """Add ``name``: 1-based position of each row within its ``group`` value in ``order``.
+def number_within_groups(df: DataFrame, group: str | Sequence[str], order: Sequence[Column],
+                         tiebreak: Sequence[str], name: str = "rn", partitions: int | None = None,
+                         weight: str | None = None) -> DataFrame:
+    """Add ``name``: 1-based position of each row within its ``group`` value(s) in ``order``.
 
-    Null group values form one group. ``tiebreak`` columns, together with the row
+    Null group values form groups of their own. ``tiebreak`` columns, together with the row
     identity, must make the sort key unique, so a group can be split between
     partitions; rows equal in ``order`` take their positions in tiebreak order.
     With ``weight`` (a non-negative integer column) the result is instead the
@@ -127,9 +128,10 @@ def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], tie
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group).asc_nulls_first(), *order, *[F.col(c).asc_nulls_first() for c in tiebreak],
-            *[F.col(c).asc() for c in identity_columns(df)]]
-    token = F.to_json(F.struct(F.col(group)))
+    groups = [group] if isinstance(group, str) else list(group)
+    keys = [*[F.col(g).asc_nulls_first() for g in groups], *order,
+            *[F.col(c).asc_nulls_first() for c in tiebreak], *[F.col(c).asc() for c in identity_columns(df)]]
+    token = F.to_json(F.struct(*[F.col(g) for g in groups]))
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     ordered = (df.withColumn("_g", token).withColumn("_w", w)
                .repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True))

@@ -185,3 +185,15 @@ def test_surrogate_key_orders_same_day_versions(spark):
     timeline = changes.pricing_timeline(c, tiebreak="pricing_id").where("new_fixed_rate = 0.2").collect()
     assert timeline[0]["old_fixed_rate"] == D("0.1000")
     assert quality.gaps(c, CUSTOMER_KEYS, tiebreak="pricing_id").count() == 0
+
+
+def test_distributed_previous_version_equals_the_window(spark, odd):
+    custom = PricingTables(spark, odd).custom_pricing
+    cols = ["pricing_id", "prev_fixed_rate", "prev_variable_rate", "has_prev"]
+    # Without a surrogate key, versions equal in the timeline order may take either position,
+    # so only the multiset of previous rates is defined.
+    rates = cols[1:]
+    assert _rows(changes.with_previous(custom, max_window_rows=0), rates) == _rows(changes.with_previous(custom), rates)
+    by_id = changes.with_previous(custom, tiebreak="pricing_id")
+    by_id_spread = changes.with_previous(custom, tiebreak="pricing_id", max_window_rows=0)
+    assert _rows(by_id_spread, cols) == _rows(by_id, cols)
