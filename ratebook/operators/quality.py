@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.precedence import timeline_order
 from ratebook.functions.temporal import open_end
+from ratebook.operators.changes import with_previous
 from ratebook.operators.joins import broadcast_if_small
 from ratebook.operators.ranking import identity_columns, sort_spread, with_row_identity
 from ratebook.operators.rating import candidates, standard_sources
@@ -86,21 +87,22 @@ def gaps(rules: DataFrame, keys: Sequence[str], strict: bool = False, tiebreak:
 
     Faithful: compares with the previous row's end only and needs more than one
     day between them, so one-day holes are missed and a nested earlier span can
-    cause a false gap. Strict: compares with the latest end of all earlier rows,
+    cause a false gap; the previous row comes from the size-checked
+    ``changes.with_previous``. Strict: compares with the latest end of all earlier rows,
     and, ends being exclusive, any start after it is a hole. ``tiebreak`` orders
     versions starting on the same day by a surrogate key instead.
     """
-    w = timeline_order(tuple(keys), tiebreak)
     e = open_end("ends_at")
     if strict:
-        src = rules.where(F.col("starts_at").isNotNull())
-        prev_end = F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        w = timeline_order(tuple(keys), tiebreak)
+        src = rules.where(F.col("starts_at").isNotNull()).withColumn(
+            "prev_end", F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1)))
         is_gap = F.col("starts_at") > F.col("prev_end")
     else:
-        src = rules
-        prev_end = F.lag(e).over(w)
+        src = (with_previous(rules.withColumn("_end", e), keys, rates=("_end",), tiebreak=tiebreak)
+               .withColumnRenamed("prev__end", "prev_end"))
         is_gap = F.datediff("starts_at", "prev_end") > 1
-    return (src.withColumn("prev_end", prev_end)
+    return (src
             .where(F.col("starts_at").isNotNull() & F.col("prev_end").isNotNull() & is_gap)
             .select(*keys, "starts_at", e.alias("ends_at_norm"), "prev_end")
             .orderBy(*keys, "starts_at"))
