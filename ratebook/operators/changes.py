@@ -35,7 +35,8 @@ def _short(rate: str) -> str:
 MAX_WINDOW_ROWS = 1_000_000
 
 
-def _timeline_sort(tiebreak: str | None) -> list[Column]:
+def timeline_sort(tiebreak: str | None) -> list[Column]:
+    """The timeline order as sort columns (start, then end, fixed and variable rate, or the tiebreak)."""
     order = [F.col("starts_at").asc_nulls_last()]
     if tiebreak:
         return order + [F.col(tiebreak).asc_nulls_last()]
@@ -61,7 +62,7 @@ def with_previous(versions: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS,
         # One projection holds every lag, so they share a single sort and Window operator.
         return versions.select("*", *lags, F.lag(F.lit(True)).over(w).isNotNull().alias("has_prev"))
     tie = [c for c in ("pricing_id",) if c in versions.columns and c != tiebreak]
-    numbered = number_within_groups(versions, list(keys), _timeline_sort(tiebreak), tie, name="_vn")
+    numbered = number_within_groups(versions, list(keys), timeline_sort(tiebreak), tie, name="_vn")
     prev = numbered.select(*[F.col(k).alias(f"_k_{k}") for k in keys], (F.col("_vn") + 1).alias("_pn"),
                            *[F.col(r).alias(f"prev_{r}") for r in rates])
     cond = [numbered[k].eqNullSafe(prev[f"_k_{k}"]) for k in keys] + [numbered["_vn"] == prev["_pn"]]

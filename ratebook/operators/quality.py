@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.precedence import timeline_order
-from ratebook.functions.temporal import open_end
-from ratebook.operators.changes import with_previous
+from ratebook.functions.temporal import day_number, open_end
+from ratebook.operators.changes import MAX_WINDOW_ROWS, timeline_sort, with_previous
 from ratebook.operators.joins import broadcast_if_small
-from ratebook.operators.ranking import identity_columns, sort_spread, with_row_identity
+from ratebook.operators.ranking import (identity_columns, previous_max_within_groups, sort_spread,
+                                        with_row_identity)
 from ratebook.operators.rating import candidates, standard_sources
 
 PRICING_COLUMNS = ("customer_id", "payment_method_id", "starts_at", "ends_at", "fixed_rate", "variable_rate")
@@ -82,24 +83,36 @@ def duplicate_starts(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("cnt") > 1).orderBy(*keys, "starts_at"))
 
 
-def gaps(rules: DataFrame, keys: Sequence[str], strict: bool = False, tiebreak: str | None = None) -> DataFrame:
+def gaps(rules: DataFrame, keys: Sequence[str], strict: bool = False, tiebreak: str | None = None,
+         max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Versions starting after the previous coverage of their key has ended.
 
     Faithful: compares with the previous row's end only and needs more than one
     day between them, so one-day holes are missed and a nested earlier span can
     cause a false gap; the previous row comes from the size-checked
     ``changes.with_previous``. Strict: compares with the latest end of all earlier rows,
-    and, ends being exclusive, any start after it is a hole. ``tiebreak`` orders
+    and, ends being exclusive, any start after it is a hole; beyond
+    ``max_window_rows`` versions per key that maximum is computed across range
+    partitions (``ranking.previous_max_within_groups``) instead of a window. ``tiebreak`` orders
     versions starting on the same day by a surrogate key instead.
     """
     e = open_end("ends_at")
     if strict:
-        w = timeline_order(tuple(keys), tiebreak)
-        src = rules.where(F.col("starts_at").isNotNull()).withColumn(
-            "prev_end", F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        src = rules.where(F.col("starts_at").isNotNull())
+        largest = src.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if largest <= max_window_rows:
+            w = timeline_order(tuple(keys), tiebreak)
+            src = src.withColumn("prev_end", F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        else:
+            tie = [c for c in ("pricing_id",) if c in src.columns and c != tiebreak]
+            src = (previous_max_within_groups(src.withColumn("_end_day", day_number(e)), list(keys),
+                                              timeline_sort(tiebreak), tie, "_end_day", "_prev_day")
+                   .withColumn("prev_end", F.date_from_unix_date(F.col("_prev_day").cast("int")))
+                   .drop("_end_day", "_prev_day"))
         is_gap = F.col("starts_at") > F.col("prev_end")
     else:
-        src = (with_previous(rules.withColumn("_end", e), keys, rates=("_end",), tiebreak=tiebreak)
+        src = (with_previous(rules.withColumn("_end", e), keys, rates=("_end",), tiebreak=tiebreak,
+                             max_window_rows=max_window_rows)
                .withColumnRenamed("prev__end", "prev_end"))
         is_gap = F.datediff("starts_at", "prev_end") > 1
     return (src

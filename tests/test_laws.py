@@ -197,3 +197,19 @@ def test_distributed_previous_version_equals_the_window(spark, odd):
     by_id = changes.with_previous(custom, tiebreak="pricing_id")
     by_id_spread = changes.with_previous(custom, tiebreak="pricing_id", max_window_rows=0)
     assert _rows(by_id_spread, cols) == _rows(by_id, cols)
+
+
+def test_distributed_gap_checks_equal_the_window(spark, odd):
+    custom = PricingTables(spark, odd).custom_pricing
+    for strict in (False, True):
+        window = quality.gaps(custom, CUSTOMER_KEYS, strict=strict)
+        spread = quality.gaps(custom, CUSTOMER_KEYS, strict=strict, max_window_rows=0)
+        assert _rows(spread) == _rows(window), strict
+    rows = _random_timelines(5, keys=3, versions=40)
+    c = fx.custom_df(spark, rows)
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        spread = quality.gaps(c, CUSTOMER_KEYS, strict=True, max_window_rows=0)
+        assert _rows(spread) == _rows(quality.gaps(c, CUSTOMER_KEYS, strict=True))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
