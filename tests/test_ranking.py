@@ -66,3 +66,17 @@ def test_group_medians_on_a_dominant_group(spark):
             assert abs(got[g][1] - row["median"]) < 1e-9
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_spread_passes_accept_empty_and_tiny_inputs(spark, odd):
+    from ratebook.operators import distribution, quality
+    t = PricingTables(spark, odd)
+    sources = rating.standard_sources(t.custom_pricing, t.default_pricing)
+    none = t.payments.where(F.lit(False))
+    assert rating.ranked_candidates(none, sources).count() == 0
+    assert distribution.volume_outliers_by_customer(none).count() == 0
+    assert quality.gaps(t.custom_pricing.where(F.lit(False)), rating.CUSTOMER_KEYS, strict=True,
+                        max_window_rows=0).count() == 0
+    few = t.payments.where(F.col("payment_id").isNotNull()).limit(3)
+    expected = rating.rank_candidates(rating.candidates(few, sources)).count()
+    assert rating.ranked_candidates(few, sources).count() == expected
