@@ -35,7 +35,8 @@ def frequent_chunks(docs: DataFrame, text: str = "text", k: int = FREQUENT_CHUNK
     words = words.where((F.length("chunk") > 0) & (F.length("chunk") <= 32))
     sketches = words.groupBy((F.col("part") % SKETCH_GROUPS).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(chunk, {SKETCH_ITEMS})").alias("sketch"))
-    top = sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    # One group, not a global aggregate: that would also merge sketches of empty partitions, which have no item type.
+    top = sketches.groupBy((F.col("part") < 0).alias("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
     rows = top.select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")).collect()
     return [item["item"] for item in (rows[0]["top"] or [])] if rows else []
 
