@@ -15,7 +15,7 @@ import numpy as np
 
 # Chunks longer than this are encoded each time: they hardly ever repeat.
 MAX_CACHED_CHARS = 64
-MAX_CACHED_CHUNKS = 500_000
+MAX_CACHED_CHUNKS = 250_000
 _KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
 
 
