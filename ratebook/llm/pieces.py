@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -58,10 +59,14 @@ class PieceCodec:
 
     def _cut_pattern(self) -> re.Pattern:
         """Parts of a text that no piece reaches across."""
-        joined = [p for p in self.rank if SPACE in p.lstrip(SPACE)]
-        if joined or any("\n" in p for p in self.rank):
-            return re.compile(".+", re.DOTALL)
-        return re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
+        # Line ends alone, and runs of signs and digits apart from all else, each with the spaces before it.
+        signs = r"\r!-@\[-`{-~\x80-\xbf\u2010-\u206f"
+        fine = re.compile(f"\n|{SPACE}*[^{signs}{SPACE}\n]+|{SPACE}*[{signs}]+|{SPACE}+")
+        coarse = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        for pattern in (fine, coarse):
+            if all(pattern.fullmatch(p) and len(pattern.findall(p)) == 1 for p in self.rank):
+                return pattern
+        return re.compile(".+", re.DOTALL)
 
     def _build_automaton(self):
         from ahocorasick import Automaton
@@ -111,9 +116,6 @@ class PieceCodec:
         undone first. While two parts stood side by side, merging them across the border
         must not have been better than the merge that ended their time.
         """
-        known = self.pairs.get((left, right))
-        if known is not None:
-            return known
         a, b = left, right
         limit = (1 << 60, 0)  # of the merge that used up a or b; on the left side it wins a tie
         while True:
@@ -144,8 +146,11 @@ class PieceCodec:
                 last[done] = last[done] or text[done - 1]
             if last[at + 1] is None:
                 previous = last[at + 1 - len(piece)]
-                if not previous or self.compatible(previous, piece):
-                    last[at + 1] = piece
+                if previous:
+                    fits = self.pairs.get((previous, piece))
+                    if not (self.compatible(previous, piece) if fits is None else fits):
+                        continue
+                last[at + 1] = piece
         while done < len(text):
             done += 1
             last[done] = last[done] or text[done - 1]
@@ -164,7 +169,7 @@ class PieceCodec:
                 ids.append(known)
             else:
                 ids.extend(self.byte_ids[b] for b in piece.encode())
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """All ids with begin and end, as little-endian unsigned 32-bit integers."""

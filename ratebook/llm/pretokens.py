@@ -8,45 +8,60 @@ of its chunks in order, and a chunk needs the tokenizer only once per worker.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
-import numpy as np
-
 # Chunks longer than this are encoded each time: they hardly ever repeat.
 MAX_CACHED_CHARS = 64
-MAX_CACHED_CHUNKS = 250_000
+MAX_CACHED_CHUNKS = 400_000
 _KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
 
 
+# A full stop or comma that forms one run of signs with the sign before it.
+_SIGN_RUN = re.compile(r"(?:[^\w\s]|_)[.,]")
+
+
 def chunks(text: str) -> list[str]:
     """``text`` cut at white space.
 
     Python also cuts at four separator controls that the tokenizer keeps; a text that
-    holds one is cut at plain spaces and line ends only.
+    holds one is cut at plain spaces and line ends only. Western texts are lower-cased
+    first and lose the full stops and commas at word ends to chunks of their own, which
+    leaves far fewer different chunks and the same ids.
     """
     if any(c in text for c in _KEPT_CONTROLS):
         return [c for c in re.split("[ \n\t\r]+", text) if c]
+    if "<|" not in text and _is_western(text):
+        text = text.lower()
+        if not _SIGN_RUN.search(text):
+            text = text.replace(". ", " . ").replace(", ", " , ").replace(".\n", " . ")
     return text.split()
 
 
+def _is_western(text: str) -> bool:
+    """Whether all of ``text`` is Latin-1, where case and accents have one spelling."""
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class ChunkCache(dict):
-    """Values by chunk: a fixed first tier, and a second that fills with misses.
+    """Values by chunk: a fixed first tier, and a second that fills with the first misses.
 
-    When the second tier is full it starts afresh, so memory stays bounded.
+    Frequent chunks come early, so a full second tier keeps what it has; memory stays
+    bounded.
     """
 
     def __init__(self, compute, first_tier: dict | None = None):
         super().__init__(first_tier or {})
         self.compute = compute
-        self.first_tier = first_tier or {}
+        self.room = len(self) + MAX_CACHED_CHUNKS
 
     def __missing__(self, chunk: str):
         value = self.compute(chunk)
-        if len(chunk) <= MAX_CACHED_CHARS:
-            if len(self) >= MAX_CACHED_CHUNKS + len(self.first_tier):
-                self.clear()
-                self.update(self.first_tier)
+        if len(self) < self.room and len(chunk) <= MAX_CACHED_CHARS:
             self[chunk] = value
         return value
 
@@ -76,25 +91,35 @@ def _byte_letters() -> dict[int, str]:
 
 
 class ChunkEncoder:
-    """Ids of one chunk. Latin chunks go piece by piece straight to the vocabulary's
-    merges, which is several times faster; all others through the whole tokenizer."""
+    """Ids of one chunk as little-endian unsigned 32-bit integers.
+
+    Latin chunks go piece by piece straight to the vocabulary's merges, which is several
+    times faster; all others go through the whole tokenizer.
+    """
 
     def __init__(self, content: bytes):
         self.tokenizer = load_tokenizer(content)
+        self.merge = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
         self.pieces = ChunkCache(self._piece_ids)
 
-    def _piece_ids(self, piece: str) -> tuple[int, ...]:
-        written = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-        return tuple(t.id for t in self.tokenizer.model.tokenize(written))
+    def _piece_ids(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+        return _packed(t.id for t in self.merge(piece))
 
-    def __call__(self, chunk: str) -> tuple[int, ...]:
+    def __call__(self, chunk: str) -> bytes:
+        body = chunk if chunk[-1] not in ".,!" else chunk[:-1]
+        if body.isalpha() and (body.isascii() or max(body) < _LATIN_END and _plain(body)):
+            ids = self.pieces[body.lower()]
+            return ids if body is chunk else ids + self.pieces[chunk[-1]]
         if max(chunk) >= _LATIN_END or "<|" in chunk or not _plain(chunk):
-            return tuple(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
-        found = _PIECES.findall(chunk.lower())
-        if len(found) == 1:
-            return self.pieces[found[0]]
-        return tuple(i for piece in found for i in self.pieces[piece])
+            return _packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(chunk.lower())))
+
+
+def _packed(ids) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def _plain(chunk: str) -> bool:
@@ -115,8 +140,7 @@ def chunk_encoder(content: bytes) -> ChunkEncoder:
 @lru_cache(maxsize=4)
 def id_cache(content: bytes) -> ChunkCache:
     """Ids of a chunk as little-endian unsigned 32-bit integers."""
-    encoder = chunk_encoder(content)
-    return ChunkCache(lambda c: np.array(encoder(c), "<u4").tobytes())
+    return ChunkCache(chunk_encoder(content))
 
 
 def encode(text: str | None, ids: ChunkCache) -> bytes:

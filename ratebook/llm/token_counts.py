@@ -44,7 +44,7 @@ def frequent_chunks(docs: DataFrame, text: str = "text", k: int = FREQUENT_CHUNK
 @lru_cache(maxsize=4)
 def _length_cache(content: bytes, frequent: tuple[tuple[str, int], ...]) -> ChunkCache:
     encoder = chunk_encoder(content)
-    return ChunkCache(lambda c: len(encoder(c)), dict(frequent))
+    return ChunkCache(lambda c: len(encoder(c)) // 4, dict(frequent))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str = "n_tokens") -> DataFrame:
@@ -59,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
     ship_package(spark)
     content = read_local_file(tokenizer_path)
     encoder = chunk_encoder(content)
-    frequent = tuple((c, len(encoder(c))) for c in frequent_chunks(docs, text))
+    frequent = tuple((c, len(encoder(c)) // 4) for c in frequent_chunks(docs, text))
     shared = spark.sparkContext.broadcast((content, frequent))
 
     @F.arrow_udf("long")

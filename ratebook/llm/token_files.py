@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 from ratebook.llm.entropy import Block, decode_block, encode_block, make_table, scaled_frequencies
 from ratebook.llm.pretokens import encode, id_cache, load_tokenizer
 from ratebook.llm.runtime import read_local_file, ship_package
+from ratebook.sources.sinks import scratch_path
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 19
 OUTPUT_BYTES = 1 << 24
 
-_BLOCKS = pa.schema([
+_PLAIN = pa.schema([
     ("part", pa.int32()), ("block", pa.int32()), ("start_in_part", pa.int64()), ("n_tokens", pa.int64()),
-    ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("words", pa.binary()),
-    ("checkpoints", pa.list_(pa.struct([("step", pa.int32()), ("position", pa.int64()), ("states", pa.binary())]))),
-    ("checksum", pa.int64())])
-_BLOCKS_SQL = ("part int, block int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, words binary, "
-               "checkpoints array<struct<step: int, position: long, states: binary>>, checksum long")
+    ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())])
+_PLAIN_SQL = "part int, block int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
+_CODED = pa.schema([
+    ("words", pa.binary()), ("checksum", pa.int64()),
+    ("checkpoints", pa.list_(pa.struct([("step", pa.int32()), ("position", pa.int64()), ("states", pa.binary())])))])
+_CODED_SQL = "words: binary, checksum: long, checkpoints: array<struct<step: int, position: long, states: binary>>"
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("start_in_part", pa.int64()), ("ids", pa.binary())])
 
 
@@ -41,29 +43,49 @@ def _table(frequency: bytes):
     return make_table(np.frombuffer(frequency, "<i8"))
 
 
-def _count_ids(docs: DataFrame, text: str, tokenizer, end_id: int, size: int) -> np.ndarray:
-    """Occurrences of every id over all documents, each followed by the end id.
+def _plain_blocks(docs: DataFrame, tokenizer, end_id: int, text: str) -> DataFrame:
+    """Blocks of whole documents in ascending doc_id order, their ids not yet coded."""
+    end = np.array([end_id], "<u4").tobytes()
 
-    A task returns one row per id at most, and so does the whole count.
-    """
+    def pack(batches):
+        known, part = id_cache(tokenizer.value), TaskContext.get().partitionId()
+        doc_ids, found, waiting, start, block = [], [], 0, 0, 0
+
+        def finish():
+            nonlocal waiting, start, block
+            row = (part, block, start, waiting, list(doc_ids), [len(t) // 4 for t in found], b"".join(found))
+            start, block, waiting = start + waiting, block + 1, 0
+            doc_ids.clear()
+            found.clear()
+            return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, _PLAIN)], schema=_PLAIN)
+
+        for batch in batches:
+            for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                doc_ids.append(doc_id)
+                found.append(encode(value.as_py(), known) + end)
+                waiting += len(found[-1]) // 4
+                if waiting >= BLOCK_TOKENS:
+                    yield finish()
+        if found:
+            yield finish()
+
+    ordered = docs.select(F.col("doc_id").cast("long"), text).repartitionByRange("doc_id").sortWithinPartitions("doc_id", text)
+    return ordered.mapInArrow(pack, _PLAIN_SQL)
+
+
+def _count_ids(blocks: DataFrame, size: int) -> np.ndarray:
+    """Occurrences of every id in all blocks. A task returns one row per id at most."""
 
     def count(batches):
-        known, counts = id_cache(tokenizer.value), np.zeros(size, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in batches:
-            waiting = []
-            for value in batch.column(0):
-                waiting.append(encode(value.as_py(), known))
-                if len(waiting) == 64:
-                    counts += np.bincount(np.frombuffer(b"".join(waiting), "<u4"), minlength=size)
-                    waiting.clear()
-            counts += np.bincount(np.frombuffer(b"".join(waiting), "<u4"), minlength=size)
-            counts[end_id] += batch.num_rows
+            for ids in batch.column(0):
+                counts += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=size)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": pa.array(seen, pa.int64()), "n": pa.array(counts[seen], pa.int64())})
 
-    rows = docs.select(text).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(size, np.int64)
-    for row in rows:
+    for row in blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row["id"]] = row["n"]
     return counts
 
@@ -72,46 +94,32 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Write the ids of every whole text, each followed by ``end_id``, to the new folder ``path``.
 
     Documents are in ascending doc_id order, null first; equal doc_ids are ordered by
-    text. Null and empty texts have the end id only.
+    text. Null and empty texts have the end id only. Texts are tokenized once: plain ids
+    are kept in the shared checkpoint folder until the frequency table is known.
     """
     spark = docs.sparkSession
     ship_package(spark)
     content = read_local_file(tokenizer_path)
     size = max(load_tokenizer(content).get_vocab_size(with_added_tokens=True), end_id + 1)
-    tokenizer = spark.sparkContext.broadcast(content)
-    frequency = scaled_frequencies(_count_ids(docs, text, tokenizer, end_id, size))
+    plain_path = scratch_path(spark, "plain-ids")
+    _plain_blocks(docs, spark.sparkContext.broadcast(content), end_id, text).write.option("compression", "zstd").parquet(plain_path)
+    plain = spark.read.schema(_PLAIN_SQL).parquet(plain_path)
+    frequency = scaled_frequencies(_count_ids(plain, size))
     spark.createDataFrame(pa.table({"id": pa.array(range(size), pa.int64()), "frequency": pa.array(frequency)})).coalesce(1) \
         .write.parquet(f"{path}/table")
     shared = spark.sparkContext.broadcast(frequency.astype("<i8").tobytes())
-    end = np.array([end_id], "<u4").tobytes()
-
-    def pack(batches):
-        known, table, part = id_cache(tokenizer.value), _table(shared.value), TaskContext.get().partitionId()
-        doc_ids, texts, waiting, start, block = [], [], 0, 0, 0
-
-        def finish():
-            nonlocal waiting, start, block
-            ids = b"".join(texts)
-            coded = encode_block(np.frombuffer(ids, "<u4"), table)
-            row = (part, block, start, coded.n_tokens, list(doc_ids), [len(t) // 4 for t in texts], coded.words,
-                   [dict(zip(("step", "position", "states"), c)) for c in coded.checkpoints], crc32(ids))
-            start, block, waiting = start + coded.n_tokens, block + 1, 0
-            doc_ids.clear()
-            texts.clear()
-            return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, _BLOCKS)], schema=_BLOCKS)
 
-        for batch in batches:
-            for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                texts.append(encode(value.as_py(), known) + end)
-                waiting += len(texts[-1]) // 4
-                if waiting >= BLOCK_TOKENS:
-                    yield finish()
-        if texts:
-            yield finish()
+    @F.arrow_udf(f"struct<{_CODED_SQL}>")
+    def coded(blocks: pa.Array) -> pa.Array:
+        table, rows = _table(shared.value), []
+        for ids in blocks:
+            block = encode_block(np.frombuffer(ids.as_buffer(), "<u4"), table)
+            marks = [dict(zip(("step", "position", "states"), c)) for c in block.checkpoints]
+            rows.append((block.words, crc32(ids.as_buffer()), marks))
+        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 3, _CODED)], fields=list(_CODED))
 
-    ordered = docs.select(F.col("doc_id").cast("long"), text).repartitionByRange("doc_id").sortWithinPartitions("doc_id", text)
-    ordered.mapInArrow(pack, _BLOCKS_SQL).write.option("compression", "none").parquet(f"{path}/blocks")
+    (plain.withColumn("coded", coded(F.col("ids"))).select(*[c for c in plain.columns if c != "ids"], "coded.*")
+     .write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -123,7 +131,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     frequency = [r["frequency"] for r in spark.read.parquet(f"{path}/table").orderBy("id").collect()]
     shared = spark.sparkContext.broadcast(np.array(frequency, "<i8").tobytes())
-    blocks = spark.read.schema(_BLOCKS_SQL).parquet(f"{path}/blocks")
+    blocks = spark.read.parquet(f"{path}/blocks")
 
     def documents(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _DOCUMENTS)], schema=_DOCUMENTS)
