@@ -54,10 +54,10 @@ class ChunkCache(dict):
     bounded.
     """
 
-    def __init__(self, compute, first_tier: dict | None = None):
+    def __init__(self, compute, first_tier: dict | None = None, room: int = MAX_CACHED_CHUNKS):
         super().__init__(first_tier or {})
         self.compute = compute
-        self.room = len(self) + MAX_CACHED_CHUNKS
+        self.room = len(self) + room
 
     def __missing__(self, chunk: str):
         value = self.compute(chunk)

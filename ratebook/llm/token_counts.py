@@ -21,6 +21,7 @@ from ratebook.llm.runtime import read_local_file, ship_package
 FREQUENT_CHUNKS = 4096
 SKETCH_ITEMS = 16384
 SKETCH_GROUPS = 64
+CACHED_LENGTHS = 150_000
 
 
 def frequent_chunks(docs: DataFrame, text: str = "text", k: int = FREQUENT_CHUNKS) -> list[str]:
@@ -44,7 +45,7 @@ def frequent_chunks(docs: DataFrame, text: str = "text", k: int = FREQUENT_CHUNK
 @lru_cache(maxsize=4)
 def _length_cache(content: bytes, frequent: tuple[tuple[str, int], ...]) -> ChunkCache:
     encoder = chunk_encoder(content)
-    return ChunkCache(lambda c: len(encoder(c)) // 4, dict(frequent))
+    return ChunkCache(lambda c: len(encoder(c)) // 4, dict(frequent), CACHED_LENGTHS)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str = "n_tokens") -> DataFrame:
