@@ -13,7 +13,6 @@ match, so only possible matches are shuffled, whatever the size of either table.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ratebook.llm.pretokens import ChunkCache
-from ratebook.llm.runtime import ship_package
+from ratebook.llm.runtime import held, ship_package
 
 WINDOW = 8
 MIN_LITERALS = 4
@@ -61,9 +60,8 @@ def _word_code(word: str) -> int:
     return (xxh64_intdigest(low) & ~7 | 8) | kind | end
 
 
-@lru_cache(maxsize=1)
 def _codes() -> ChunkCache:
-    return ChunkCache(_word_code)
+    return held("templates", "codes", lambda: ChunkCache(_word_code, room=150_000))
 
 
 class Template(NamedTuple):

@@ -9,7 +9,6 @@ values gives a score per language. Scoring is one matrix product per batch of te
 
 from __future__ import annotations
 
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.runtime import ship_package
+from ratebook.llm.runtime import held, ship_package
 
 UNKNOWN = "und"
 MAX_N = 3
@@ -38,10 +37,9 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
-@lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Whether each code point is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    return held("language", "letters", lambda: np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000))
 
 
 def present_ngrams(text: str | None) -> np.ndarray | None:

@@ -18,7 +18,6 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.pretokens import ChunkCache
-from ratebook.llm.runtime import read_local_file, ship_package
+from ratebook.llm.runtime import held, read_local_file, ship_package
 
 SPACE = "\u2581"
 MAX_KNOWN_PAIRS = 2_000_000
@@ -184,9 +183,9 @@ class PieceCodec:
         return joined.removeprefix(b" ").decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
 def load_codec(content: bytes) -> PieceCodec:
-    return PieceCodec(content)
+    """The codec of a model file, kept in this process."""
+    return held("pieces", content, lambda: PieceCodec(content))
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", output: str = "piece_ids") -> DataFrame:

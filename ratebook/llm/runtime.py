@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.sources.sinks import checkpoint_root
 
 _shipped: set[str] = set()
+_held: dict = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -50,3 +51,17 @@ def read_local_file(path: str) -> bytes:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a public tokenizer file; ``folder`` defaults to ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def held(owner: str, key, make):
+    """``make()``, kept in this worker for the next tasks of the same operator.
+
+    Workers outlive a job. When another operator's task comes, what the last one kept is
+    let go, so that the caches of a pipeline's stages don't add up.
+    """
+    if _held.get("owner") != owner:
+        _held.clear()
+        _held["owner"] = owner
+    if key not in _held:
+        _held[key] = make()
+    return _held[key]
