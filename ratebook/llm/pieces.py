@@ -28,7 +28,8 @@ from ratebook.llm.pretokens import ChunkCache
 from ratebook.llm.runtime import held, read_local_file, ship_package
 
 SPACE = "\u2581"
-MAX_KNOWN_PAIRS = 2_000_000
+MAX_KNOWN_PAIRS = 400_000
+CACHED_CUTS = 300_000
 
 
 class PieceCodec:
@@ -54,7 +55,7 @@ class PieceCodec:
         self.halves: dict[str, tuple[str, str]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.automaton = self._build_automaton()
-        self.cache = ChunkCache(self._encode_cut)
+        self.cache = ChunkCache(self._encode_cut, room=CACHED_CUTS)
 
     def _cut_pattern(self) -> re.Pattern:
         """Parts of a text that no piece reaches across."""
@@ -130,9 +131,8 @@ class PieceCodec:
                 limit, a = (rank_a, 0), self.halves[a][1]
             else:
                 limit, b = (rank_b, 1), self.halves[b][0]
-        if len(self.pairs) >= MAX_KNOWN_PAIRS:
-            self.pairs.clear()
-        self.pairs[left, right] = stays
+        if len(self.pairs) < MAX_KNOWN_PAIRS:
+            self.pairs[left, right] = stays
         return stays
 
     def tokens(self, text: str) -> list[str]:
