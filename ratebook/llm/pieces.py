@@ -28,8 +28,8 @@ from ratebook.llm.pretokens import ChunkCache
 from ratebook.llm.runtime import held, read_local_file, ship_package
 
 SPACE = "\u2581"
-MAX_KNOWN_PAIRS = 400_000
-CACHED_CUTS = 300_000
+MAX_KNOWN_PAIRS = 300_000
+CACHED_CUTS = 250_000
 
 
 class PieceCodec:

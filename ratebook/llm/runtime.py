@@ -13,14 +13,18 @@ from ratebook.sources.sinks import checkpoint_root
 
 _shipped: set[str] = set()
 _held: dict = {}
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application.
 
     Workers then import it by name, so what a module keeps in memory (word caches,
-    parsed tokenizer files) lasts from one task to the next.
+    parsed tokenizer files) lasts from one task to the next. Batches of rows that go to
+    Python are made smaller, unless the session sets their size: texts are long.
     """
+    if spark.conf.get(_BATCH_ROWS) == "10000":  # Spark's default, made for short rows
+        spark.conf.set(_BATCH_ROWS, "1000")
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
