@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.precedence import timeline_order
 from ratebook.functions.temporal import day_number, open_end, zero_filled
-from ratebook.operators.ranking import number_within_groups
 
 CUSTOMER_KEYS = ("customer_id", "payment_method_id")
 RATES = ("fixed_rate", "variable_rate")
@@ -31,44 +30,17 @@ def _short(rate: str) -> str:
     return rate.removesuffix("_rate")
 
 
-# Largest number of versions of one key ordered by a window in a single task.
-MAX_WINDOW_ROWS = 1_000_000
-
-
-def timeline_sort(tiebreak: str | None) -> list[Column]:
-    """The timeline order as sort columns (start, then end, fixed and variable rate, or the tiebreak)."""
-    order = [F.col("starts_at").asc_nulls_last()]
-    if tiebreak:
-        return order + [F.col(tiebreak).asc_nulls_last()]
-    return order + [open_end("ends_at").asc_nulls_last(), F.col("fixed_rate").asc_nulls_last(),
-                    F.col("variable_rate").asc_nulls_last()]
-
-
 def with_previous(versions: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS,
-                  rates: Sequence[str] = RATES, tiebreak: str | None = None,
-                  max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+                  rates: Sequence[str] = RATES, tiebreak: str | None = None) -> DataFrame:
     """Each version with ``prev_<rate>`` columns and ``has_prev`` (not first of its key).
 
-    A window per key orders each key's versions in one task, so its size is
-    checked first: when no key has more than ``max_window_rows`` versions the
-    window runs (one pass, all lags sharing one sort); otherwise versions are
-    numbered across range partitions and each meets its predecessor by an
-    equi-join on (key, number - 1).
+    A window per key orders its versions. A pricing key has a few versions a year, so
+    the work of one task does not grow with the table.
     """
-    largest = versions.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_rows:
-        w = timeline_order(tuple(keys), tiebreak)
-        lags = [F.lag(rate).over(w).alias(f"prev_{rate}") for rate in rates]
-        # One projection holds every lag, so they share a single sort and Window operator.
-        return versions.select("*", *lags, F.lag(F.lit(True)).over(w).isNotNull().alias("has_prev"))
-    tie = [c for c in ("pricing_id",) if c in versions.columns and c != tiebreak]
-    numbered = number_within_groups(versions, list(keys), timeline_sort(tiebreak), tie, name="_vn")
-    prev = numbered.select(*[F.col(k).alias(f"_k_{k}") for k in keys], (F.col("_vn") + 1).alias("_pn"),
-                           *[F.col(r).alias(f"prev_{r}") for r in rates])
-    cond = [numbered[k].eqNullSafe(prev[f"_k_{k}"]) for k in keys] + [numbered["_vn"] == prev["_pn"]]
-    return (numbered.join(prev, cond, "left")
-            .withColumn("has_prev", F.col("_vn") > 1)
-            .drop("_vn", "_pn", *[f"_k_{k}" for k in keys]))
+    w = timeline_order(tuple(keys), tiebreak)
+    lags = [F.lag(rate).over(w).alias(f"prev_{rate}") for rate in rates]
+    # One projection holds every lag, so they share a single sort and Window operator.
+    return versions.select("*", *lags, F.lag(F.lit(True)).over(w).isNotNull().alias("has_prev"))
 
 
 def _all_present(cols: Sequence[str]) -> Column:

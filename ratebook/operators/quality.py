@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.precedence import timeline_order
-from ratebook.functions.temporal import day_number, open_end
-from ratebook.operators.changes import MAX_WINDOW_ROWS, timeline_sort, with_previous
+from ratebook.functions.temporal import open_end
+from ratebook.operators.changes import with_previous
 from ratebook.operators.joins import broadcast_if_small
-from ratebook.operators.ranking import (identity_columns, previous_max_within_groups, sort_spread,
-                                        with_row_identity)
+from ratebook.operators.ranking import identity_columns, sort_spread, with_row_identity
 from ratebook.operators.rating import candidates, standard_sources
 
 PRICING_COLUMNS = ("customer_id", "payment_method_id", "starts_at", "ends_at", "fixed_rate", "variable_rate")
@@ -83,36 +82,23 @@ def duplicate_starts(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("cnt") > 1).orderBy(*keys, "starts_at"))
 
 
-def gaps(rules: DataFrame, keys: Sequence[str], strict: bool = False, tiebreak: str | None = None,
-         max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def gaps(rules: DataFrame, keys: Sequence[str], strict: bool = False, tiebreak: str | None = None) -> DataFrame:
     """Versions starting after the previous coverage of their key has ended.
 
     Faithful: compares with the previous row's end only and needs more than one
     day between them, so one-day holes are missed and a nested earlier span can
-    cause a false gap; the previous row comes from the size-checked
-    ``changes.with_previous``. Strict: compares with the latest end of all earlier rows,
-    and, ends being exclusive, any start after it is a hole; beyond
-    ``max_window_rows`` versions per key that maximum is computed across range
-    partitions (``ranking.previous_max_within_groups``) instead of a window. ``tiebreak`` orders
+    cause a false gap. Strict: compares with the latest end of all earlier rows, and, ends
+    being exclusive, any start after it is a hole. ``tiebreak`` orders
     versions starting on the same day by a surrogate key instead.
     """
     e = open_end("ends_at")
     if strict:
         src = rules.where(F.col("starts_at").isNotNull())
-        largest = src.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_window_rows:
-            w = timeline_order(tuple(keys), tiebreak)
-            src = src.withColumn("prev_end", F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        else:
-            tie = [c for c in ("pricing_id",) if c in src.columns and c != tiebreak]
-            src = (previous_max_within_groups(src.withColumn("_end_day", day_number(e)), list(keys),
-                                              timeline_sort(tiebreak), tie, "_end_day", "_prev_day")
-                   .withColumn("prev_end", F.date_from_unix_date(F.col("_prev_day").cast("int")))
-                   .drop("_end_day", "_prev_day"))
+        w = timeline_order(tuple(keys), tiebreak)
+        src = src.withColumn("prev_end", F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1)))
         is_gap = F.col("starts_at") > F.col("prev_end")
     else:
-        src = (with_previous(rules.withColumn("_end", e), keys, rates=("_end",), tiebreak=tiebreak,
-                             max_window_rows=max_window_rows)
+        src = (with_previous(rules.withColumn("_end", e), keys, rates=("_end",), tiebreak=tiebreak)
                .withColumnRenamed("prev__end", "prev_end"))
         is_gap = F.datediff("starts_at", "prev_end") > 1
     return (src
@@ -245,21 +231,27 @@ def unknown_methods(payments: DataFrame, default: DataFrame) -> DataFrame:
 
 # --- checks on the auxiliary rule tables ----------------------------------------------
 
+# Stands for the top of a band that has none; above every volume.
+NO_TOP = Decimal("9999999999999999.99")
+
+
 def band_issues(tiers: DataFrame) -> DataFrame:
     """Volume bands of one method and validity range that leave a hole or overlap the next band.
 
     Bands are ordered by volume_from within (payment_method_id, starts_at, ends_at);
-    a band whose volume_to differs from the next band's volume_from is reported
-    as 'hole' (next starts above it), 'overlap' (next starts below it) or
-    'unbounded_not_last' (no top, but another band follows).
+    the next band's volume_from is compared with the highest top so far: 'hole' (next
+    starts above it), 'overlap' (next starts below it), or 'unbounded_not_last' where
+    the band itself has no top but another band follows.
     """
     scope = ["payment_method_id", "starts_at", "ends_at"]
     w = Window.partitionBy(*scope).orderBy(F.col("volume_from").asc(), F.col("tier_no").asc())
     nxt = tiers.withColumn("next_tier_no", F.lead("tier_no").over(w)) \
-        .withColumn("next_volume_from", F.lead("volume_from").over(w))
+        .withColumn("next_volume_from", F.lead("volume_from").over(w)) \
+        .withColumn("_top", F.max(F.coalesce("volume_to", F.lit(NO_TOP).cast("decimal(18,2)")))
+                    .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     issue = (F.when(F.col("volume_to").isNull(), F.lit("unbounded_not_last"))
-             .when(F.col("next_volume_from") > F.col("volume_to"), F.lit("hole"))
-             .when(F.col("next_volume_from") < F.col("volume_to"), F.lit("overlap")))
+             .when(F.col("next_volume_from") > F.col("_top"), F.lit("hole"))
+             .when(F.col("next_volume_from") < F.col("_top"), F.lit("overlap")))
     return (nxt.where(F.col("next_volume_from").isNotNull())
             .withColumn("issue", issue).where(F.col("issue").isNotNull())
             .select(*scope, "tier_no", "volume_to", "next_tier_no", "next_volume_from", "issue"))

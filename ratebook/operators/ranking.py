@@ -161,90 +161,3 @@ _MAX_SUMMARY = T.StructType([
     T.StructField("last_g", T.StringType()), T.StructField("last_max", T.DoubleType()),
     T.StructField("single", T.BooleanType()),
 ])
-
-
-def _run_max(groups: np.ndarray, values: np.ndarray, prev_group, carry: float) -> tuple[np.ndarray, np.ndarray]:
-    """Inclusive and exclusive running maxima within runs of equal groups, continuing ``carry``."""
-    starts = np.empty(len(groups), dtype=bool)
-    starts[0] = groups[0] != prev_group
-    starts[1:] = groups[1:] != groups[:-1]
-    run_id = np.cumsum(starts)
-    inclusive = pd.Series(values).groupby(run_id).cummax().to_numpy(dtype=float)
-    if not starts[0]:
-        first_run = run_id == 0
-        inclusive = np.where(first_run, np.fmax(inclusive, carry), inclusive)
-    exclusive = np.empty_like(inclusive)
-    exclusive[1:] = inclusive[:-1]
-    exclusive[0] = np.nan if starts[0] else carry
-    exclusive[starts] = np.nan
-    return inclusive, exclusive
-
-
-def _max_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    part = first = last = None
-    carry = np.nan
-    single = True
-    for b in batches:
-        if b.empty:
-            continue
-        part = int(b["_part"].iloc[0])
-        groups = b["_g"].to_numpy(dtype=object)
-        inclusive, _ = _run_max(groups, b["_v"].to_numpy(dtype=float), last, carry)
-        starts_after_first = groups[1:] != groups[:-1]
-        if first is None:
-            first = groups[0]
-            single = single and not starts_after_first.any()
-        else:
-            single = single and groups[0] == last and not starts_after_first.any()
-        last, carry = groups[-1], float(inclusive[-1])
-    if part is not None:
-        yield pd.DataFrame([{"part": part, "first_g": first, "last_g": last, "last_max": carry, "single": single}])
-
-
-def _start_maxima(summary: list) -> dict[int, float]:
-    """Maximum of each partition's first group over earlier partitions (NaN when none)."""
-    out: dict[int, float] = {}
-    carry_g, carry = None, float("nan")
-    for row in sorted(summary, key=lambda r: r["part"]):
-        start = carry if row["first_g"] == carry_g else float("nan")
-        out[row["part"]] = start
-        carry = float(np.fmax(start, row["last_max"])) if row["single"] else row["last_max"]
-        carry_g = row["last_g"]
-    return out
-
-
-def previous_max_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                               tiebreak: Sequence[str], value: str, name: str,
-                               partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the largest ``value`` (a number) over the earlier rows of the row's group.
-
-    Same spreading as ``number_within_groups``: range partitions on a unique sort
-    key, a checkpoint, a one-row-per-partition summary and a per-partition pass.
-    Null when the row is the first of its group.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = list(group)
-    keys = [*[F.col(g).asc_nulls_first() for g in groups], *order,
-            *[F.col(c).asc_nulls_first() for c in tiebreak], *[F.col(c).asc() for c in identity_columns(df)]]
-    ordered = (df.withColumn("_g", F.to_json(F.struct(*[F.col(g) for g in groups])))
-               .withColumn("_v", F.col(value).cast("double"))
-               .repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True))
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
-    starts = _start_maxima(tagged.select("_part", "_g", "_v").mapInPandas(_max_summaries, _MAX_SUMMARY).collect())
-    out_schema = T.StructType([*tagged.schema.fields, T.StructField(name, T.DoubleType())])
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, carry = None, np.nan
-        for b in batches:
-            if b.empty:
-                continue
-            groups_ = b["_g"].to_numpy(dtype=object)
-            if last is None:
-                last, carry = groups_[0], starts.get(int(b["_part"].iloc[0]), np.nan)
-            inclusive, exclusive = _run_max(groups_, b["_v"].to_numpy(dtype=float), last, carry)
-            last, carry = groups_[-1], float(inclusive[-1])
-            yield b.assign(**{name: exclusive})
-
-    return tagged.mapInPandas(fill, out_schema).drop("_g", "_v", "_part", *identity_columns(df))

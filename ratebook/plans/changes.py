@@ -210,7 +210,8 @@ k AS (SELECT *, greatest(1, CAST(floor(datediff('month', signed_at, pricing_upda
       FROM ev, (SELECT unnest([-2, -1, 0, 1, 2]) AS d) s),
 c AS (SELECT *, CAST(signed_at + to_months(kk * renewal_months) AS DATE) AS ann FROM k),
 r AS (SELECT *, row_number() OVER (PARTITION BY pricing_id ORDER BY abs(pricing_updated_at - ann), ann) AS rn FROM c)
-SELECT customer_id, payment_method_id, pricing_updated_at, ann AS nearest_anniversary,
+SELECT customer_id, payment_method_id, pricing_updated_at,
+       CASE WHEN pricing_updated_at IS NOT NULL THEN ann END AS nearest_anniversary,
        CAST(pricing_updated_at - ann AS INTEGER) AS days_from_anniversary,
        abs(pricing_updated_at - ann) <= 30 AS within_30_days
 FROM r WHERE rn = 1

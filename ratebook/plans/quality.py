@@ -296,9 +296,10 @@ QC_PARTNER_GAPS_SQL = _gaps_sql("partner_pricing", PARTNER_KEYS, True)
 QC_TIER_BAND_GAPS_SQL = """
 SELECT payment_method_id, starts_at, ends_at, tier_no, volume_to, next_tier_no, next_volume_from, issue FROM (
   SELECT *, CASE WHEN volume_to IS NULL THEN 'unbounded_not_last'
-                 WHEN next_volume_from > volume_to THEN 'hole'
-                 WHEN next_volume_from < volume_to THEN 'overlap' END AS issue
-  FROM (SELECT *, lead(tier_no) OVER w AS next_tier_no, lead(volume_from) OVER w AS next_volume_from
+                 WHEN next_volume_from > top THEN 'hole'
+                 WHEN next_volume_from < top THEN 'overlap' END AS issue
+  FROM (SELECT *, lead(tier_no) OVER w AS next_tier_no, lead(volume_from) OVER w AS next_volume_from,
+               max(coalesce(volume_to, 9999999999999999.99)) OVER w AS top
         FROM volume_tiers
         WINDOW w AS (PARTITION BY payment_method_id, starts_at, ends_at ORDER BY volume_from, tier_no)) t
   WHERE next_volume_from IS NOT NULL) b

@@ -187,29 +187,10 @@ def test_surrogate_key_orders_same_day_versions(spark):
     assert quality.gaps(c, CUSTOMER_KEYS, tiebreak="pricing_id").count() == 0
 
 
-def test_distributed_previous_version_equals_the_window(spark, odd):
-    custom = PricingTables(spark, odd).custom_pricing
-    cols = ["pricing_id", "prev_fixed_rate", "prev_variable_rate", "has_prev"]
-    # Without a surrogate key, versions equal in the timeline order may take either position,
-    # so only the multiset of previous rates is defined.
-    rates = cols[1:]
-    assert _rows(changes.with_previous(custom, max_window_rows=0), rates) == _rows(changes.with_previous(custom), rates)
-    by_id = changes.with_previous(custom, tiebreak="pricing_id")
-    by_id_spread = changes.with_previous(custom, tiebreak="pricing_id", max_window_rows=0)
-    assert _rows(by_id_spread, cols) == _rows(by_id, cols)
-
-
-def test_distributed_gap_checks_equal_the_window(spark, odd):
-    custom = PricingTables(spark, odd).custom_pricing
-    for strict in (False, True):
-        window = quality.gaps(custom, CUSTOMER_KEYS, strict=strict)
-        spread = quality.gaps(custom, CUSTOMER_KEYS, strict=strict, max_window_rows=0)
-        assert _rows(spread) == _rows(window), strict
-    rows = _random_timelines(5, keys=3, versions=40)
-    c = fx.custom_df(spark, rows)
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
-    try:
-        spread = quality.gaps(c, CUSTOMER_KEYS, strict=True, max_window_rows=0)
-        assert _rows(spread) == _rows(quality.gaps(c, CUSTOMER_KEYS, strict=True))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+def test_nested_volume_bands_leave_no_hole(spark):
+    rows = [("card", 1, 0, 1000), ("card", 2, 100, 200), ("card", 3, 500, None), ("wallet", 1, 0, 10), ("wallet", 2, 11, None)]
+    tiers = spark.createDataFrame(rows, "payment_method_id string, tier_no int, volume_from int, volume_to int").selectExpr(
+        "payment_method_id", "tier_no", "cast(volume_from as decimal(18,2)) volume_from", "cast(volume_to as decimal(18,2)) volume_to",
+        "date'2024-01-01' starts_at", "cast(null as date) ends_at")
+    found = {(r["payment_method_id"], r["tier_no"]): r["issue"] for r in quality.band_issues(tiers).collect()}
+    assert found == {("card", 1): "overlap", ("card", 2): "overlap", ("wallet", 1): "hole"}

@@ -75,8 +75,7 @@ def test_spread_passes_accept_empty_and_tiny_inputs(spark, odd):
     none = t.payments.where(F.lit(False))
     assert rating.ranked_candidates(none, sources).count() == 0
     assert distribution.volume_outliers_by_customer(none).count() == 0
-    assert quality.gaps(t.custom_pricing.where(F.lit(False)), rating.CUSTOMER_KEYS, strict=True,
-                        max_window_rows=0).count() == 0
+    assert quality.gaps(t.custom_pricing.where(F.lit(False)), rating.CUSTOMER_KEYS, strict=True).count() == 0
     few = t.payments.where(F.col("payment_id").isNotNull()).orderBy("payment_id", "ingested_at").limit(3)
     expected = rating.rank_candidates(rating.candidates(few, sources)).count()
     assert rating.ranked_candidates(few, sources).count() == expected
