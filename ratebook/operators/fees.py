@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions.temporal import in_force
-from ratebook.operators.joins import broadcast_if_small
+from ratebook.functions.temporal import open_end
 from ratebook.operators.lookups import best_match
 
 
-def _tier_applies(row: dict[str, Column], t: Column) -> Column:
-    vol = row["total_volume"]
-    return ((t["payment_method_id"] == row["payment_method_id"])
-            & in_force(row["payment_date"], t["starts_at"], t["ends_at"])
-            & (t["volume_from"] <= vol)
-            & (t["volume_to"].isNull() | (vol < t["volume_to"])))
-
-
 def tiered_fees(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Variable fee from the method's volume band in force on the payment date.
 
@@ -25,8 +16,8 @@ def tiered_fees(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     (negative or null volume, holes, null date) get nulls.
     """
     looked = best_match(
-        payments, tiers, "payment_method_id", ["payment_method_id", "payment_date", "total_volume"],
-        _tier_applies,
+        payments, tiers.withColumn("ends_at", open_end("ends_at")), "payment_method_id",
+        {"payment_date": ("starts_at", "ends_at"), "total_volume": ("volume_from", "volume_to")},
         lambda t: F.struct(t["tier_no"].alias("tier_no"), t["starts_at"].alias("starts_at"),
                            t["variable_rate"].alias("variable_rate")),
         "_tier")
@@ -36,11 +27,6 @@ def tiered_fees(payments: DataFrame, tiers: DataFrame) -> DataFrame:
         (F.col("_tier.variable_rate") * F.col("total_volume")).alias("tier_variable_fee"))
 
 
-def _limit_applies(row: dict[str, Column], t: Column) -> Column:
-    return ((t["payment_method_id"] == row["payment_method_id"])
-            & in_force(row["payment_date"], t["starts_at"], t["ends_at"]))
-
-
 def apply_fee_limits(rated: DataFrame, limits: DataFrame) -> DataFrame:
     """Raise the total fee to the method's minimum and lower it to its cap, as in force that day.
 
@@ -48,7 +34,8 @@ def apply_fee_limits(rated: DataFrame, limits: DataFrame) -> DataFrame:
     row with the latest start wins; without one the fee is unchanged.
     """
     looked = best_match(
-        rated, limits, "payment_method_id", ["payment_method_id", "payment_date"], _limit_applies,
+        rated, limits.withColumn("ends_at", open_end("ends_at")), "payment_method_id",
+        {"payment_date": ("starts_at", "ends_at")},
         lambda t: F.struct(t["starts_at"].alias("starts_at"), t["min_fee"].alias("min_fee"),
                            t["max_fee"].alias("max_fee")),
         "_limit")
@@ -94,7 +81,7 @@ def fees_in_base_currency(rated: DataFrame, fx: DataFrame, base: str = "EUR") ->
     clean = latest_fx_rates(fx)
     calendar = daily_fx_calendar(clean)
     last_day = clean.select(F.max("rate_date")).scalar()
-    cal = broadcast_if_small(calendar, 1_000_000).alias("c")
+    cal = calendar.alias("c")
     day = F.when(F.col("payment_date").isNotNull(), F.least(F.col("payment_date"), last_day))
     r = rated.withColumn("_day", day).alias("r")
     joined = r.join(cal, (F.col("r.currency") == F.col("c.currency")) & (F.col("r._day") == F.col("c.day")),

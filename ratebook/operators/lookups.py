@@ -1,60 +1,54 @@
-"""Per-row lookups in small, fixed-size rule tables (tiers, fee limits).
-
-When the table is proven small, its rows are grouped per equi key (the payment
-method) into one array per key and broadcast; each row joins its key's array and
-picks its winner with built-in higher-order functions (``filter`` then
-``array_max``). No shuffle, no per-row aggregation, and the rule test stays in
-generated code. Beyond the size bound the same rule runs as a shuffle join:
-distinct lookup inputs meet the table, the winner per input is aggregated, and
-rows get it back by an equi-join on the inputs.
+"""Per-row lookups in small rule tables (volume tiers, fee limits) whose ranges may overlap.
+
+The rules of each key are first cut at every bound of every range, so that the pieces
+are disjoint and each carries the one rule that wins there. A row then matches at most
+one piece, found by one plain left join; the planner broadcasts the pieces when the rule
+table is small. The cut compares the rules of one key with its bounds, so it suits tables
+with up to some thousand rules a key, over any number of keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import row_count_at_most
-
-# Largest table whose rows are broadcast as per-key arrays.
-MAX_LOOKUP_ROWS = 100_000
+Bounds = tuple[str, str]
 
-Condition = Callable[[dict[str, Column], Column], Column]
-Ranking = Callable[[Column], Column]
 
+def disjoint_rules(table: DataFrame, key: str, ranges: Mapping[str, Bounds], rank: Callable[[Column], Column],
+                   name: str) -> DataFrame:
+    """Rows ``_key, _from_<x>, _to_<x>, name``: the max of ``rank(rule)`` on each disjoint piece.
 
-def best_match(df: DataFrame, table: DataFrame, key: str | Sequence[str], inputs: Sequence[str],
-               cond: Condition, rank: Ranking, name: str, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Add struct column ``name``: the max of ``rank(t)`` over rows ``t`` of ``table`` with ``cond(row, t)``.
-
-    Rows and table rows must agree on the ``key`` column(s) (plain equality, so a
-    null key matches nothing). ``cond`` receives the row's ``inputs`` columns by
-    name and a table row as a struct; a null condition counts as false. ``name``
-    is null when nothing matches.
+    ``ranges`` maps each looked-up column ``x`` to the table's (lower, upper) bound
+    columns, a half-open range whose null upper bound means no end. Rules with a null
+    key or lower bound apply nowhere.
+    """
+    cut = (table.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+           .agg(F.collect_list(F.struct(*table.columns)).alias("_rules")))
+    for x, (low, high) in ranges.items():
+        start, end = f"_from_{x}", f"_to_{x}"
+        bounds = F.concat(F.col(f"_rules.{low}"), F.col(f"_rules.{high}"))
+        cut = (cut.withColumn("_bounds", F.array_sort(F.array_distinct(F.array_compact(bounds))))
+               .select("*", F.posexplode("_bounds").alias("_at", start))
+               .withColumn(end, F.get("_bounds", F.col("_at") + 1))
+               .withColumn("_rules", F.filter("_rules", lambda r: (
+                   (r[low] <= F.col(start)) & (r[high].isNull() | (F.col(start) < r[high])))))
+               .where(F.size("_rules") > 0).drop("_bounds", "_at"))
+    return cut.withColumn(name, F.array_max(F.transform("_rules", rank))).drop("_rules")
+
+
+def best_match(df: DataFrame, table: DataFrame, key: str, ranges: Mapping[str, Bounds],
+               rank: Callable[[Column], Column], name: str) -> DataFrame:
+    """Add struct column ``name``: the max of ``rank(rule)`` over the rules that apply to each row.
+
+    A rule applies when ``key`` is equal (a null matches nothing) and every column of
+    ``ranges`` lies in the rule's range. ``name`` is null when none applies.
     """
-    keys_ = [key] if isinstance(key, str) else list(key)
-    if row_count_at_most(table, max_rows):
-        present = F.lit(True)
-        for k in keys_:
-            present = present & F.col(k).isNotNull()
-        arrays = (table.where(present)
-                  .groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys_)])
-                  .agg(F.collect_list(F.struct(*table.columns)).alias("_rows")))
-        on = [df[k] == F.col(f"_key_{i}") for i, k in enumerate(keys_)]
-        joined = df.join(F.broadcast(arrays), on, "left")
-        row = {c: F.col(c) for c in inputs}
-        best = F.array_max(F.transform(F.filter("_rows", lambda t: cond(row, t)), rank))
-        return joined.withColumn(name, best).drop(*[f"_key_{i}" for i in range(len(keys_))], "_rows")
-    keys = df.select(*inputs).distinct().alias("k")
-    t = F.struct(*[F.col(f"r.{c}").alias(c) for c in table.columns])
-    row = {c: F.col(f"k.{c}") for c in inputs}
-    same_key = F.lit(True)
-    for k in keys_:
-        same_key = same_key & (F.col(f"k.{k}") == F.col(f"r.{k}"))
-    matched = keys.join(table.alias("r"), same_key & cond(row, t), "inner")
-    best = (matched.groupBy(*[F.col(f"k.{c}").alias(f"_in_{c}") for c in inputs])
-            .agg(F.max(rank(t)).alias(name)))
-    joined = df.join(best, [df[c] == best[f"_in_{c}"] for c in inputs], "left")
-    return joined.drop(*[f"_in_{c}" for c in inputs])
+    rules = disjoint_rules(table, key, ranges, rank, name)
+    applies = df[key] == rules["_key"]
+    for x in ranges:
+        start, end = rules[f"_from_{x}"], rules[f"_to_{x}"]
+        applies = applies & (df[x] >= start) & (end.isNull() | (df[x] < end))
+    return df.join(rules, applies, "left").drop("_key", *[f"{side}_{x}" for x in ranges for side in ("_from", "_to")])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ratebook.functions.precedence import timeline_order
 from ratebook.functions.temporal import open_end
 from ratebook.operators.changes import with_previous
-from ratebook.operators.joins import broadcast_if_small
 from ratebook.operators.ranking import identity_columns, sort_spread, with_row_identity
 from ratebook.operators.rating import candidates, standard_sources
 
@@ -224,7 +223,7 @@ def payment_duplicates(payments: DataFrame) -> DataFrame:
 
 def unknown_methods(payments: DataFrame, default: DataFrame) -> DataFrame:
     """Payment method ids (exact text, null included) that no default rule knows."""
-    known = broadcast_if_small(default.select("payment_method_id").distinct())
+    known = default.select("payment_method_id").distinct()
     return (payments.groupBy("payment_method_id").agg(F.count(F.lit(1)).alias("payment_rows"))
             .join(known, "payment_method_id", "left_anti"))
 

@@ -1,46 +1,35 @@
 """Row numbers within groups and global sorts that stay parallel when one group is huge.
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY ...)`` numbers each group in
-one task. Here the rows are instead range-partitioned on (group, order, a unique
-row identity) and sorted: a group larger than a partition spreads over several
-consecutive partitions, because the identity makes every sort key distinct. The
-sorted rows are checkpointed so their partitioning is fixed, one summary row per
-partition (first and last group, rows of the trailing group) gives each
-partition the count of its first group's rows in earlier partitions, and a
-per-partition pass numbers the rows. Work per task is bounded by the partition
-size, whatever the size of a group.
+one task. Here the rows are first range-partitioned on (group, order, a unique row
+identity): a group larger than a partition spreads over several consecutive ones,
+because the identity makes every sort key distinct. The rows are checkpointed so that
+their partitions are fixed, a window numbers each group's rows per partition, and the
+few groups that reach across a border add their rows in earlier partitions. Work per
+task is bounded by the partition size, whatever the size of a group.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratebook.sources.sinks import checkpoint_root
 
 SOURCE_FILE, SOURCE_ROW = "_src_file", "_src_row"
 
-# The per-partition passes run in Python workers; shipping this module's
-# functions by value lets them run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def with_row_identity(df: DataFrame) -> DataFrame:
-    """Add the Parquet file path and row index of each row, when ``df`` scans files.
+    """Add a hash of the Parquet file path and the row index of each row, when ``df`` scans files.
 
     Exact copies of a row then differ in their identity, which lets a range
     partitioner split them. Other DataFrames are returned unchanged.
     """
     try:
-        return df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
+        return df.select("*", F.xxhash64("_metadata.file_path").alias(SOURCE_FILE),
                          F.col("_metadata.row_index").alias(SOURCE_ROW))
     except AnalysisException:
         return df
@@ -56,62 +45,19 @@ def sort_spread(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order, *[F.col(c).asc() for c in ident]).drop(*ident)
 
 
-_SUMMARY = T.StructType([
-    T.StructField("part", T.IntegerType()), T.StructField("first_g", T.StringType()),
-    T.StructField("last_g", T.StringType()), T.StructField("last_run", T.LongType()),
-    T.StructField("single", T.BooleanType()),
-])
-
-
-def _runs(groups: np.ndarray, weights: np.ndarray, prev_group, carry: int) -> tuple[np.ndarray, np.ndarray]:
-    """Inclusive running weight within each run of equal groups, continuing a run from the previous batch.
+def _group_starts(parts: DataFrame) -> DataFrame:
+    """Per partition and group that began in an earlier one, the weight it has there.
 
-    Returns the running totals and the flags marking where a new run starts.
+    Only the first and last group of a range partition can reach across its borders, so
+    this has at most two rows per partition.
     """
-    starts = np.empty(len(groups), dtype=bool)
-    starts[0] = groups[0] != prev_group
-    starts[1:] = groups[1:] != groups[:-1]
-    total = np.cumsum(weights)
-    before = total - weights
-    base = np.maximum.accumulate(np.where(starts, before, 0))
-    running = total - base
-    if not starts[0]:
-        first_run = ~np.logical_or.accumulate(starts)
-        running = running + np.where(first_run, carry, 0)
-    return running, starts
-
-
-def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    part = first = last = None
-    run = 0
-    single = True
-    for b in batches:
-        if b.empty:
-            continue
-        part = int(b["_part"].iloc[0])
-        groups = b["_g"].to_numpy(dtype=object)
-        running, starts = _runs(groups, b["_w"].to_numpy(dtype=np.int64), last, run)
-        if first is None:
-            first = groups[0]
-        if last is not None and starts.any():
-            single = False
-        elif last is None and starts[1:].any():
-            single = False
-        last, run = groups[-1], int(running[-1])
-    if part is not None:
-        yield pd.DataFrame([{"part": part, "first_g": first, "last_g": last, "last_run": run, "single": single}])
-
-
-def _start_offsets(summary: list) -> dict[int, int]:
-    """Rows of each partition's first group that lie in earlier partitions."""
-    offsets: dict[int, int] = {}
-    carry_g, carry = None, 0
-    for row in sorted(summary, key=lambda r: r["part"]):
-        start = carry if row["first_g"] == carry_g else 0
-        offsets[row["part"]] = start
-        carry = start + row["last_run"] if row["single"] else row["last_run"]
-        carry_g = row["last_g"]
-    return offsets
+    edges = parts.groupBy("_part").agg(F.min("_g").alias("_first"), F.max("_g").alias("_last"))
+    at_edge = (F.col("_g") == F.col("_first")) | (F.col("_g") == F.col("_last"))
+    sizes = (parts.join(F.broadcast(edges), "_part").where(at_edge)
+             .groupBy("_part", "_g").agg(F.sum("_w").alias("_weight")))
+    earlier = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return (sizes.withColumn("_before", F.sum("_weight").over(earlier)).where(F.col("_before").isNotNull())
+            .select("_part", "_g", "_before"))
 
 
 def number_within_groups(df: DataFrame, group: str | Sequence[str], order: Sequence[Column],
@@ -129,35 +75,14 @@ def number_within_groups(df: DataFrame, group: str | Sequence[str], order: Seque
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = [group] if isinstance(group, str) else list(group)
-    keys = [*[F.col(g).asc_nulls_first() for g in groups], *order,
-            *[F.col(c).asc_nulls_first() for c in tiebreak], *[F.col(c).asc() for c in identity_columns(df)]]
-    token = F.to_json(F.struct(*[F.col(g) for g in groups]))
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    ordered = (df.withColumn("_g", token).withColumn("_w", w)
-               .repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True))
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
-    summary = tagged.select("_part", "_g", "_w").mapInPandas(_summaries, _SUMMARY).collect()
-    offsets = _start_offsets(summary)
-    out_schema = T.StructType([*tagged.schema.fields, T.StructField(name, T.LongType())])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, carry = None, 0
-        for b in batches:
-            if b.empty:
-                continue
-            groups = b["_g"].to_numpy(dtype=object)
-            if last is None:
-                last, carry = groups[0], offsets.get(int(b["_part"].iloc[0]), 0)
-            running, _ = _runs(groups, b["_w"].to_numpy(dtype=np.int64), last, carry)
-            last, carry = groups[-1], int(running[-1])
-            yield b.assign(**{name: running})
-
-    numbered = tagged.mapInPandas(number, out_schema).drop("_g", "_w", "_part", *identity_columns(df))
+    within = [*order, *[F.col(c).asc_nulls_first() for c in tiebreak], *[F.col(c).asc() for c in identity_columns(df)]]
+    ordered = (df.withColumn("_g", F.struct(*groups))
+               .withColumn("_w", F.col(weight).cast("long") if weight else F.lit(1).cast("long"))
+               .repartitionByRange(n, F.col("_g").asc_nulls_first(), *within).checkpoint(eager=True))
+    parts = ordered.withColumn("_part", F.spark_partition_id())
+    so_far = Window.partitionBy("_part", "_g").orderBy(*within).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = (parts.withColumn("_here", F.sum("_w").over(so_far))
+                .join(F.broadcast(_group_starts(parts)), ["_part", "_g"], "left")
+                .withColumn(name, F.col("_here") + F.coalesce("_before", F.lit(0)))
+                .drop("_g", "_w", "_part", "_here", "_before", *identity_columns(df)))
     return numbered if weight else numbered.withColumn(name, F.col(name).cast("int"))
-
-
-_MAX_SUMMARY = T.StructType([
-    T.StructField("part", T.IntegerType()), T.StructField("first_g", T.StringType()),
-    T.StructField("last_g", T.StringType()), T.StructField("last_max", T.DoubleType()),
-    T.StructField("single", T.BooleanType()),
-])

@@ -137,18 +137,18 @@ def test_normalised_timeline_prices_every_day_like_the_original(spark):
     assert before.where("priority_name is not null").count() == after.where("priority_name is not null").count()
 
 
-def test_lookup_join_path_equals_array_path(spark, odd):
-    t = PricingTables(spark, odd)
-    cond = fees._tier_applies
-
-    def rank(tr):
-        return F.struct(tr["tier_no"].alias("tier_no"), tr["starts_at"].alias("s"), tr["variable_rate"].alias("v"))
-
-    inputs = ["payment_method_id", "payment_date", "total_volume"]
-    small = best_match(t.payments, t.volume_tiers, "payment_method_id", inputs, cond, rank, "_b")
-    large = best_match(t.payments, t.volume_tiers, "payment_method_id", inputs, cond, rank, "_b", max_rows=0)
-    cols = ["payment_id", "ingested_at", "_b"]
-    assert _rows(small, cols) == _rows(large, cols)
+def test_lookup_finds_the_best_of_overlapping_rules_in_a_large_table(spark):
+    # Per key: 0-100 (rank 1), 20-40 (rank 2), 30 and up (rank 0), and two that apply nowhere.
+    spans = [(0, 100, 1), (20, 40, 2), (30, None, 0), (60, 60, 9), (None, 50, 9)]
+    rules = spark.range(30_000).select(F.col("id").cast("string").alias("k")).join(
+        F.broadcast(spark.createDataFrame(spans, "low int, high int, r int")))
+    points = [("7", 0), ("7", 20), ("7", 39), ("7", 40), ("29999", 100), ("7", 60), ("7", -1), ("7", None),
+              (None, 5), ("x", 5), ("7", 20)]
+    got = best_match(spark.createDataFrame(points, "k string, x int"), rules, "k", {"x": ("low", "high")},
+                     lambda t: F.struct(t["r"].alias("r")), "best")
+    want = [("7", 0, 1), ("7", 20, 2), ("7", 39, 2), ("7", 40, 1), ("29999", 100, 0), ("7", 60, 1), ("7", -1, None),
+            ("7", None, None), (None, 5, None), ("x", 5, None), ("7", 20, 2)]
+    assert sorted(map(str, ((r.k, r.x, r.best and r.best.r) for r in got.collect()))) == sorted(map(str, want))
 
 
 def test_latest_fx_correction_wins(spark):

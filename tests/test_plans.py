@@ -6,7 +6,8 @@ import pytest
 
 from ratebook.plans import changes, quality, rating, reports
 
-BANNED = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
+BANNED = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
+          "MapInPandas", "MapInArrow")
 
 
 def _plan(df) -> str:
@@ -16,7 +17,8 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("fn", [
     rating.rate_payments, rating.rate_payments_month_bucketed, rating.payment_fee_breakdown,
     changes.detect_pricing_changes, changes.fee_impact_of_changes, quality.qc_custom_overlaps,
-    quality.qc_custom_gaps_strict, quality.qc_unpriced_payments, reports.tiered_fees,
+    quality.qc_custom_gaps_strict, rating.ranked_pricing_candidates,
+    reports.payment_volume_outliers_by_customer, quality.qc_unpriced_payments, reports.tiered_fees,
     reports.fees_in_base_currency, reports.monthly_fee_revenue, reports.reconcile_billing_ledger,
 ], ids=lambda f: f.__name__)
 def test_no_nested_loops_or_python(spark, sf001, fn):
