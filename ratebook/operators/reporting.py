@@ -22,10 +22,12 @@ def monthly_fee_revenue(rated: DataFrame) -> DataFrame:
     Subtotal rows per month and method carry source 'ALL'; per month, method and
     source 'ALL'. Null months, methods and sources are groups of their own.
     """
-    grouped = (rated.withColumn("month", month_start("payment_date"))
-               .rollup("month", "payment_method_id", "priority_name")
-               .agg(F.count(F.lit(1)).alias("payments"),
-                    F.sum("total_volume").alias("volume"), F.sum("total_fee").alias("fees"),
+    # A rollup repeats its input for each level, so it gets the monthly sums, not the payments.
+    monthly = (rated.groupBy(month_start("payment_date").alias("month"), "payment_method_id", "priority_name")
+               .agg(F.count(F.lit(1)).alias("payments"), F.sum("total_volume").alias("volume"),
+                    F.sum("total_fee").alias("fees")))
+    grouped = (monthly.rollup("month", "payment_method_id", "priority_name")
+               .agg(F.sum("payments").alias("payments"), F.sum("volume").alias("volume"), F.sum("fees").alias("fees"),
                     F.grouping("month").alias("_gm"), F.grouping("payment_method_id").alias("_gp"),
                     F.grouping("priority_name").alias("_gs")))
     return (grouped.where(F.col("_gm") == 0)
