@@ -42,20 +42,6 @@ def rule_precedence(priority_id: Column | str = "priority_id",
     )
 
 
-def precedence_of(rule: Column, priority_id: int, priority_name: str) -> Column:
-    """The precedence struct of a rule given as a struct column (e.g. an array element)."""
-    return F.struct(
-        F.lit(-priority_id).alias("neg_priority"),
-        rule["starts_at"].alias("starts_at"),
-        open_end(rule["ends_at"]).alias("end_norm"),
-        rule["fixed_rate"].alias("fixed_rate"),
-        rule["variable_rate"].alias("variable_rate"),
-        F.lit(priority_id).alias("priority_id"),
-        F.lit(priority_name).alias("priority_name"),
-        rule["ends_at"].alias("ends_at"),
-    )
-
-
 def timeline_order(keys: list[str] | tuple[str, ...], tiebreak: str | None = None) -> WindowSpec:
     """Versions of one key in time order.
 

@@ -5,29 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.precedence import rule_precedence
 from ratebook.functions.temporal import zero_filled
-from ratebook.operators.rating import standard_sources, winners
+from ratebook.operators.rating import candidates, custom_source, default_source
 
 
 def _total_fee(w: str) -> F.Column:
-    return (zero_filled(F.col(f"{w}.w.fixed_rate"))
-            + zero_filled(F.col(f"{w}.w.variable_rate")) * F.col("p.total_volume"))
+    return zero_filled(f"{w}.fixed_rate") + zero_filled(f"{w}.variable_rate") * F.col("total_volume")
 
 
 def rerate(payments: DataFrame, custom_before: DataFrame, custom_after: DataFrame,
            default: DataFrame) -> DataFrame:
     """Payments rows whose total fee differs between two sets of customer rules.
 
-    Both winner sets are keyed by payment_id, so the payments are shuffled once
-    and meet both in the same partitions. Null equals null and differs from any
+    The candidates of both rule sets and the defaults, which both share, are matched once
+    and reduced to both winners in one aggregate. Null equals null and differs from any
     number; fee_delta is new minus old (null when either is null).
     """
-    old = winners(payments, standard_sources(custom_before, default)).alias("o")
-    new = winners(payments, standard_sources(custom_after, default)).alias("n")
-    p = payments.alias("p")
-    joined = (p.join(old, F.col("p.payment_id") == F.col("o.payment_id"), "left")
-              .join(new, F.col("p.payment_id") == F.col("n.payment_id"), "left"))
-    out = joined.select(F.col("p.payment_id").alias("payment_id"), F.col("p.total_volume").alias("total_volume"),
-                        _total_fee("o").alias("old_total_fee"), _total_fee("n").alias("new_total_fee"))
+    keyed = payments.where(F.col("payment_id").isNotNull())
+    matches = None
+    for source, old, new in ((custom_source(custom_before), True, False), (custom_source(custom_after), False, True),
+                             (default_source(default), True, True)):
+        found = candidates(keyed, [source], keep=("payment_id",)).select(
+            "payment_id", rule_precedence().alias("w"), F.lit(old).alias("_old"), F.lit(new).alias("_new"))
+        matches = found if matches is None else matches.unionByName(found)
+    both = matches.groupBy("payment_id").agg(F.max(F.when(F.col("_old"), F.col("w"))).alias("o"),
+                                             F.max(F.when(F.col("_new"), F.col("w"))).alias("n"))
+    out = payments.join(both, "payment_id", "left").select(
+        "payment_id", "total_volume", _total_fee("o").alias("old_total_fee"), _total_fee("n").alias("new_total_fee"))
     return (out.where(~F.col("old_total_fee").eqNullSafe(F.col("new_total_fee")))
             .withColumn("fee_delta", (F.col("new_total_fee") - F.col("old_total_fee")).cast("decimal(31,6)")))

@@ -71,8 +71,8 @@ def daily_fx_calendar(clean_fx: DataFrame) -> DataFrame:
             .select("currency", F.explode(F.sequence("rate_date", "_until")).alias("day"), "eur_per_unit"))
 
 
-def fees_in_base_currency(rated: DataFrame, fx: DataFrame, base: str = "EUR") -> DataFrame:
-    """Total fee of each rated row converted to the base currency.
+def convert_fees(rated: DataFrame, fx: DataFrame, base: str = "EUR") -> DataFrame:
+    """Rated rows with all their columns, eur_per_unit and the total fee in the base currency.
 
     Rate: 1 for the base currency, else the latest cleaned rate on or before the
     payment date. The converted fee is rounded half away from zero to 6 places.
@@ -88,6 +88,9 @@ def fees_in_base_currency(rated: DataFrame, fx: DataFrame, base: str = "EUR") ->
                     "left")
     rate = F.when(F.col("r.currency") == base, F.lit(1).cast("decimal(18,8)")).otherwise(F.col("c.eur_per_unit"))
     fee_eur = F.when(F.col("r.payment_date").isNotNull(), F.round(F.col("r.total_fee") * rate, 6))
-    return joined.select(F.col("r.payment_id").alias("payment_id"), F.col("r.currency").alias("currency"),
-                         F.col("r.total_fee").alias("total_fee"), rate.alias("eur_per_unit"),
-                         fee_eur.cast("decimal(38,6)").alias("total_fee_eur"))
+    return joined.select("r.*", rate.alias("eur_per_unit"), fee_eur.cast("decimal(38,6)").alias("total_fee_eur")).drop("_day")
+
+
+def fees_in_base_currency(rated: DataFrame, fx: DataFrame, base: str = "EUR") -> DataFrame:
+    """Total fee of each rated row before and after conversion to the base currency."""
+    return convert_fees(rated, fx, base).select("payment_id", "currency", "total_fee", "eur_per_unit", "total_fee_eur")

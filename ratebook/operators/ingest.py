@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.sources.schemas import CUSTOM_PRICING, PAYMENTS
@@ -80,3 +80,29 @@ def merge_pricing_updates(custom: DataFrame, updates: DataFrame) -> DataFrame:
         last.select("pricing_id"), "pricing_id", "left_anti")
     upserts = last.where(F.col("op") != "delete").select("pricing_id", *PRICING_FIELDS)
     return untouched.unionByName(upserts)
+
+
+def pricing_audit_trail(custom: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every change of the feed with the version's values before and after it.
+
+    Changes of a version follow each other by changed_at, then update_id; the first meets
+    the stored row. A version that does not exist has null values. Repeated deliveries
+    count once.
+    """
+    fields = ("starts_at", "ends_at", "fixed_rate", "variable_rate")
+    in_turn = Window.partitionBy("pricing_id").orderBy("changed_at", "update_id")
+    feed = (updates.dropDuplicates(["update_id"])
+            .withColumn("_new", F.when(F.col("op") != "delete", F.struct(*fields)))
+            .select("*", F.lag("_new").over(in_turn).alias("_before"), F.row_number().over(in_turn).alias("_turn")))
+    stored = custom.select("pricing_id", F.struct(*fields).alias("_stored"))
+    trail = feed.join(stored, "pricing_id", "left").withColumn(
+        "_old", F.when(F.col("_turn") == 1, F.col("_stored")).otherwise(F.col("_before")))
+
+    def differ(*names: str) -> Column:
+        return ~F.struct(*[F.col(f"_old.{n}") for n in names]).eqNullSafe(F.struct(*[F.col(f"_new.{n}") for n in names]))
+
+    values = [F.col(f"_{when}.{n}").alias(f"{when}_{n}") for n in fields for when in ("old", "new")]
+    return trail.select("update_id", "pricing_id", "changed_at", "source", "op", "customer_id", "payment_method_id",
+                        F.col("_old").isNotNull().alias("existed_before"), *values,
+                        differ("fixed_rate", "variable_rate").alias("rates_changed"),
+                        differ("starts_at", "ends_at").alias("validity_changed"))

@@ -6,9 +6,8 @@ range-join operator, so the equi keys drive a hash or sort-merge join and the
 validity test runs as a join condition on each key's candidate pairs.
 
 For rule tables whose keys carry long timelines, ``bucket`` adds a calendar
-bucket to the equi keys: every rule is repeated once per month (or year) it is
-valid in, clipped to the span of event dates, and each event meets only the rules
-of its own bucket. Every matching pair still meets exactly once, because an
+bucket to the equi keys: every rule is repeated once per month (or year) that it is
+valid in and that has events, and each event meets only the rules of its own bucket. Every matching pair still meets exactly once, because an
 event lies in one bucket and a rule appears in it at most once; the work per key
 falls from events x versions to events x versions of one bucket, and the hot
 keys of the event side spread over many buckets.
@@ -46,44 +45,46 @@ class RuleSource:
     fixed_size: bool = False
 
 
-def bucket_rules(rules: DataFrame, first_day: Column, last_day: Column, unit: str,
-                 starts_at: str = "starts_at", ends_at: str = "ends_at") -> DataFrame:
-    """Repeat each rule once per calendar ``unit`` it is valid in, within the day span.
+def occurring_buckets(days: DataFrame, unit: str) -> Column:
+    """The calendar buckets in which the one date column of ``days`` falls, as one array.
 
-    ``first_day`` and ``last_day`` bound the event dates (scalar columns); rules
-    that are empty, inverted or entirely outside the span produce no rows.
+    Its length depends on the calendar only, not on the number of rows.
     """
     if unit not in BUCKET_UNITS:
         raise ValueError(f"bucket must be one of {BUCKET_UNITS}")
-    lo = F.greatest(F.col(starts_at), first_day)
-    hi = F.least(F.date_sub(open_end(ends_at), 1), last_day)
-    return (rules
-            .where(F.col(starts_at).isNotNull() & first_day.isNotNull() & last_day.isNotNull())
-            .withColumn("_lo", lo).withColumn("_hi", hi)
-            .where(F.col("_lo") <= F.col("_hi"))
-            .withColumn("_bucket", F.explode(F.sequence(F.trunc("_lo", unit), F.trunc("_hi", unit),
-                                                        F.expr(f"INTERVAL 1 {unit.upper()}"))))
-            .drop("_lo", "_hi"))
+    return days.select(F.collect_set(F.trunc(F.col(days.columns[0]), unit))).scalar()
+
+
+def bucket_rules(rules: DataFrame, buckets: Column, unit: str,
+                 starts_at: str = "starts_at", ends_at: str = "ends_at") -> DataFrame:
+    """Repeat each rule once per bucket of the array ``buckets`` that it is valid in.
+
+    Rules that are empty or inverted, or valid in none of the buckets, produce no rows.
+    """
+    first, last = F.trunc(F.col(starts_at), unit), F.date_sub(open_end(ends_at), 1)
+    return (rules.where(F.col(starts_at) < open_end(ends_at))
+            .withColumn("_buckets", buckets)
+            .withColumn("_bucket", F.explode(F.filter("_buckets", lambda b: (b >= first) & (b <= last))))
+            .drop("_buckets"))
 
 
 def match_rules(events: DataFrame, source: RuleSource, point: str = "payment_date",
                 keep: tuple[str, ...] | list[str] = PAYMENT_FIELDS, bucket: str | None = None,
-                rule_id: str | None = None, how: str = "inner") -> DataFrame:
+                rule_id: str | None = None, how: str = "inner", buckets: Column | None = None) -> DataFrame:
     """Every (event, rule) pair where the keys agree and ``point`` is in force.
 
     Output: the ``keep`` columns of the event, the rule's starts_at, ends_at (as
     stored), fixed_rate, variable_rate, and the source's priority_id and
     priority_name. Repeated rows on either side each give their own pairs.
     With ``rule_id``, that rule column is kept as ``_rule_id``. With ``how="left"``
-    events without a matching rule are kept once, with null rule columns.
+    events without a matching rule are kept once, with null rule columns. ``buckets``
+    are the buckets with events, if the caller knows them more cheaply.
     """
     extra = [F.col(rule_id).alias("_rule_id")] if rule_id else []
     rules = source.rules.select(*source.keys, *RULE_FIELDS, *extra)
     ev = events
     if bucket:
-        first_day = events.select(F.min(point)).scalar()
-        last_day = events.select(F.max(point)).scalar()
-        rules = bucket_rules(rules, first_day, last_day, bucket)
+        rules = bucket_rules(rules, occurring_buckets(events.select(point), bucket) if buckets is None else buckets, bucket)
         ev = events.withColumn("_bucket", F.trunc(F.col(point), bucket))
     e, r = ev.alias("e"), rules.alias("r")
     cond = [F.col(f"e.{k}") == F.col(f"r.{k}") for k in source.keys]

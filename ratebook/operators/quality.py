@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions.precedence import timeline_order
+from ratebook.functions.precedence import rule_precedence, timeline_order
 from ratebook.functions.temporal import open_end
 from ratebook.operators.changes import with_previous
 from ratebook.operators.ranking import identity_columns, sort_spread, with_row_identity
@@ -168,16 +168,25 @@ def rate_bounds(custom: DataFrame, default: DataFrame,
 
 # --- payment checks ----------------------------------------------------------------
 
-def unpriced_payments(payments: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:
-    """Payments rows whose payment_id matched no rule of either source (null ids included)."""
+def match_summary(payments: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:
+    """Per payment_id with a candidate rule: candidates of each source, and the winner ``w``.
+
+    The checks on payments below all read this one result.
+    """
     keyed = payments.where(F.col("payment_id").isNotNull())
-    matched = (candidates(keyed, standard_sources(custom, default), keep=("payment_id",))
-               .select("payment_id").distinct())
-    return payments.join(matched, "payment_id", "left_anti").select(*PAYMENT_COLUMNS)
+    return (candidates(keyed, standard_sources(custom, default), keep=("payment_id",))
+            .groupBy("payment_id")
+            .agg(F.count_if(F.col("priority_id") == 1).alias("custom_cnt"),
+                 F.count_if(F.col("priority_id") == 2).alias("default_cnt"),
+                 F.max(rule_precedence()).alias("w")))
+
+
+def unpriced_payments(payments: DataFrame, matches: DataFrame) -> DataFrame:
+    """Payments rows whose payment_id matched no rule of either source (null ids included)."""
+    return payments.join(matches, "payment_id", "left_anti").select(*PAYMENT_COLUMNS)
 
 
-def match_counts(payments: DataFrame, custom: DataFrame, default: DataFrame,
-                 max_matches: int = 2, per_source: bool = False) -> DataFrame:
+def match_counts(payments: DataFrame, matches: DataFrame, max_matches: int = 2, per_source: bool = False) -> DataFrame:
     """Payments rows with too many candidate rules before ranking.
 
     Counts are per payment_id over the candidates of all its rows. The default
@@ -185,11 +194,7 @@ def match_counts(payments: DataFrame, custom: DataFrame, default: DataFrame,
     than one candidate from the same source instead.
     """
     keyed = with_row_identity(payments).where(F.col("payment_id").isNotNull())
-    counts = (candidates(keyed, standard_sources(custom, default), keep=("payment_id",))
-              .groupBy("payment_id")
-              .agg(F.count_if(F.col("priority_id") == 1).alias("custom_cnt"),
-                   F.count_if(F.col("priority_id") == 2).alias("default_cnt"))
-              .withColumn("total_matches", F.col("custom_cnt") + F.col("default_cnt")))
+    counts = matches.drop("w").withColumn("total_matches", F.col("custom_cnt") + F.col("default_cnt"))
     if per_source:
         counts = counts.where((F.col("custom_cnt") > 1) | (F.col("default_cnt") > 1))
     else:
@@ -221,6 +226,19 @@ def payment_duplicates(payments: DataFrame) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
+def ledger_customer_mismatches(ledger: DataFrame, payments: DataFrame) -> DataFrame:
+    """Ledger lines whose customer differs from that of the payment's latest-ingested row.
+
+    Lines without a known payment are left out. A payment without a customer differs
+    from every line.
+    """
+    owner = (payments.where(F.col("payment_id").isNotNull()).groupBy("payment_id")
+             .agg(F.max(F.struct("ingested_at", "customer_id"))["customer_id"].alias("payment_customer_id")))
+    return (ledger.join(owner, "payment_id")
+            .where(~F.col("customer_id").eqNullSafe(F.col("payment_customer_id")))
+            .select("ledger_id", "payment_id", "customer_id", "payment_customer_id", "invoice_id", "billed_fee"))
+
+
 def unknown_methods(payments: DataFrame, default: DataFrame) -> DataFrame:
     """Payment method ids (exact text, null included) that no default rule knows."""
     known = default.select("payment_method_id").distinct()

@@ -8,8 +8,8 @@ supplies both rates: a null customer rate is read as zero, never filled from the
 default.
 
 Plan shape: each source is matched on its keys (method defaults and partner
-rules are broadcast after a size check; customer rules use a hash or sort-merge
-join), the candidates are reduced to one winner per payment_id with a ``max``
+rules are small enough for the planner to broadcast; customer rules use a hash or
+sort-merge join), the candidates are reduced to one winner per payment_id with a ``max``
 aggregate that combines map-side, and the winners are joined back to the
 payments on payment_id so every payment row, priced or not, is kept.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.precedence import rule_precedence
-from ratebook.functions.temporal import open_end, zero_filled
+from ratebook.functions.temporal import in_force, open_end, zero_filled
 from ratebook.operators.matching import PAYMENT_FIELDS, RuleSource, match_rules
 from ratebook.operators.ranking import identity_columns, number_within_groups, sort_spread, with_row_identity
 
@@ -112,11 +112,12 @@ def winners(payments: DataFrame, sources: Sequence[RuleSource], point: str = "pa
     if not null_keys:
         for k in by:
             keyed = keyed.where(F.col(k).isNotNull())
-    matches = candidates(keyed, sources, point=point, keep=tuple(by), bucket=bucket)
-    return (matches
-            .select(*by, rule_precedence().alias("w"))
-            .groupBy(*by)
-            .agg(F.max("w").alias("w")))
+    return best_candidates(candidates(keyed, sources, point=point, keep=tuple(by), bucket=bucket), by)
+
+
+def best_candidates(matches: DataFrame, by: Sequence[str] = ("payment_id",)) -> DataFrame:
+    """The winning rule struct ``w`` of each value of ``by`` among its candidates."""
+    return matches.groupBy(*by).agg(F.max(rule_precedence()).alias("w"))
 
 
 def price_payments(payments: DataFrame, sources: Sequence[RuleSource], point: str = "payment_date",
@@ -128,7 +129,13 @@ def price_payments(payments: DataFrame, sources: Sequence[RuleSource], point: st
     when nothing matches (also for a null payment_id). Rows sharing the ``by``
     values share the winner chosen over all their candidates.
     """
-    win = winners(payments, sources, point=point, bucket=bucket, by=by, null_keys=null_keys)
+    return with_winners(payments, winners(payments, sources, point=point, bucket=bucket, by=by, null_keys=null_keys),
+                        by, null_keys)
+
+
+def with_winners(payments: DataFrame, win: DataFrame, by: Sequence[str] = ("payment_id",),
+                 null_keys: bool = False) -> DataFrame:
+    """Every payments row beside the rule that ``win`` holds for its ``by`` values, if any."""
     p, x = payments.alias("p"), win.alias("x")
     cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"x.{k}")) if null_keys else F.col(f"p.{k}") == F.col(f"x.{k}")
             for k in by]
@@ -190,6 +197,47 @@ def rate_payments(payments: DataFrame, custom: DataFrame, default: DataFrame,
     return sort_spread(out, [F.col("payment_id").asc()])
 
 
+def pricing_trace(payments: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:
+    """The pricing row behind each payments row's fee, where the highest pricing_id settles equal starts.
+
+    ``tied_rules`` counts the other rows of the winner's source that match the payment_id
+    and start on the same day. Each rule counts once per payment_id, however many of its
+    rows match; all steps are aggregates that combine before their shuffle.
+    """
+    keyed = payments.where(F.col("payment_id").isNotNull())
+    rule = ["priority_id", "priority_name", "starts_at", "_rule_id", "fixed_rate", "variable_rate"]
+    matches = candidates(keyed, standard_sources(custom, default), keep=("payment_id",), rule_id="pricing_id")
+    by_start = (matches.groupBy("payment_id", *rule).agg(F.lit(1).alias("_one"))
+                .groupBy("payment_id", "priority_id", "starts_at")
+                .agg(F.max(F.struct("_rule_id", "priority_name", "fixed_rate", "variable_rate")).alias("r"),
+                     (F.count(F.lit(1)) - 1).alias("ties")))
+    win = by_start.groupBy("payment_id").agg(
+        F.max(F.struct((-F.col("priority_id")).alias("rank"), "starts_at", "r", "ties")).alias("w"))
+    traced = payments.join(win, "payment_id", "left").select(
+        "payment_id", "total_volume", "w.r.priority_name", F.col("w.r._rule_id").alias("pricing_id"), "w.starts_at",
+        "w.r.fixed_rate", "w.r.variable_rate", F.coalesce("w.ties", F.lit(0)).cast("long").alias("tied_rules"))
+    return add_fees(traced).select("payment_id", "total_volume", "priority_name", "pricing_id", "starts_at",
+                                   "fixed_rate", "variable_rate", "total_fee", "tied_rules")
+
+
+def rate_from_price_table(payments: DataFrame, prices: DataFrame, default: DataFrame) -> DataFrame:
+    """Fees of every payments row, custom rules taken from a table of disjoint spans.
+
+    ``prices`` comes from ``timelines.price_table``: at most one span holds a payment's date,
+    and it names the start and end of the rule it was cut from. So rows that share a
+    payment_id still share the winner over all their matches.
+    """
+    keyed = payments.where(F.col("payment_id").isNotNull())
+    p, s = keyed.alias("p"), prices.alias("s")
+    held = [F.col(f"p.{k}") == F.col(f"s.{k}") for k in CUSTOMER_KEYS]
+    held.append(in_force("p.payment_date", "s.span_start", "s.span_end"))
+    custom = p.join(s, held).select(
+        "p.payment_id", "s.starts_at", "s.ends_at", "s.fixed_rate", "s.variable_rate",
+        F.lit(1).alias("priority_id"), F.lit(CUSTOM).alias("priority_name"))
+    matches = custom.unionByName(candidates(keyed, [default_source(default)], keep=("payment_id",)))
+    return add_fees(with_winners(payments, best_candidates(matches))).select(*FEE_COLUMNS)
+
+
 def rate_with_partner_overrides(payments: DataFrame, custom: DataFrame, partner: DataFrame,
                                 default: DataFrame) -> DataFrame:
     """Rating with partner rules between customer rules and method defaults."""

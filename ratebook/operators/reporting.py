@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.precedence import rule_precedence
 from ratebook.functions.temporal import month_start
+from ratebook.operators.rating import CUSTOM, add_fees, candidates, standard_sources
 
 ALL = "ALL"
 
@@ -97,3 +99,45 @@ def effective_rate_by_customer(rated: DataFrame) -> DataFrame:
             .withColumn("effective_rate",
                         F.when(F.col("volume") != 0,
                                F.col("fees").cast("double") / F.col("volume").cast("double"))))
+
+
+def negotiated_discount_by_customer(payments: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:
+    """What each customer's own rates give away against the method's standard fees.
+
+    Candidates are matched once; one aggregate picks the actual winner and the winner
+    among the defaults alone. Rows priced by a custom rule count where a default exists.
+    """
+    keyed = payments.where(F.col("payment_id").isNotNull())
+    best = (candidates(keyed, standard_sources(custom, default), keep=("payment_id",))
+            .select("payment_id", rule_precedence().alias("w"))
+            .groupBy("payment_id")
+            .agg(F.max("w").alias("actual"), F.max(F.when(F.col("w.priority_name") != CUSTOM, F.col("w"))).alias("standard"))
+            .where((F.col("actual.priority_name") == CUSTOM) & F.col("standard").isNotNull()))
+    keys = ["customer_id", "payment_method_id", "currency"]
+    rows = payments.dropna(subset=["customer_id", "payment_method_id", "total_volume"]).join(best, "payment_id")
+    for kind in ("actual", "standard"):
+        rows = (add_fees(rows.withColumns({r: F.col(f"{kind}.{r}") for r in ("fixed_rate", "variable_rate")}))
+                .withColumnRenamed("total_fee", f"{kind}_fee"))
+    sums = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("payments"), F.sum("total_volume").cast("decimal(28,2)").alias("volume"),
+                                   F.sum("actual_fee").cast("decimal(38,6)").alias("custom_fees"),
+                                   F.sum("standard_fee").cast("decimal(38,6)").alias("standard_fees"))
+    return sums.withColumn("discount", (F.col("standard_fees") - F.col("custom_fees")).cast("decimal(38,6)"))
+
+
+def fee_revenue_by_signing_cohort(converted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Paying accounts and fees of each signing month, by calendar months since signing.
+
+    ``converted`` has customer_id, payment_date and total_fee_eur. Fees are summed per
+    customer and month before they meet the accounts, so an account counts once a month.
+    """
+    monthly = (converted.where(F.col("customer_id").isNotNull() & F.col("payment_date").isNotNull())
+               .groupBy("customer_id", month_start("payment_date").alias("month")).agg(F.sum("total_fee_eur").alias("fees")))
+    signed = accounts.where(F.col("signed_at").isNotNull()).select("customer_id", month_start("signed_at").alias("cohort"))
+    sizes = signed.groupBy("cohort").agg(F.count(F.lit(1)).alias("accounts"))
+    since = F.months_between("month", "cohort").cast("int")
+    return (monthly.join(signed, "customer_id").where(F.col("month") >= F.col("cohort"))
+            .groupBy("cohort", since.alias("months_since_signing"))
+            .agg(F.count(F.lit(1)).alias("active_accounts"), F.sum("fees").cast("decimal(38,6)").alias("fees_eur"))
+            .join(sizes, "cohort")
+            .select("cohort", "months_since_signing", "accounts", "active_accounts",
+                    (F.col("active_accounts") / F.col("accounts")).alias("active_share"), "fees_eur"))

@@ -101,6 +101,18 @@ def rate_change_volume_correlation(spark: SparkSession, data_dir: str) -> DataFr
     return ca.rate_change_volume_correlation(_events(t, keep=("pricing_id",)), t.payments)
 
 
+def change_size_near_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per method, the size of rate changes near contract anniversaries and of all others."""
+    t = PricingTables(spark, data_dir)
+    return ca.change_size_near_renewal(_events(t), t.merchant_accounts)
+
+
+def rate_change_effect_on_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments around each rate change, measured against the rest of the method."""
+    t = PricingTables(spark, data_dir)
+    return ca.rate_change_effect_on_payments(_events(t).dropna(subset=["customer_id", "pricing_updated_at"]), t.payments)
+
+
 # Reference SQL (DuckDB dialect) for the change jobs.
 
 # Versions in time order with the previous version's rates.
@@ -289,3 +301,38 @@ SELECT payment_method_id, count(*) AS events,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
 FROM ev GROUP BY 1
 """
+
+CHANGE_SIZE_NEAR_RENEWAL_SQL = f"""
+WITH ev AS (
+  SELECT e.*, a.signed_at, a.renewal_months,
+         abs(COALESCE(new_fixed_rate, 0) - COALESCE(old_fixed_rate, 0)) AS f,
+         abs(COALESCE(new_variable_rate, 0) - COALESCE(old_variable_rate, 0)) AS v
+  FROM ({CHANGE_EVENTS_SQL}) e JOIN merchant_accounts a ON a.customer_id = e.customer_id
+  WHERE pricing_updated_at IS NOT NULL),
+d AS (SELECT pricing_id, min(abs(pricing_updated_at - CAST(signed_at + to_months(k * renewal_months) AS DATE))) <= 30 AS near
+      FROM ev, (SELECT unnest(range(1, 400)) AS k) GROUP BY pricing_id)
+SELECT payment_method_id, near AS within_30_days, count(*) AS changes, CAST(sum(f) AS DOUBLE) / count(*) AS avg_fixed_step,
+       CAST(sum(v) AS DOUBLE) / count(*) AS avg_variable_step, CAST(max(f) AS DECIMAL(11,4)) AS max_fixed_step,
+       CAST(max(v) AS DECIMAL(11,4)) AS max_variable_step
+FROM ev JOIN d USING (pricing_id) GROUP BY ALL
+"""
+
+RATE_CHANGE_EFFECT_ON_PAYMENTS_SQL = f"""
+WITH ev AS (SELECT * FROM ({CHANGE_EVENTS_SQL}) e WHERE customer_id IS NOT NULL AND pricing_updated_at IS NOT NULL),
+n AS (
+  SELECT ev.pricing_id,
+         count(*) FILTER (p.customer_id IS NOT DISTINCT FROM ev.customer_id AND p.payment_date < pricing_updated_at) AS pb,
+         count(*) FILTER (p.customer_id IS NOT DISTINCT FROM ev.customer_id AND p.payment_date >= pricing_updated_at) AS pa,
+         count(*) FILTER (p.customer_id IS DISTINCT FROM ev.customer_id AND p.payment_date < pricing_updated_at) AS ob,
+         count(*) FILTER (p.customer_id IS DISTINCT FROM ev.customer_id AND p.payment_date >= pricing_updated_at) AS oa
+  FROM ev JOIN payments p ON p.payment_method_id = ev.payment_method_id
+   AND p.payment_date >= pricing_updated_at - 90 AND p.payment_date < pricing_updated_at + 90
+  GROUP BY ev.pricing_id),
+c AS (SELECT ev.*, COALESCE(pb, 0) AS payments_before, COALESCE(pa, 0) AS payments_after, COALESCE(ob, 0) AS others_before,
+             COALESCE(oa, 0) AS others_after FROM ev LEFT JOIN n USING (pricing_id)),
+x AS (SELECT *, CAST(payments_before AS DOUBLE) * others_after / NULLIF(others_before, 0) AS expected_after FROM c)
+SELECT customer_id, payment_method_id, pricing_updated_at, new_fixed_rate, new_variable_rate, old_fixed_rate, old_variable_rate,
+       payments_before, payments_after, others_before, others_after, expected_after,
+       payments_after / NULLIF(expected_after, 0) AS relative_effect
+FROM x
+"""

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratebook.operators import backtest, ingest, timelines
+from ratebook.operators import backtest, ingest, rated_store, timelines
 from ratebook.sources.schemas import CUSTOM_PRICING
 from ratebook.sources.tables import PricingTables
-from ratebook.sources.versioned import commit_version, read_current, read_current_of_each
+from ratebook.sources.sinks import scratch_path
+from ratebook.sources.versioned import commit_version, latest_version, read_current, read_current_of_each
 
 # Day of the pricing snapshot unless told otherwise.
 DEFAULT_SNAPSHOT_DATE = "2024-12-31"
+# Arrival time from which refresh_rated_payments takes payments as new, unless told otherwise.
+DEFAULT_CUTOFF = "2024-12-01 00:00:00 UTC"
 
 
 def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +48,12 @@ def run_upsert_custom_pricing(spark: SparkSession, table_root: str, updates: Dat
     The first run starts from ``initial``; later runs from the current version.
     Re-applying a feed, or re-running after a stop, gives the same table.
     """
+    version = latest_version(spark, table_root)
     current = read_current(spark, table_root, CUSTOM_PRICING)
     base = current if current is not None else initial
     if base is None:
         raise ValueError("no committed version and no initial table")
-    path = commit_version(spark, ingest.merge_pricing_updates(base, updates), table_root)
+    path = commit_version(spark, ingest.merge_pricing_updates(base, updates), table_root, after=version)
     return spark.read.schema(CUSTOM_PRICING).parquet(path)
 
 
@@ -87,6 +92,29 @@ def rerate_payments_after_updates(spark: SparkSession, data_dir: str) -> DataFra
     return backtest.rerate(t.payments, t.custom_pricing, after, t.default_pricing)
 
 
+def pricing_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of the feed with the version's values before and after it."""
+    t = PricingTables(spark, data_dir)
+    return ingest.pricing_audit_trail(t.custom_pricing, t.pricing_updates)
+
+
+def refresh_rated_payments(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                           output_root: str | None = None) -> DataFrame:
+    """Store the payments that arrived before ``cutoff``, then take in the rest and the change feed.
+
+    Returns the stored table after the second step, with what it did to each payment.
+    """
+    t = PricingTables(spark, data_dir)
+    root = output_root or scratch_path(spark, "rated-payments")
+    arrived_later = F.col("ingested_at") >= F.lit(cutoff).cast("timestamp")
+    rated_store.refresh(spark, root, t.payments.where(~arrived_later), t.custom_pricing, t.default_pricing)
+    merged = ingest.merge_pricing_updates(t.custom_pricing, t.pricing_updates)
+    changes = rated_store.refresh(spark, root, t.payments.where(arrived_later), merged, t.default_pricing)
+    return (rated_store.read_rated(spark, root).join(changes.select("payment_id", "refresh_status"), "payment_id", "left")
+            .select("payment_id", "payment_date", "total_volume", "total_fixed_fee", "total_variable_fee", "total_fee",
+                    F.coalesce("refresh_status", F.lit("unchanged")).alias("refresh_status")))
+
+
 # Reference SQL (DuckDB dialect).
 
 LOAD_PAYMENTS_SQL = """
@@ -166,3 +194,46 @@ WHERE old_total_fee IS DISTINCT FROM new_total_fee
 
 
 RERATE_PAYMENTS_AFTER_UPDATES_SQL = _rerate_sql()
+
+# The state of a version after each change is a lateral lookup; before the first it is the stored row.
+PRICING_AUDIT_TRAIL_SQL = """
+WITH u AS (SELECT DISTINCT * FROM pricing_updates),
+s AS (
+  SELECT update_id, pricing_id, changed_at, op <> 'delete' AS alive, starts_at, ends_at, fixed_rate, variable_rate FROM u
+  UNION ALL
+  SELECT -1, pricing_id, TIMESTAMPTZ '0001-01-01 00:00:00+00', true, starts_at, ends_at, fixed_rate, variable_rate
+  FROM custom_pricing),
+v AS (SELECT update_id, pricing_id, changed_at, alive, CASE WHEN alive THEN starts_at END AS s, CASE WHEN alive THEN ends_at END AS e,
+             CASE WHEN alive THEN fixed_rate END AS f, CASE WHEN alive THEN variable_rate END AS r FROM s),
+b AS (SELECT *, COALESCE(lag(alive) OVER w, false) AS existed_before, lag(s) OVER w AS os, lag(e) OVER w AS oe,
+             lag(f) OVER w AS of_, lag(r) OVER w AS ov
+      FROM v WINDOW w AS (PARTITION BY pricing_id ORDER BY changed_at, update_id))
+SELECT u.update_id, u.pricing_id, u.changed_at, u.source, u.op, u.customer_id, u.payment_method_id, b.existed_before,
+       os AS old_starts_at, s AS new_starts_at, oe AS old_ends_at, e AS new_ends_at, of_ AS old_fixed_rate,
+       f AS new_fixed_rate, ov AS old_variable_rate, r AS new_variable_rate,
+       of_ IS DISTINCT FROM f OR ov IS DISTINCT FROM r AS rates_changed,
+       os IS DISTINCT FROM s OR oe IS DISTINCT FROM e AS validity_changed
+FROM u JOIN b ON b.update_id = u.update_id
+"""
+
+
+def _refreshed_sql(cutoff: str) -> str:
+    from ratebook.plans.rating import RATE_PAYMENTS_SQL
+    last = "QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY ingested_at DESC) = 1"
+    rated = "SELECT p.payment_date, r.* FROM payments p JOIN ({fees}) r ON r.payment_id = p.payment_id"
+    before = (f"WITH payments AS (SELECT * FROM payments WHERE payment_id IS NOT NULL AND ingested_at < TIMESTAMPTZ '{cutoff}' {last}) "
+              + rated.format(fees=RATE_PAYMENTS_SQL))
+    after = (f"WITH payments AS (SELECT * FROM payments WHERE payment_id IS NOT NULL {last}), "
+             f"custom_pricing AS ({UPSERT_CUSTOM_PRICING_FROM_UPDATES_SQL}) " + rated.format(fees=RATE_PAYMENTS_SQL))
+    return f"""
+SELECT n.payment_id, n.payment_date, n.total_volume, n.total_fixed_fee, n.total_variable_fee, n.total_fee,
+       CASE WHEN o.payment_id IS NULL THEN 'new'
+            WHEN o.payment_date IS DISTINCT FROM n.payment_date OR o.total_volume IS DISTINCT FROM n.total_volume
+              OR o.total_fixed_fee IS DISTINCT FROM n.total_fixed_fee
+              OR o.total_variable_fee IS DISTINCT FROM n.total_variable_fee THEN 'changed'
+            ELSE 'unchanged' END AS refresh_status
+FROM ({after}) n LEFT JOIN ({before}) o ON o.payment_id = n.payment_id
+"""
+
+
+REFRESH_RATED_PAYMENTS_SQL = _refreshed_sql("2024-12-01 00:00:00+00")

@@ -85,19 +85,29 @@ def qc_default_gaps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.gaps(PricingTables(spark, data_dir).default_pricing, METHOD_KEYS, strict=True)
 
 
+def _matches(t: PricingTables) -> DataFrame:
+    return q.match_summary(t.payments, t.custom_pricing, t.default_pricing)
+
+
 def qc_unpriced_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = PricingTables(spark, data_dir)
-    return q.unpriced_payments(t.payments, t.custom_pricing, t.default_pricing)
+    return q.unpriced_payments(t.payments, _matches(t))
 
 
 def qc_multi_match_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = PricingTables(spark, data_dir)
-    return q.match_counts(t.payments, t.custom_pricing, t.default_pricing)
+    return q.match_counts(t.payments, _matches(t))
+
+
+def qc_ledger_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines charged to another customer than the payment's own."""
+    t = PricingTables(spark, data_dir)
+    return q.ledger_customer_mismatches(t.fee_ledger, t.payments)
 
 
 def qc_multi_match_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     t = PricingTables(spark, data_dir)
-    return q.match_counts(t.payments, t.custom_pricing, t.default_pricing, per_source=True)
+    return q.match_counts(t.payments, _matches(t), per_source=True)
 
 
 def qc_negative_fees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +152,11 @@ def qc_fx_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.missing_rate_days(PricingTables(spark, data_dir).fx_rates)
 
 
-def audit_checks(p: DataFrame, c: DataFrame, d: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
-    """The fourteen audit checks over payments, custom and default rules: name -> (rows, expect_empty)."""
+def audit_checks(p: DataFrame, c: DataFrame, d: DataFrame, matches: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
+    """The fourteen audit checks over payments, custom and default rules: name -> (rows, expect_empty).
+
+    ``matches`` is the ``match_summary`` of the payments.
+    """
     return {
         "qc_custom_overlaps": (q.overlaps(c, CUSTOMER_KEYS), True),
         "qc_default_overlaps": (q.overlaps(d, METHOD_KEYS), True),
@@ -151,9 +164,10 @@ def audit_checks(p: DataFrame, c: DataFrame, d: DataFrame) -> dict[str, tuple[Da
         "qc_default_duplicate_starts": (q.duplicate_starts(d, METHOD_KEYS), False),
         "qc_inverted_ranges": (q.inverted_ranges(c, d), True),
         "qc_custom_inverted_ranges": (q.custom_inverted_ranges(c), True),
-        "qc_unpriced_payments": (q.unpriced_payments(p, c, d), False),
-        "qc_multi_match_payments": (q.match_counts(p, c, d), False),
-        "qc_negative_fees": (q.negative_fees(rating.rate_payments(p, c, d, sort=False)), False),
+        "qc_unpriced_payments": (q.unpriced_payments(p, matches), False),
+        "qc_multi_match_payments": (q.match_counts(p, matches), False),
+        "qc_negative_fees": (q.negative_fees(
+            rating.add_fees(rating.with_winners(p, matches.select("payment_id", "w"))).select(*rating.FEE_COLUMNS)), False),
         "qc_negative_rates": (q.negative_rates(c, d), False),
         "qc_default_gaps": (q.gaps(d, METHOD_KEYS), False),
         "qc_custom_gaps": (q.gaps(c, CUSTOMER_KEYS), False),
@@ -162,6 +176,15 @@ def audit_checks(p: DataFrame, c: DataFrame, d: DataFrame) -> dict[str, tuple[Da
     }
 
 
+QC_LEDGER_UNKNOWN_CUSTOMERS_SQL = """
+SELECT l.ledger_id, l.payment_id, l.customer_id, p.customer_id AS payment_customer_id, l.invoice_id, l.billed_fee
+FROM fee_ledger l JOIN (
+  SELECT payment_id, customer_id FROM payments
+  QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY ingested_at DESC) = 1) p ON p.payment_id = l.payment_id
+WHERE l.customer_id IS DISTINCT FROM p.customer_id
+"""
+
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
     T.StructField("violations", T.LongType()),
@@ -176,10 +199,12 @@ def run_audit_on(spark: SparkSession, payments: DataFrame, custom: DataFrame, de
     All checks are built from the same input DataFrames, so they share one file
     listing of the inputs. The checks are independent Spark jobs and are
     submitted from ``parallel_jobs`` threads, so small checks fill the cores that
-    a large one leaves idle. Counts are read back from the written tables, so no
-    check is computed twice.
+    a large one leaves idle. Payments are matched to rules once, for all checks.
+    Counts are read back from the written tables, so no check is computed twice.
     """
-    checks = audit_checks(payments, custom, default)
+    matched = scratch_path(spark, "matches")
+    q.match_summary(payments, custom, default).write.parquet(matched)
+    checks = audit_checks(payments, custom, default, spark.read.parquet(matched))
 
     def run(name: str) -> int:
         path = commit_version(spark, checks[name][0], f"{output_dir.rstrip('/')}/{name}")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators import rating
+from ratebook.operators import rating, timelines
 from ratebook.operators.rating import standard_sources
+from ratebook.sources.sinks import scratch_path
 from ratebook.sources.versioned import commit_version
 from ratebook.sources.tables import PricingTables
 
@@ -76,6 +77,20 @@ def rate_payments_with_partner_overrides(spark: SparkSession, data_dir: str) ->
                                               t.default_pricing)
 
 
+def rate_payments_normalised(spark: SparkSession, data_dir: str, prices_path: str | None = None) -> DataFrame:
+    """Write the price table with one custom price per day, then rate all payments from it."""
+    t = _tables(spark, data_dir)
+    path = prices_path or scratch_path(spark, "price-table")
+    timelines.price_table(t.custom_pricing).write.parquet(path)
+    return rating.rate_from_price_table(t.payments, spark.read.parquet(path), t.default_pricing)
+
+
+def payment_pricing_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pricing row behind each payment's fee, and how many others tied with it."""
+    t = _tables(spark, data_dir)
+    return rating.pricing_trace(t.payments, t.custom_pricing, t.default_pricing)
+
+
 # Reference SQL (DuckDB dialect) for the rating jobs, over tables named like the inputs.
 
 # Every payment paired with every customer rule valid on its date.
@@ -175,3 +190,22 @@ SELECT p.payment_id, p.total_volume, w.src AS priority_name,
          * CAST(p.total_volume AS DECIMAL(28,2)) AS DECIMAL(30,6)) AS total_fee
 FROM payments p LEFT JOIN w ON w.payment_id = p.payment_id
 """
+
+PAYMENT_PRICING_TRACE_SQL = """
+WITH m AS (
+  SELECT DISTINCT p.payment_id, 1 AS pr, 'custom_pricing' AS src, c.pricing_id, c.starts_at, c.fixed_rate, c.variable_rate
+  FROM payments p JOIN custom_pricing c
+    ON c.customer_id = p.customer_id AND c.payment_method_id = p.payment_method_id
+   AND p.payment_date >= c.starts_at AND p.payment_date < COALESCE(c.ends_at, DATE '9999-12-31')
+  UNION ALL
+  SELECT DISTINCT p.payment_id, 2, 'default_pricing', d.pricing_id, d.starts_at, d.fixed_rate, d.variable_rate
+  FROM payments p JOIN default_pricing d
+    ON d.payment_method_id = p.payment_method_id
+   AND p.payment_date >= d.starts_at AND p.payment_date < COALESCE(d.ends_at, DATE '9999-12-31')),
+w AS (SELECT *, count(*) OVER (PARTITION BY payment_id, pr, starts_at) - 1 AS ties FROM m WHERE payment_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY pr, starts_at DESC, pricing_id DESC) = 1)
+SELECT p.payment_id, p.total_volume, w.src AS priority_name, w.pricing_id, w.starts_at, w.fixed_rate, w.variable_rate,
+       CAST(COALESCE(w.fixed_rate, 0) + COALESCE(w.variable_rate, 0) * CAST(p.total_volume AS DECIMAL(28,2))
+         AS DECIMAL(30,6)) AS total_fee, COALESCE(w.ties, 0) AS tied_rules
+FROM payments p LEFT JOIN w ON w.payment_id = p.payment_id
+"""

@@ -71,6 +71,18 @@ def payment_volume_outliers_by_customer(spark: SparkSession, data_dir: str) -> D
     return distribution.volume_outliers_by_customer(PricingTables(spark, data_dir).payments)
 
 
+def negotiated_discount_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer's own rates give away against the standard fees."""
+    t = PricingTables(spark, data_dir)
+    return reporting.negotiated_discount_by_customer(t.payments, t.custom_pricing, t.default_pricing)
+
+
+def fee_revenue_by_signing_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying accounts and fees in euros of each signing month, by months since signing."""
+    t = PricingTables(spark, data_dir)
+    return reporting.fee_revenue_by_signing_cohort(fees.convert_fees(_rated(t), t.fx_rates), t.merchant_accounts)
+
+
 # Reference SQL (DuckDB dialect).
 
 # Every payments row with the winning rule's source and the fees.
@@ -195,3 +207,33 @@ SELECT d.payment_id, d.customer_id, d.total_volume, abs(d.x - d.m) / mad.mad AS
 FROM d JOIN mad USING (customer_id)
 WHERE mad.mad > 0 AND abs(d.x - d.m) / mad.mad > 6
 """
+
+NEGOTIATED_DISCOUNT_BY_CUSTOMER_SQL = f"""
+WITH a AS (SELECT row_number() OVER () AS rid, * FROM ({RATED_SQL}) x),
+s AS (WITH custom_pricing AS (SELECT * FROM custom_pricing WHERE false) SELECT * FROM ({WINNERS_SQL}) w),
+r AS (SELECT a.*, CAST(COALESCE(s.fixed_rate, 0) + COALESCE(s.variable_rate, 0) * CAST(a.total_volume AS DECIMAL(28,2))
+                       AS DECIMAL(30,6)) AS standard_fee
+      FROM a JOIN s ON s.payment_id = a.payment_id
+      WHERE a.priority_name = 'custom_pricing' AND customer_id IS NOT NULL AND payment_method_id IS NOT NULL
+        AND total_volume IS NOT NULL)
+SELECT customer_id, payment_method_id, currency, count(*) AS payments, CAST(sum(total_volume) AS DECIMAL(28,2)) AS volume,
+       CAST(sum(total_fee) AS DECIMAL(38,6)) AS custom_fees, CAST(sum(standard_fee) AS DECIMAL(38,6)) AS standard_fees,
+       CAST(sum(standard_fee) - sum(total_fee) AS DECIMAL(38,6)) AS discount
+FROM r GROUP BY ALL
+"""
+
+# Fees in euros beside the payment's customer and date.
+CONVERTED_SQL = FEES_IN_BASE_CURRENCY_SQL.replace(
+    "SELECT r.payment_id, r.currency,", "SELECT r.customer_id, r.payment_date, r.payment_id, r.currency,")
+
+FEE_REVENUE_BY_SIGNING_COHORT_SQL = f"""
+WITH a AS (SELECT customer_id, CAST(date_trunc('month', signed_at) AS DATE) AS cohort FROM merchant_accounts),
+n AS (SELECT cohort, count(*) AS accounts FROM a GROUP BY 1),
+r AS (SELECT cohort, CAST(datediff('month', cohort, payment_date) AS INTEGER) AS months_since_signing, c.customer_id, total_fee_eur
+      FROM ({CONVERTED_SQL}) c JOIN a ON a.customer_id = c.customer_id
+      WHERE payment_date >= cohort)
+SELECT cohort, months_since_signing, any_value(accounts) AS accounts, count(DISTINCT customer_id) AS active_accounts,
+       CAST(count(DISTINCT customer_id) AS DOUBLE) / any_value(accounts) AS active_share,
+       CAST(sum(total_fee_eur) AS DECIMAL(38,6)) AS fees_eur
+FROM r JOIN n USING (cohort) GROUP BY 1, 2
+"""

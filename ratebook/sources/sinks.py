@@ -30,12 +30,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for the intermediate tables of one run."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), "ratebook", f"{name}-{uuid.uuid4().hex}")
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new Parquet table at ``path``; fails if something is already there.
-
-    Jobs never overwrite or delete existing data: repeatable outputs are new
-    versions of a versioned table (``ratebook.sources.versioned``).
-    """
-    df.write.mode("errorifexists").format("parquet").save(path)

@@ -1,14 +1,18 @@
 """Parquet tables that change only by adding folders: numbered versions and batch attempts.
 
 Versioned table: ``<root>/v<number>-<token>/`` folders, each a complete copy of
-the table. A version counts once Spark's commit has written its ``_SUCCESS``
-marker; the current table is the committed version with the highest number. A
+the table. A version counts once the file ``<root>/v<number>.commit`` names its
+folder; the current table is the committed version with the highest number. A
 job stopped midway leaves an uncommitted folder that readers ignore, so
-re-running it ends with the same table, and no earlier version is modified.
+re-running it ends with the same table, and no earlier version is modified. The
+file can be created only once, so of two jobs that write the same version the
+second fails instead of hiding what the first has done.
 
 Batch output: ``<root>/batch=<id>/attempt-<token>/``. A micro-batch replayed
 after a restart writes a new attempt with the same rows; readers take one
-committed attempt per batch. Nothing is ever deleted or overwritten.
+committed attempt per batch. ``compact_batches`` gathers all batches so far in
+``<root>/upto=<id>/attempt-<token>/``, which readers then take instead of them.
+Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
+_COMMIT = re.compile(r"^v(\d{8})\.commit$")
 _BATCH = re.compile(r"^batch=(\d+)$")
+_UPTO = re.compile(r"^upto=(\d+)$")
 _ATTEMPT = re.compile(r"^attempt-([0-9a-f]+)$")
 
 
@@ -55,7 +60,17 @@ def _children(spark: SparkSession, root: str, pattern: re.Pattern) -> list[tuple
 
 def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """(number, path) of every committed version under ``root``, oldest first."""
-    return sorted((int(n), path) for n, path in _committed_children(spark, root, _VERSION))
+    fs, jvm = _fs(spark, root)
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    found = []
+    for status in fs.listStatus(base) if fs.exists(base) else []:
+        if match := _COMMIT.match(status.getPath().getName()):
+            content = fs.open(status.getPath())
+            try:
+                found.append((int(match[1]), f"{root.rstrip('/')}/{content.readUTF()}"))
+            finally:
+                content.close()
+    return sorted(found)
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
@@ -67,16 +82,26 @@ def read_current(spark: SparkSession, root: str, schema: StructType | None = Non
     return reader.parquet(versions[-1][1])
 
 
-def commit_version(spark: SparkSession, df: DataFrame, root: str) -> str:
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Number of the current version; 0 when nothing is committed yet."""
+    return max((number for number, _ in committed_versions(spark, root)), default=0)
+
+
+def commit_version(spark: SparkSession, df: DataFrame, root: str, after: int | None = None) -> str:
     """Write ``df`` as the next version of the table; returns its path.
 
     ``df`` may be derived from the current version: the new version goes to a
-    fresh folder, so the source is never overwritten while it is read.
+    fresh folder, so the source is never overwritten while it is read. ``after`` is then
+    the number of that version, and the commit fails if another job has committed since.
     """
-    versions = committed_versions(spark, root)
-    number = versions[-1][0] + 1 if versions else 1
-    path = f"{root.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex}"
+    number = (latest_version(spark, root) if after is None else after) + 1
+    name = f"v{number:08d}-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
+    fs, jvm = _fs(spark, root)
+    marker = fs.create(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v{number:08d}.commit"), False)
+    marker.writeUTF(name)
+    marker.close()
     return path
 
 
@@ -89,14 +114,34 @@ def write_attempt(df: DataFrame, root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All batches under ``root``, one committed attempt each (replays hold the same rows)."""
-    paths = []
-    for _, batch_path in sorted(_children(spark, root, _BATCH), key=lambda b: int(b[0])):
-        attempts = sorted(_committed_children(spark, batch_path, _ATTEMPT))
-        if attempts:
-            paths.append(attempts[0][1])
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    paths = [path for _, path in _current_batches(spark, root)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _current_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(last batch id, path) of the newest compaction, if any, and of every later batch."""
+    def first_attempt(path: str) -> str | None:
+        return min((p for _, p in _committed_children(spark, path, _ATTEMPT)), default=None)
+
+    found = []
+    for upto, path in sorted(_children(spark, root, _UPTO), key=lambda c: -int(c[0])):
+        if attempt := first_attempt(path):
+            found.append((int(upto), attempt))
+            break
+    done = found[0][0] if found else -1
+    later = sorted((int(b), path) for b, path in _children(spark, root, _BATCH) if int(b) > done)
+    return found + [(b, attempt) for b, path in later if (attempt := first_attempt(path))]
+
+
+def compact_batches(spark: SparkSession, root: str, schema: StructType) -> None:
+    """Gather all batches written so far, so that reading no longer visits each one's folder.
+
+    To be run between two runs of the stream, for instance daily. Readers see the same rows.
+    """
+    current = _current_batches(spark, root)
+    if len(current) > 1:
+        path = f"{root.rstrip('/')}/upto={current[-1][0]}/attempt-{uuid.uuid4().hex}"
+        spark.read.schema(schema).parquet(*[p for _, p in current]).write.mode("errorifexists").parquet(path)
 
 
 def read_current_of_each(spark: SparkSession, root: str, pattern: str,

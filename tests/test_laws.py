@@ -36,7 +36,7 @@ def test_as_of_equals_filtered_events(spark, odd):
 
 def test_unpriced_equals_active_rows_without_source(spark, odd):
     t = PricingTables(spark, odd)
-    unpriced = quality.unpriced_payments(t.payments, t.custom_pricing, t.default_pricing)
+    unpriced = quality.unpriced_payments(t.payments, quality.match_summary(t.payments, t.custom_pricing, t.default_pricing))
     active = rating.active_pricing(t.payments, t.custom_pricing, t.default_pricing).where("priority_name is null")
     assert _rows(unpriced, ["payment_id", "total_volume"]) == _rows(active, ["payment_id", "total_volume"])
 
@@ -68,8 +68,8 @@ def test_golden_timeline_checks(spark):
     assert _rows(quality.null_rates(c), ["customer_id", "starts_at"]) == [("C", fx.d("2024-01-01"))]
     assert _rows(changes.noop_versions(c), ["customer_id", "starts_at"]) == [("C", fx.d("2024-03-02"))]
     p, d = fx.payments_df(spark), fx.default_df(spark)
-    assert _rows(quality.unpriced_payments(p, c, d), ["payment_id"]) == [("p8",)]
-    assert _rows(quality.match_counts(p, c, d), ["payment_id"]) == [("p5",)]
+    assert _rows(quality.unpriced_payments(p, quality.match_summary(p, c, d)), ["payment_id"]) == [("p8",)]
+    assert _rows(quality.match_counts(p, quality.match_summary(p, c, d)), ["payment_id"]) == [("p5",)]
     assert _rows(quality.negative_fees(rating.rate_payments(p, c, d)), ["payment_id"]) == [("p10",)]
 
 

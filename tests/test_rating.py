@@ -46,7 +46,7 @@ def test_buckets_handle_open_long_and_outside_rules(spark):
     p, d = fx.payments_df(spark), fx.default_df(spark)
     plain = sorted(map(tuple, rating.rate_payments(p, custom, d).collect()))
     assert sorted(map(tuple, rating.rate_payments(p, custom, d, bucket="month").collect())) == plain
-    bucketed = bucket_rules(custom, F.lit(fx.d("2024-01-01")), F.lit(fx.d("2024-03-31")), "month")
+    bucketed = bucket_rules(custom, F.array(*[F.lit(fx.d(f"2024-0{m}-01")) for m in (1, 2, 3)]), "month")
     assert bucketed.where("pricing_id = 1").count() == 3
     assert bucketed.where("pricing_id in (2, 3, 4, 5)").count() == 0
 
@@ -67,7 +67,7 @@ def test_null_payment_id_is_unpriced_but_kept(spark):
     p = fx.payments_df(spark, cases)
     out = rating.rate_payments(p, fx.custom_df(spark), fx.default_df(spark)).collect()
     assert len(out) == 1 and out[0]["total_fixed_fee"] == D("0") and out[0]["total_fee"] == D("0")
-    assert quality.unpriced_payments(p, fx.custom_df(spark), fx.default_df(spark)).count() == 1
+    assert quality.unpriced_payments(p, quality.match_summary(p, fx.custom_df(spark), fx.default_df(spark))).count() == 1
 
 
 def test_text_keys_are_exact(spark):
