@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ratebook.operators import changes, ingest, rating
+from ratebook.operators import changes, ingest, rated_store
 from ratebook.plans.quality import run_audit_on
 from ratebook.sources.schemas import CUSTOM_PRICING
 from ratebook.sources.sinks import scratch_path
 from ratebook.sources.tables import PricingTables
-from ratebook.sources.versioned import commit_version, read_current
+from ratebook.sources.versioned import commit_version, latest_version, read_current
 
 REFRESH_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),
@@ -25,11 +25,11 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     1. Clean the landed payments (quarantine kept apart).
     2. Merge the pricing change feed into the versioned custom pricing table
        (starting from the landed custom pricing on the first run).
-    3. Rate the clean payments with the merged rules.
+    3. Rate the payments that are new or whose rules changed; the other months' files stay.
     4. Detect rate changes on the merged rules.
     5. Audit the clean payments and merged rules, one table per check.
 
-    Every step commits a new version of its table, so a re-run on the same
+    Every step commits its table when it is complete, so a re-run on the same
     inputs yields the same current outputs. Returns rows per table.
     """
     t = PricingTables(spark, data_dir)
@@ -46,14 +46,16 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     written("quarantine", quarantine, f"{out}/payments_quarantine")
 
     pricing_root = f"{out}/custom_pricing"
+    version = latest_version(spark, pricing_root)
     current = read_current(spark, pricing_root, CUSTOM_PRICING)
     base = current if current is not None else t.custom_pricing
     custom = spark.read.schema(CUSTOM_PRICING).parquet(
-        commit_version(spark, ingest.merge_pricing_updates(base, t.pricing_updates), pricing_root))
+        commit_version(spark, ingest.merge_pricing_updates(base, t.pricing_updates), pricing_root, after=version))
     summary.append(("merge_pricing_updates", pricing_root, custom.count()))
 
-    written("rate_payments", rating.rate_payments(payments, custom, t.default_pricing, sort=False),
-            f"{out}/rated_payments")
+    rated_root = f"{out}/rated_payments"
+    rated_store.refresh(spark, rated_root, payments, custom, t.default_pricing)
+    summary.append(("rate_payments", rated_root, rated_store.read_rated(spark, rated_root).count()))
     written("detect_changes", changes.detect_changes(custom, sort=False), f"{out}/pricing_changes")
     audit = run_audit_on(spark, payments, custom, t.default_pricing, f"{out}/audit")
     for row in audit.collect():
