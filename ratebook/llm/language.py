@@ -22,6 +22,7 @@ UNKNOWN = "und"
 MAX_N = 3
 SLOTS = 1 << 14
 TRAINING_TEXTS = 300
+CHOOSING_GROUPS = 256
 LANDMARKS = 32
 MAX_LANGUAGES = 200
 RIDGE = 1e-3
@@ -109,11 +110,14 @@ def train(docs: DataFrame, usable: Column, text: str = "text", language: str = "
     The texts are those whose doc_ids hash lowest, so the choice is repeatable. At most
     ``MAX_LANGUAGES`` languages are learned, the alphabetically first.
     """
-    order = Window.partitionBy(language).orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.where(usable & F.col(language).isNotNull() & F.col(text).isNotNull() & F.col("doc_id").isNotNull())
-    chosen = (labelled.select("doc_id", language).withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).orderBy(language, "place").limit(per_language * MAX_LANGUAGES)
-              .select("doc_id").distinct())
+    group = F.crc32(F.col("doc_id").cast("string")) % CHOOSING_GROUPS
+    chosen = labelled.select("doc_id", language, group.alias("group"))
+    # Chosen per group first, so that the last step gets a fixed number of rows of a language at most.
+    for parts in ([language, "group"], [language]):
+        order = Window.partitionBy(*parts).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = chosen.orderBy(language, "place").limit(per_language * MAX_LANGUAGES).select("doc_id").distinct()
     ids = [r["doc_id"] for r in chosen.collect()]
     rows = labelled.where(F.col("doc_id").isin(ids)).select("doc_id", text, language).collect() if ids else []
     rows.sort(key=lambda r: (r[language], r["doc_id"], r[text]))
