@@ -4,7 +4,8 @@ Texts are turned into templates: numbers (with a unit, if one follows) and names
 typed placeholders, all else lower-case words. Windows of template words are hashed, and
 those of documents are joined to those of the benchmark. Where they agree, the values in
 the placeholders are compared: a question asked again with other values replaces equal
-values by equal ones, chance agreement does not.
+values by equal ones, chance agreement does not. Windows of the words as they stand are
+hashed too, so an exact copy is found even where a template has few plain words.
 
 A bitmap of fixed size, set from all benchmark windows, tells tasks which windows cannot
 match, so only possible matches are shuffled, whatever the size of either table.
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -38,26 +39,33 @@ UNITS = frozenset(
     "pound pounds kmh mph km/h m/s °c °f".split())
 _NUMBER = re.compile(r"[^\w]*[-+]?\d[\d.,:/]*(.*)", re.DOTALL)
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+# Signs that say something between numbers; other lone signs are punctuation.
+_NO_OPERATOR = re.compile(r"[^-+*/=<>^%×÷±√≤≥≠−]+")
 
 # What the lowest bits of a word's code say; the rest is the hash of its plain form.
-KINDS = np.uint64(7)
+FLAGS = np.uint64(15)
 LITERAL, NUMBER, CAPITALISED, UNIT = 0, 1, 2, 3
-ENDS_SENTENCE = 4
+ENDS_SENTENCE, OPERATOR = 4, 8
 _NUMBER_CODE, _NAME_CODE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _STEP = 0x100000001B3
 
 
 def _word_code(word: str) -> int:
-    """Hash, kind and sentence end of one white-space word; kind 0 and hash 0 without letters or digits."""
-    plain = _EDGES.sub("", word)
+    """Hash, kind and sentence end of one white-space word; hash 0 for punctuation."""
+    plain = _EDGES.sub("", word).lower()
     end = ENDS_SENTENCE if word.rstrip("\"')]}»”’").endswith((".", "!", "?", ":")) else 0
     if not plain:
-        return end
+        operator = _NO_OPERATOR.sub("", word)
+        return _hashed(operator) | OPERATOR | end if operator else end
     if (number := _NUMBER.fullmatch(word)) and (not (rest := _EDGES.sub("", number[1]).lower()) or rest in UNITS):
-        return NUMBER | end
-    low = plain.lower()
-    kind = UNIT if low in UNITS else CAPITALISED if plain[0].isupper() and plain[1:].islower() else LITERAL
-    return (xxh64_intdigest(low) & ~7 | 8) | kind | end
+        return _hashed(plain) | NUMBER | end
+    cased = _EDGES.sub("", word)
+    kind = UNIT if plain in UNITS else CAPITALISED if cased[0].isupper() and cased[1:].islower() else LITERAL
+    return _hashed(plain) | kind | end
+
+
+def _hashed(plain: str) -> int:
+    return xxh64_intdigest(plain) & ~15 | 16
 
 
 def _codes() -> ChunkCache:
@@ -65,50 +73,72 @@ def _codes() -> ChunkCache:
 
 
 class Template(NamedTuple):
-    """Template words: code of each, whether it is a placeholder, and where its word stands in the text."""
+    """Template words of a text, in one reading of it.
+
+    ``codes`` and ``slots`` tell each one's code and whether it is a placeholder, ``places``
+    where it begins in the text, ``bounds`` how many real words come before it (and, last,
+    how many there are). ``own`` marks what other readings of the text don't have.
+    """
 
     codes: np.ndarray
     slots: np.ndarray
     places: np.ndarray
+    bounds: np.ndarray
+    own: np.ndarray
+    least: int
 
 
-def template(words: list[str]) -> Template:
-    """Canonical template of a text's words; signs without letters or digits are left out.
+def readings(words: list[str]) -> list[Template]:
+    """A text's words as they stand, and its canonical template.
 
-    A capitalised word is a name unless it begins a sentence. A unit after a number goes
-    into the number's placeholder.
+    In the template a capitalised word is a name unless it begins a sentence, a unit after
+    a number goes into the number's placeholder, and lone signs are left out.
     """
     raw = np.fromiter(map(_codes().__getitem__, words), np.uint64, len(words))
-    kind, ends = raw & np.uint64(3), (raw & np.uint64(ENDS_SENTENCE)) > 0
-    begins = np.append(True, ends[:-1])
+    kind, plain = raw & np.uint64(3), raw & ~FLAGS
+    begins = np.append(True, (raw[:-1] & np.uint64(ENDS_SENTENCE)) > 0)
+    operator = (raw & np.uint64(OPERATOR)) > 0
+    real = (plain != 0) & ~operator
+    before = np.append(0, np.cumsum(real))
     number = kind == NUMBER
     joined = (kind == UNIT) & np.append(False, number[:-1])
+
+    def reading(codes, slots, kept, own, least):
+        places = np.append(np.flatnonzero(kept), len(words))
+        at = places[:-1]
+        return Template(codes[at], slots[at], places, before[places], own[at], least)
+
     name = (kind == CAPITALISED) & ~begins
-    codes = np.where(number, _NUMBER_CODE, np.where(name, _NAME_CODE, raw & ~KINDS))
-    kept = np.flatnonzero((codes != 0) & ~joined)
-    return Template(codes[kept], (number | name)[kept], kept)
+    slots = number | name
+    after_operator = np.append(False, operator[:-1])
+    return [reading(plain, np.zeros(len(words), bool), plain != 0, real, 1),
+            reading(np.where(number, _NUMBER_CODE, np.where(name, _NAME_CODE, plain)), slots, real & ~joined,
+                    slots | after_operator, MIN_LITERALS)]
 
 
 def window_hashes(made: Template, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each window of ``size`` template words, and whether it has enough plain words."""
+    """Hash of each window of ``size`` template words, and whether it is worth a comparison.
+
+    It is if it has enough plain words and something that other readings don't have.
+    """
     count = len(made.codes) - size + 1
-    if count <= 0:
+    if count <= 0 or size == 0:
         return np.zeros(0, np.uint64), np.zeros(0, bool)
     hashes = np.full(count, size, np.uint64)
     for i in range(size):
         hashes = (hashes ^ made.codes[i:i + count]) * np.uint64(_STEP)
         hashes ^= hashes >> np.uint64(32)
-    literals = np.append(0, np.cumsum(~made.slots))
-    return hashes, literals[size:] - literals[:-size] >= min(MIN_LITERALS, size)
+    literals, own = np.append(0, np.cumsum(~made.slots)), np.append(0, np.cumsum(made.own))
+    return hashes, (literals[size:] - literals[:-size] >= min(made.least, size)) & (own[size:] > own[:-size])
 
 
-_WINDOWS = "id long, n_words int, size int, place int, hash long, slots array<string>"
+_WINDOWS = "id long, n_words int, size int, place int, stop int, hash long, slots array<string>"
 
 
 def _windows(table: DataFrame, key: str, text: str, sizes: list[int] | None, bitmap=None) -> DataFrame:
     """Windows of every text; with ``sizes`` null, one size per text: ``WINDOW``, or all of a shorter one."""
     schema = pa.schema([("id", pa.int64()), ("n_words", pa.int32()), ("size", pa.int32()), ("place", pa.int32()),
-                        ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
+                        ("stop", pa.int32()), ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
 
     def cut(batches):
         for batch in batches:
@@ -117,18 +147,16 @@ def _windows(table: DataFrame, key: str, text: str, sizes: list[int] | None, bit
                 words = (value.as_py() or "").split()
                 if not words:
                     continue
-                made = template(words)
-                for size in sizes or [min(WINDOW, len(made.codes))]:
-                    if size == 0:
-                        continue
-                    hashes, good = window_hashes(made, size)
-                    if bitmap is not None:
-                        bit = hashes % np.uint64(BITMAP_BITS)
-                        good &= (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                    for at in np.flatnonzero(good).tolist():
-                        filled = made.places[at:at + size][made.slots[at:at + size]]
-                        rows.append((key_value, len(made.codes), size, at, int(hashes[at].view(np.int64)),
-                                     [_EDGES.sub("", words[i]).lower() for i in filled]))
+                for made in readings(words):
+                    for size in sizes or [min(WINDOW, len(made.codes))]:
+                        hashes, good = window_hashes(made, size)
+                        if bitmap is not None:
+                            bit = hashes % np.uint64(BITMAP_BITS)
+                            good &= (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                        for at in np.flatnonzero(good).tolist():
+                            filled = made.places[at:at + size][made.slots[at:at + size]]
+                            rows.append((key_value, int(made.bounds[-1]), size, int(made.bounds[at]), int(made.bounds[at + size]),
+                                         int(hashes[at].view(np.int64)), [_EDGES.sub("", words[i]).lower() for i in filled]))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -150,7 +178,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "tex
                          min_covered: float = MIN_COVERED) -> DataFrame:
     """Documents that hold a benchmark item: rows (doc_id, item_id, covered, changed_values).
 
-    ``covered`` is the largest share of the item's template words found in one piece of
+    ``covered`` is the largest share of the item's words found in one piece of
     the document, at least ``min_covered``; ``changed_values`` tells whether that piece
     has other numbers or names than the item. Each pair comes once, however often the
     passage repeats. Texts without words match nothing; rows without a key are left out.
@@ -164,24 +192,34 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     bitmap = spark.sparkContext.broadcast(_bitmap(items))
     found = _windows(docs.where("doc_id is not null"), "doc_id", text, sorted(sizes), bitmap)
     found = found.select(F.col("id").alias("doc_id"), F.col("place").alias("doc_place"), "size", "hash", F.col("slots").alias("values"))
-    items = items.select(F.col("id").alias("item_id"), "n_words", "place", "size", "hash", "slots").distinct()
+    items = items.select(F.col("id").alias("item_id"), "n_words", "place", "stop", "size", "hash", "slots").distinct()
 
     # One piece of a document lines up with an item at one distance between their places.
-    pieces = (found.join(items, ["hash", "size"]).where(F.size("values") == F.size("slots"))
-              .withColumn("shift", F.col("doc_place") - F.col("place"))
+    # Where a window has no placeholder on one side, its words are the same on both.
+    pairs = F.when((F.size("slots") > 0) & (F.size("values") > 0), F.arrays_zip("slots", "values")).otherwise(F.array())
+    pieces = (found.join(items, ["hash", "size"]).withColumn("shift", F.col("doc_place") - F.col("place"))
               .groupBy("doc_id", "item_id", "n_words", "shift")
-              .agg(F.array_sort(F.collect_set("place")).alias("places"), F.first("size").alias("size"),
-                   F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("filled")))
-    reach = F.aggregate("places", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda done, at: F.struct(
-        (done["n"] + at + F.col("size") - F.greatest(done["end"], at)).alias("n"), (at + F.col("size")).alias("end")))["n"]
+              .agg(F.collect_set(F.struct("place", "stop", pairs.alias("pairs"))).alias("windows")))
+    filled = F.array_distinct(F.flatten(F.transform("windows", lambda w: w["pairs"])))
+    pieces = pieces.withColumn("filled", filled).withColumn(
+        "same", F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda s: s["slots"] != s["values"])))
     consistent = F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: s["slots"])))
-    changed = F.exists("filled", lambda s: s["slots"] != s["values"])
-    return (pieces.where(consistent).withColumn("covered", reach / F.col("n_words"))
+    return (pieces.withColumn("windows", F.when(consistent, F.col("windows")).otherwise(F.array()))
+            .select("doc_id", "item_id", (_reach("windows") / F.col("n_words")).alias("covered"),
+                    (_reach("same") / F.col("n_words")).alias("copied"))
             .where(F.col("covered") >= min_covered).groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("covered", (~changed).alias("same"))).alias("best"))
+            .agg(F.max(F.struct("covered", (F.col("copied") == F.col("covered")).alias("same"))).alias("best"))
             .select("doc_id", "item_id", "best.covered", (~F.col("best.same")).alias("changed_values")))
 
 
+def _reach(windows: str) -> Column:
+    """Number of an item's words that lie in any of the windows."""
+    none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
+    return F.aggregate(F.array_sort(F.transform(windows, lambda w: F.struct(w["place"], w["stop"]))), none, lambda done, w: F.struct(
+        (done["n"] + F.greatest(F.lit(0), w["stop"] - F.greatest(done["end"], w["place"]))).alias("n"),
+        F.greatest(done["end"], w["stop"]).alias("end")))["n"]
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                         min_covered: float = MIN_COVERED) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; columns stay as they are."""

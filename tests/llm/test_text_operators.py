@@ -152,6 +152,21 @@ def test_benchmark_leaks_with_other_values(spark):
     assert decontamination.find_benchmark_leaks(docs, _empty(benchmark)).count() == 0
 
 
+def _leaks(spark, items, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]): r for r in decontamination.find_benchmark_leaks(docs, benchmark).collect()}
+
+
+def test_exact_copies_of_short_benchmark_items(spark):
+    # Made-up questions for the test.
+    items = ["What is 12 times 7?", "Tom has 5 apples and eats 2.", "12 + 7 = ?"]
+    found = _leaks(spark, items, ["We ask: what is 12 times 7? Nobody knows", "Exercise Tom has 5 apples and eats 2. Next", "so 12 + 7 = 19",
+                                  "What is 13 times 7?", "from 12 to 7, or 12 7"])
+    assert set(found) == {(0, 0), (1, 1), (2, 2)}
+    assert all(r["covered"] == 1 and not r["changed_values"] for r in found.values())
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001, odd_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.train(docs, ~language.held_out())
