@@ -77,7 +77,8 @@ class Template(NamedTuple):
 
     ``codes`` and ``slots`` tell each one's code and whether it is a placeholder, ``places``
     where it begins in the text, ``bounds`` how many real words come before it (and, last,
-    how many there are). ``own`` marks what other readings of the text don't have.
+    how many there are). ``own`` marks what other readings of the text don't have, and
+    ``follows`` the words of the text that belong to the name before them.
     """
 
     codes: np.ndarray
@@ -85,14 +86,26 @@ class Template(NamedTuple):
     places: np.ndarray
     bounds: np.ndarray
     own: np.ndarray
+    follows: np.ndarray
     least: int
 
+    def values(self, words: list[str], start: int, stop: int) -> list[str]:
+        """What fills the placeholders of a window; a name has all its words."""
+        found = []
+        for at in self.places[start:stop][self.slots[start:stop]].tolist():
+            end = at + 1
+            while self.follows[end]:
+                end += 1
+            found.append(" ".join(_EDGES.sub("", w).lower() for w in words[at:end]))
+        return found
+
 
 def readings(words: list[str]) -> list[Template]:
-    """A text's words as they stand, and its canonical template.
+    """A text's words as they stand, and its canonical template in two variants.
 
-    In the template a capitalised word is a name unless it begins a sentence, a unit after
-    a number goes into the number's placeholder, and lone signs are left out.
+    In a template capitalised words in a row are one name, a unit after a number goes into
+    the number's placeholder, and lone signs are left out. A sentence's first word may or
+    may not be a name: the first variant takes it for a plain word, the second for a name.
     """
     raw = np.fromiter(map(_codes().__getitem__, words), np.uint64, len(words))
     kind, plain = raw & np.uint64(3), raw & ~FLAGS
@@ -103,17 +116,22 @@ def readings(words: list[str]) -> list[Template]:
     number = kind == NUMBER
     joined = (kind == UNIT) & np.append(False, number[:-1])
 
-    def reading(codes, slots, kept, own, least):
+    capital, after_operator = kind == CAPITALISED, np.append(False, operator[:-1])
+
+    def reading(codes, slots, kept, own, follows, least):
         places = np.append(np.flatnonzero(kept), len(words))
         at = places[:-1]
-        return Template(codes[at], slots[at], places, before[places], own[at], least)
+        return Template(codes[at], slots[at], places, before[places], own[at], np.append(follows, False), least)
+
+    def variant(name, own):
+        follows = name & np.append(False, name[:-1]) & ~begins
+        return reading(np.where(number, _NUMBER_CODE, np.where(name, _NAME_CODE, plain)), number | name,
+                       real & ~joined & ~follows, own, follows, MIN_LITERALS)
 
-    name = (kind == CAPITALISED) & ~begins
-    slots = number | name
-    after_operator = np.append(False, operator[:-1])
-    return [reading(plain, np.zeros(len(words), bool), plain != 0, real, 1),
-            reading(np.where(number, _NUMBER_CODE, np.where(name, _NAME_CODE, plain)), slots, real & ~joined,
-                    slots | after_operator, MIN_LITERALS)]
+    none = np.zeros(len(words), bool)
+    return [reading(plain, none, plain != 0, real, none, 1),
+            variant(capital & ~begins, number | capital & ~begins | after_operator),
+            variant(capital, capital & begins)]
 
 
 def window_hashes(made: Template, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,9 +172,8 @@ def _windows(table: DataFrame, key: str, text: str, sizes: list[int] | None, bit
                             bit = hashes % np.uint64(BITMAP_BITS)
                             good &= (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
                         for at in np.flatnonzero(good).tolist():
-                            filled = made.places[at:at + size][made.slots[at:at + size]]
                             rows.append((key_value, int(made.bounds[-1]), size, int(made.bounds[at]), int(made.bounds[at + size]),
-                                         int(hashes[at].view(np.int64)), [_EDGES.sub("", words[i]).lower() for i in filled]))
+                                         int(hashes[at].view(np.int64)), made.values(words, at, at + size)))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -179,7 +196,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     """Documents that hold a benchmark item: rows (doc_id, item_id, covered, changed_values).
 
     ``covered`` is the largest share of the item's words found in one piece of
-    the document, at least ``min_covered``; ``changed_values`` tells whether that piece
+    the document, at least ``min_covered``, where words may be put in or left out; ``changed_values`` tells whether that piece
     has other numbers or names than the item. Each pair comes once, however often the
     passage repeats. Texts without words match nothing; rows without a key are left out.
     """
@@ -194,19 +211,27 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     found = found.select(F.col("id").alias("doc_id"), F.col("place").alias("doc_place"), "size", "hash", F.col("slots").alias("values"))
     items = items.select(F.col("id").alias("item_id"), "n_words", "place", "stop", "size", "hash", "slots").distinct()
 
-    # One piece of a document lines up with an item at one distance between their places.
+    # A piece of a document lines up with an item at one distance between their places, until
+    # a longer name or another word moves the rest.
     # Where a window has no placeholder on one side, its words are the same on both.
     pairs = F.when((F.size("slots") > 0) & (F.size("values") > 0), F.arrays_zip("slots", "values")).otherwise(F.array())
     pieces = (found.join(items, ["hash", "size"]).withColumn("shift", F.col("doc_place") - F.col("place"))
               .groupBy("doc_id", "item_id", "n_words", "shift")
               .agg(F.collect_set(F.struct("place", "stop", pairs.alias("pairs"))).alias("windows")))
-    filled = F.array_distinct(F.flatten(F.transform("windows", lambda w: w["pairs"])))
+    # Names are compared by their last word: a heading's capitalised words may come before the first.
+    filled = F.array_distinct(F.transform(F.flatten(F.transform("windows", lambda w: w["pairs"])), lambda s: F.struct(
+        F.substring_index(s["slots"], " ", -1).alias("slots"), F.substring_index(s["values"], " ", -1).alias("values"))))
     pieces = pieces.withColumn("filled", filled).withColumn(
         "same", F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda s: s["slots"] != s["values"])))
     consistent = F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: s["slots"])))
-    return (pieces.withColumn("windows", F.when(consistent, F.col("windows")).otherwise(F.array()))
-            .select("doc_id", "item_id", (_reach("windows") / F.col("n_words")).alias("covered"),
-                    (_reach("same") / F.col("n_words")).alias("copied"))
+    pieces = pieces.withColumn("windows", F.when(consistent, F.col("windows")).otherwise(F.array()))
+
+    # Ranges of distances overlap by half, so pieces up to half an item apart are in one range together.
+    part = F.floor(F.col("shift") / F.greatest(F.lit(WINDOW), F.col("n_words") / 2))
+    passages = (pieces.withColumn("range", F.explode(F.array(part, part - 1))).groupBy("doc_id", "item_id", "n_words", "range")
+                .agg(F.flatten(F.collect_list("windows")).alias("windows"), F.flatten(F.collect_list("same")).alias("same")))
+    return (passages.select("doc_id", "item_id", (_reach("windows") / F.col("n_words")).alias("covered"),
+                            (_reach("same") / F.col("n_words")).alias("copied"))
             .where(F.col("covered") >= min_covered).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("covered", (F.col("copied") == F.col("covered")).alias("same"))).alias("best"))
             .select("doc_id", "item_id", "best.covered", (~F.col("best.same")).alias("changed_values")))

@@ -167,6 +167,17 @@ def test_exact_copies_of_short_benchmark_items(spark):
     assert all(r["covered"] == 1 and not r["changed_values"] for r in found.values())
 
 
+def test_benchmark_items_with_longer_names_and_more_words(spark):
+    # Made-up questions for the test.
+    items = ["Tom has 5 apples and eats 2.",
+             "every morning the slow ferry goes from New York to the island with many people and in the evening it comes back "
+             "from there to Boston with only half of them on board"]
+    moved = items[1].replace("New York", "Paris").replace("in the evening it", "in the late evening it").replace("half of", "about half of")
+    found = _leaks(spark, items, ["Ben has 7 apples and eats 3.", "Summary Mary Ann has 7 apples and eats 3.", moved, "Ben has 7 pears and sells 3."])
+    assert set(found) == {(0, 0), (1, 0), (2, 1)}
+    assert all(r["changed_values"] for r in found.values()) and found[2, 1]["covered"] > 0.7
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001, odd_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.train(docs, ~language.held_out())
