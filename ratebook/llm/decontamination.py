@@ -14,6 +14,7 @@ match, so only possible matches are shuffled, whatever the size of either table.
 from __future__ import annotations
 
 import re
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ from ratebook.llm.runtime import held, ship_package
 WINDOW = 8
 MIN_LITERALS = 4
 MIN_COVERED = 0.5
+TOGETHER = 20_000  # words of short texts that are read in one go
 BITMAP_BUCKETS = 2048
 BITMAP_BITS = BITMAP_BUCKETS * 32768
 
@@ -52,14 +54,15 @@ _STEP = 0x100000001B3
 
 def _word_code(word: str) -> int:
     """Hash, kind and sentence end of one white-space word; hash 0 for punctuation."""
-    plain = _EDGES.sub("", word).lower()
-    end = ENDS_SENTENCE if word.rstrip("\"')]}»”’").endswith((".", "!", "?", ":")) else 0
-    if not plain:
+    cased = word if word.isalnum() else _EDGES.sub("", word)
+    end = 0 if word[-1].isalnum() else ENDS_SENTENCE if word.rstrip("\"')]}»”’").endswith((".", "!", "?", ":")) else 0
+    if not cased:
         operator = _NO_OPERATOR.sub("", word)
         return _hashed(operator) | OPERATOR | end if operator else end
-    if (number := _NUMBER.fullmatch(word)) and (not (rest := _EDGES.sub("", number[1]).lower()) or rest in UNITS):
+    plain = cased.lower()
+    if cased[0].isdigit() and (number := _NUMBER.fullmatch(word)) and (
+            not (rest := _EDGES.sub("", number[1]).lower()) or rest in UNITS):
         return _hashed(plain) | NUMBER | end
-    cased = _EDGES.sub("", word)
     kind = UNIT if plain in UNITS else CAPITALISED if cased[0].isupper() and cased[1:].islower() else LITERAL
     return _hashed(plain) | kind | end
 
@@ -73,12 +76,12 @@ def _codes() -> ChunkCache:
 
 
 class Template(NamedTuple):
-    """Template words of a text, in one reading of it.
+    """Template words of one or more texts, in one reading of them.
 
     ``codes`` and ``slots`` tell each one's code and whether it is a placeholder, ``places``
     where it begins in the text, ``bounds`` how many real words come before it (and, last,
-    how many there are). ``own`` marks what other readings of the text don't have, and
-    ``follows`` the words of the text that belong to the name before them.
+    how many there are). ``own`` marks what other readings of the text don't have, ``follows``
+    the words of the text that belong to the name before them, and ``texts`` the text of each.
     """
 
     codes: np.ndarray
@@ -87,6 +90,7 @@ class Template(NamedTuple):
     bounds: np.ndarray
     own: np.ndarray
     follows: np.ndarray
+    texts: np.ndarray
     least: int
 
     def values(self, words: list[str], start: int, stop: int) -> list[str]:
@@ -100,28 +104,33 @@ class Template(NamedTuple):
         return found
 
 
-def readings(words: list[str]) -> list[Template]:
-    """A text's words as they stand, and its canonical template in two variants.
+def readings(texts: list[list[str]]) -> tuple[list[str], list[Template]]:
+    """All words of some texts; these as they stand, and their canonical template in two variants.
 
     In a template capitalised words in a row are one name, a unit after a number goes into
     the number's placeholder, and lone signs are left out. A sentence's first word may or
     may not be a name: the first variant takes it for a plain word, the second for a name.
     """
+    words = list(chain.from_iterable(texts))
     raw = np.fromiter(map(_codes().__getitem__, words), np.uint64, len(words))
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    text = np.repeat(np.arange(len(texts)), sizes)
+    first = np.zeros(len(words), bool)
+    first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
     kind, plain = raw & np.uint64(3), raw & ~FLAGS
-    begins = np.append(True, (raw[:-1] & np.uint64(ENDS_SENTENCE)) > 0)
+    begins = first | np.append(True, (raw[:-1] & np.uint64(ENDS_SENTENCE)) > 0)
     operator = (raw & np.uint64(OPERATOR)) > 0
     real = (plain != 0) & ~operator
     before = np.append(0, np.cumsum(real))
     number = kind == NUMBER
-    joined = (kind == UNIT) & np.append(False, number[:-1])
+    joined = (kind == UNIT) & np.append(False, number[:-1]) & ~first
 
     capital, after_operator = kind == CAPITALISED, np.append(False, operator[:-1])
 
     def reading(codes, slots, kept, own, follows, least):
         places = np.append(np.flatnonzero(kept), len(words))
         at = places[:-1]
-        return Template(codes[at], slots[at], places, before[places], own[at], np.append(follows, False), least)
+        return Template(codes[at], slots[at], places, before[places], own[at], np.append(follows, False), text[at], least)
 
     def variant(name, own):
         follows = name & np.append(False, name[:-1]) & ~begins
@@ -129,25 +138,27 @@ def readings(words: list[str]) -> list[Template]:
                        real & ~joined & ~follows, own, follows, MIN_LITERALS)
 
     none = np.zeros(len(words), bool)
-    return [reading(plain, none, plain != 0, real, none, 1),
-            variant(capital & ~begins, number | capital & ~begins | after_operator),
-            variant(capital, capital & begins)]
+    return words, [reading(plain, none, plain != 0, real, none, 1),
+                   variant(capital & ~begins, number | capital & ~begins | after_operator),
+                   variant(capital, capital & begins)]
 
 
 def window_hashes(made: Template, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each window of ``size`` template words, and whether it is worth a comparison.
+    """Where windows of ``size`` template words worth a comparison begin, and their hashes.
 
-    It is if it has enough plain words and something that other readings don't have.
+    They have enough plain words and something that other readings don't have.
     """
-    count = len(made.codes) - size + 1
-    if count <= 0 or size == 0:
-        return np.zeros(0, np.uint64), np.zeros(0, bool)
-    hashes = np.full(count, size, np.uint64)
+    if not 0 < size <= len(made.codes):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    literals, own = (np.concatenate(([0], np.cumsum(f))) for f in (~made.slots, made.own))
+    whole = made.texts[size - 1:] == made.texts[:len(made.texts) - size + 1]
+    starts = np.flatnonzero(whole & (literals[size:] - literals[:-size] >= min(made.least, size)) & (own[size:] > own[:-size]))
+    hashes = np.full(len(starts), size, np.uint64)
     for i in range(size):
-        hashes = (hashes ^ made.codes[i:i + count]) * np.uint64(_STEP)
+        hashes ^= made.codes[i:][starts]
+        hashes *= np.uint64(_STEP)
         hashes ^= hashes >> np.uint64(32)
-    literals, own = np.append(0, np.cumsum(~made.slots)), np.append(0, np.cumsum(made.own))
-    return hashes, (literals[size:] - literals[:-size] >= min(made.least, size)) & (own[size:] > own[:-size])
+    return starts, hashes
 
 
 _WINDOWS = "id long, n_words int, size int, place int, stop int, hash long, slots array<string>"
@@ -158,22 +169,35 @@ def _windows(table: DataFrame, key: str, text: str, sizes: list[int] | None, bit
     schema = pa.schema([("id", pa.int64()), ("n_words", pa.int32()), ("size", pa.int32()), ("place", pa.int32()),
                         ("stop", pa.int32()), ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
 
+    def groups(batch):
+        keys, texts, n = [], [], 0
+        for key_value, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            keys.append(key_value)
+            texts.append((value.as_py() or "").split())
+            n += len(texts[-1])
+            if n >= TOGETHER or sizes is None:
+                yield keys, texts
+                keys, texts, n = [], [], 0
+        yield keys, texts
+
     def cut(batches):
         for batch in batches:
             rows = []
-            for key_value, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = (value.as_py() or "").split()
-                if not words:
+            for keys, texts in groups(batch):
+                if not any(texts):
                     continue
-                for made in readings(words):
+                words, made_of = readings(texts)
+                for made in made_of:
                     for size in sizes or [min(WINDOW, len(made.codes))]:
-                        hashes, good = window_hashes(made, size)
+                        starts, hashes = window_hashes(made, size)
                         if bitmap is not None:
                             bit = hashes % np.uint64(BITMAP_BITS)
-                            good &= (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                        for at in np.flatnonzero(good).tolist():
-                            rows.append((key_value, int(made.bounds[-1]), size, int(made.bounds[at]), int(made.bounds[at + size]),
-                                         int(hashes[at].view(np.int64)), made.values(words, at, at + size)))
+                            good = (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                            starts, hashes = starts[good], hashes[good]
+                        origins = made.bounds[np.searchsorted(made.texts, made.texts[starts])]
+                        for at, origin, code in zip(starts.tolist(), origins.tolist(), hashes.view(np.int64).tolist()):
+                            rows.append((keys[made.texts[at]], int(made.bounds[-1]), size, int(made.bounds[at]) - origin,
+                                         int(made.bounds[at + size]) - origin, code, made.values(words, at, at + size)))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -221,10 +245,13 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     # Names are compared by their last word: a heading's capitalised words may come before the first.
     filled = F.array_distinct(F.transform(F.flatten(F.transform("windows", lambda w: w["pairs"])), lambda s: F.struct(
         F.substring_index(s["slots"], " ", -1).alias("slots"), F.substring_index(s["values"], " ", -1).alias("values"))))
-    pieces = pieces.withColumn("filled", filled).withColumn(
-        "same", F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda s: s["slots"] != s["values"])))
-    consistent = F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: s["slots"])))
-    pieces = pieces.withColumn("windows", F.when(consistent, F.col("windows")).otherwise(F.array()))
+    # A window with other values than the item's counts only if each of the item's has one counterpart in the piece.
+    differs = F.filter(F.array_distinct(F.transform("filled", lambda s: s["slots"])),
+                       lambda k: F.size(F.filter("filled", lambda s: s["slots"] == k)) > 1)
+    pieces = (pieces.withColumn("filled", filled).withColumn("unclear", differs)
+              .withColumn("same", F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda s: s["slots"] != s["values"])))
+              .withColumn("windows", F.concat("same", F.filter("windows", lambda w: ~F.exists(
+                  w["pairs"], lambda s: F.array_contains("unclear", F.substring_index(s["slots"], " ", -1)))))))
 
     # Ranges of distances overlap by half, so pieces up to half an item apart are in one range together.
     part = F.floor(F.col("shift") / F.greatest(F.lit(WINDOW), F.col("n_words") / 2))

@@ -178,6 +178,15 @@ def test_benchmark_items_with_longer_names_and_more_words(spark):
     assert all(r["changed_values"] for r in found.values()) and found[2, 1]["covered"] > 0.7
 
 
+def test_benchmark_copy_with_one_misspelt_name(spark):
+    # Made-up question for the test.
+    item = ("on the first day of the week our neighbour Anna plants three rows of beans behind the old house and on the last day "
+            "of the same week her brother asks Anna how many of them have come up by then")
+    found = _leaks(spark, [item], [item.replace("asks Anna", "asks Amna"), item])
+    assert set(found) == {(0, 0), (1, 0)}
+    assert found[0, 0]["covered"] > 0.9 and found[1, 0]["covered"] == 1
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001, odd_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.train(docs, ~language.held_out())
