@@ -89,11 +89,17 @@ def fit(texts: list[str], languages: list[str], per_language: int = LANDMARKS, r
     return LanguageModel(known, landmarks.T.astype(np.float32).copy(), (whiten @ solved).astype(np.float32))
 
 
-def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Language and score (0 to 1) of each text; ``und`` and 0 without any letter."""
+def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str | None], np.ndarray]:
+    """Language and score (0 to 1) of each text; ``und`` and 0 without any letter.
+
+    A model that learned no language gives null and 0 for texts with letters.
+    """
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
     for start in range(0, len(texts), BATCH):
         found = [(i, g) for i, t in enumerate(texts[start:start + BATCH], start) if (g := present_ngrams(t)) is not None]
+        if not model.languages:
+            for i, _ in found:
+                names[i] = None
         if not found or not model.languages:
             continue
         each = _normalised(np.stack([g for _, g in found])) @ model.landmarks @ model.weights
@@ -143,8 +149,8 @@ def prediction(model: LanguageModel, text: Column) -> Column:
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add lang_pred and score to every row from its whole text alone.
 
-    A null text or one without a letter gets ``und`` and 0. Repeated rows stay; columns
-    with these names are replaced.
+    A null text or one without a letter gets ``und`` and 0, any other null and 0 if the
+    model learned no language. Repeated rows stay; columns with these names are replaced.
     """
     ship_package(docs.sparkSession)
     result = docs.withColumn("__language", prediction(model, F.col(text)))
@@ -154,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text has no language: null, or no letter in it."""
     ship_package(docs.sparkSession)
-    return docs.where(prediction(model, F.col(text))["lang_pred"] != UNKNOWN)
+    return docs.where(~prediction(model, F.col(text))["lang_pred"].eqNullSafe(UNKNOWN))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
