@@ -79,6 +79,8 @@ def text_blocks(html: str | None) -> list[TextBlock]:
             if name == "hr":
                 finish()
             continue
+        if tag[3].endswith("/") and not ends and (name == "svg" or any(n == "svg" for n, _ in open_)):
+            continue  # Only in drawings does a slash end an element.
         if name not in _HIDDEN:
             finish()
             in_link = False
