@@ -24,7 +24,8 @@ SLOTS = 1 << 14
 TRAINING_TEXTS = 300
 CHOOSING_GROUPS = 256
 LANDMARKS = 32
-MAX_LANGUAGES = 200
+ALL_TRAINING_TEXTS = 60_000
+ALL_LANDMARKS = 2_048
 RIDGE = 1e-3
 BATCH = 256
 _FACTORS = (1, 2654435761, 40503)
@@ -69,24 +70,32 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], languages: list[str], per_language: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Model from labelled texts; the first ``per_language`` texts of each are landmarks."""
-    rows = [(g, lang) for t, lang in zip(texts, languages) if (g := present_ngrams(t)) is not None]
+    """Model from labelled texts; the first ``per_language`` texts of each are landmarks.
+
+    With very many languages each has fewer landmarks, but at least one.
+    """
+    rows = [(t, lang) for t, lang in zip(texts, languages) if any(map(str.isalpha, t))]
     known = tuple(sorted({lang for _, lang in rows}))
     if not rows:
         return LanguageModel((), np.zeros((SLOTS, 0), np.float32), np.zeros((0, 0), np.float32))
-    grams, labels = _normalised(np.stack([g for g, _ in rows])), np.array([known.index(lang) for _, lang in rows])
+    number = {lang: i for i, lang in enumerate(known)}
+    labels = np.array([number[lang] for _, lang in rows])
+    per_language = max(1, min(per_language, ALL_LANDMARKS // len(known)))
     chosen = np.concatenate([np.flatnonzero(labels == i)[:per_language] for i in range(len(known))])
-    landmarks = grams[chosen]
+    landmarks = _normalised(np.stack([present_ngrams(rows[i][0]) for i in chosen]))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     usable = values > 1e-6 * values[-1]
     whiten = vectors[:, usable] / np.sqrt(values[usable])
-    features = (grams @ landmarks.T) @ whiten
     # Each language weighs the same, however many of its texts there are.
     share = 1 / np.bincount(labels)[labels]
-    target = np.eye(len(known))[labels]
-    weighted = features * share[:, None]
-    solved = np.linalg.solve(features.T @ weighted + ridge * np.eye(features.shape[1]), weighted.T @ target)
-    return LanguageModel(known, landmarks.T.astype(np.float32).copy(), (whiten @ solved).astype(np.float32))
+    left, right = ridge * np.eye(whiten.shape[1]), np.zeros((whiten.shape[1], len(known)))
+    for start in range(0, len(rows), BATCH):
+        some = slice(start, start + BATCH)
+        features = (_normalised(np.stack([present_ngrams(t) for t, _ in rows[some]])) @ landmarks.T) @ whiten
+        weighted = features * share[some, None]
+        left += features.T @ weighted
+        right += weighted.T @ np.eye(len(known))[labels[some]]
+    return LanguageModel(known, landmarks.T.astype(np.float32).copy(), (whiten @ np.linalg.solve(left, right)).astype(np.float32))
 
 
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str | None], np.ndarray]:
@@ -113,8 +122,8 @@ def train(docs: DataFrame, usable: Column, text: str = "text", language: str = "
           per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit on at most ``per_language`` whole texts of each language among ``usable`` rows.
 
-    The texts are those whose doc_ids hash lowest, so the choice is repeatable. At most
-    ``MAX_LANGUAGES`` languages are learned, the alphabetically first.
+    The texts are those whose doc_ids hash lowest, so the choice is repeatable. Every
+    language is learned: with very many, each has fewer texts.
     """
     labelled = docs.where(usable & F.col(language).isNotNull() & F.col(text).isNotNull() & F.col("doc_id").isNotNull())
     group = F.crc32(F.col("doc_id").cast("string")) % CHOOSING_GROUPS
@@ -123,7 +132,8 @@ def train(docs: DataFrame, usable: Column, text: str = "text", language: str = "
     for parts in ([language, "group"], [language]):
         order = Window.partitionBy(*parts).orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    chosen = chosen.orderBy(language, "place").limit(per_language * MAX_LANGUAGES).select("doc_id").distinct()
+    # All first texts come before any second one, so the limit takes texts of each language, not languages.
+    chosen = chosen.orderBy("place", language).limit(ALL_TRAINING_TEXTS).select("doc_id").distinct()
     ids = [r["doc_id"] for r in chosen.collect()]
     rows = labelled.where(F.col("doc_id").isin(ids)).select("doc_id", text, language).collect() if ids else []
     rows.sort(key=lambda r: (r[language], r["doc_id"], r[text]))

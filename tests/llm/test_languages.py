@@ -14,3 +14,16 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     assert sorted(r["doc_id"] for r in language.keep_identified(docs, model).collect()) == [1, 2]
     rows = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify(docs, model).collect()}
     assert rows == {1: (None, 0), 2: (None, 0), 3: ("und", 0), 4: ("und", 0)}
+
+
+def test_every_language_is_learned(spark, monkeypatch):
+    # Made-up languages, each with letters of its own.
+    rows = [(i, " ".join(chr(0x4E00 + 9 * (i % 230) + k) * 2 for k in range(9)), f"l{i % 230:03}") for i in range(690)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    monkeypatch.setattr(language, "ALL_TRAINING_TEXTS", 300)
+    monkeypatch.setattr(language, "ALL_LANDMARKS", 240)
+    model = language.train(docs, F.lit(True), per_language=1)
+    assert len(model.languages) == 230
+    model = language.train(docs, F.lit(True))
+    names, _ = language.predict(model, [r[1] for r in rows])
+    assert names == [r[2] for r in rows]
