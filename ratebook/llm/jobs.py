@@ -1,17 +1,20 @@
-"""Corpus jobs over the tables of a data folder: documents, pages and benchmark."""
+"""Corpus jobs over the tables of a data folder: documents, pages, benchmark and embeddings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import decontamination, language, page_text, pieces, simhash, token_counts, token_files
+from ratebook.llm import (collocations, decontamination, language, page_text, pieces, simhash, token_counts, token_files,
+                          vector_search, whitening)
 from ratebook.llm.runtime import tokenizer_file
 from ratebook.sources.sinks import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
+#: One embedding in so many searches for its nearest.
+SEARCH_EVERY = 50
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,19 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(_documents(spark, data_dir), path, tokenizer_file(WORD_TOKENIZER))
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best 2000 phrases of each language, by how seldom their parts occur apart."""
+    return collocations.collocations(_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of each embedding."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every 50th embedding among all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return vector_search.top_matches(vectors, F.col("vec_id") % SEARCH_EVERY == 0)
