@@ -1,26 +1,28 @@
 """Exact counts of frequent word sequences from a dictionary of distinct text chunks.
 
-Texts are cut into pieces at punctuation and line ends, and long pieces into chunks that
-begin at trigger words, chosen by a hash of the word alone. So equal passages give equal
-chunks wherever they stand, and each distinct chunk is looked at once, weighted by how often
-it occurs. A chunk also holds the first words of the next one, its context: sequences that
-reach across the border are counted there, and none is counted twice.
-
-A sequence is frequent only if the shorter ones in it are. Words are counted first, then pairs
-of frequent words, then longer sequences of frequent pairs. What is frequent is passed on as a
-bitmap of fixed size; it may let some others through, which are then counted and dropped.
+Texts are cut into pieces at punctuation and line ends. A rare word cannot be part of a
+frequent sequence, so words are counted first and rare ones cut the text as well. Long pieces
+are cut into chunks that begin at trigger words, chosen by a hash of the word alone. So equal
+passages give equal chunks wherever they stand, and each distinct chunk is looked at once,
+weighted by how often it occurs. A chunk also holds the first words of the next one, its
+context: sequences that reach across the border are counted there, and none is counted twice.
+
+Most sequences are rare. A first look at the dictionary adds up their counts by hash in a table
+of fixed size, and a second one counts exactly those whose sums are high enough. Rare sequences
+that share a sum with others are counted as well, and dropped at the end.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from zlib import crc32
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ratebook.llm.runtime import ship_package
 from ratebook.sources.sinks import scratch_path
@@ -29,172 +31,249 @@ LONGEST = 4
 #: Pieces of more words than this are cut at trigger words, one word in so many.
 WHOLE_WORDS = 16
 TRIGGER_EVERY = 16
-#: Bits of the bitmap of frequent sequences: 16 MB.
-BITMAP_BITS = 1 << 27
-_BUCKET_BITS = 1 << 15  # of Spark's bitmap functions
-PARSED_BYTES = 1 << 24
-COUNTED_BYTES = 1 << 22
+#: Bits of the table of frequent words (16 MB), and places of the table of sums, in pages.
+WORD_BITS = 1 << 27
+SUMS, PAGE = 1 << 24, 1 << 16
+TABLES_JOINED = 16
+#: Text that a task looks at together.
+TOGETHER_BYTES = 1 << 24
 
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
-_BORDERS = b".,;:!?\x0b\x0c\r"
-_NORMAL = bytes.maketrans(_UPPER + _BORDERS + b"\t", _LOWER + b"\n" * len(_BORDERS) + b" ")
-
-
-def _strings(values: list[bytes]) -> pa.Array:
-    return pa.array(values, pa.binary()).view(pa.string())
-
-
-def pieces(text: bytes) -> Counter:
-    """How often each piece occurs, in lower case, its words parted by single spaces."""
-    text = text.translate(_NORMAL)
-    while b"  " in text:
-        text = text.replace(b"  ", b" ")
-    found = Counter(text.replace(b" \n", b"\n").replace(b"\n ", b"\n").strip(b" ").split(b"\n"))
-    del found[b""]
-    return found
-
-
-def chunks(piece: bytes) -> Iterator[tuple[bytes, int]]:
-    """The chunks of a piece, each with the number of context words at its end."""
-    if piece.count(b" ") < WHOLE_WORDS:
-        yield piece, 0
-        return
-    words = piece.split(b" ")
-    starts = [0, *(i for i, w in enumerate(words) if i and crc32(w) % TRIGGER_EVERY == 0)]
-    for start, end in zip(starts, starts[1:]):
-        context = min(LONGEST - 1, len(words) - end)
-        yield b" ".join(words[start:end + context]), context
-    yield b" ".join(words[starts[-1]:]), 0
-
-
-def chunk_dictionary(docs: DataFrame, group: str, text: str) -> DataFrame:
-    """Every distinct chunk of each group, its context and its number of occurrences, as a stored table."""
-
-    def parse(batches):
-        waiting: dict[str, list[bytes]] = {}
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for name, texts in waiting.items():
-                found = Counter()
-                for piece, n in pieces(b"\n".join(texts)).items():
-                    for chunk in chunks(piece):
-                        found[chunk] += n
-                if found:
-                    yield pa.record_batch({
-                        "grp": pa.array([name] * len(found), pa.string()), "chunk": _strings([c for c, _ in found]),
-                        "context": pa.array([c for _, c in found], pa.int32()), "n": pa.array(found.values(), pa.int64())})
-            waiting.clear()
-
-        size = 0
-        for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                waiting.setdefault(name, []).append(value.as_py())
-                size += len(waiting[name][-1])
-                if size >= PARSED_BYTES:
-                    yield from counted()
-                    size = 0
-        yield from counted()
-
-    parsed = docs.where(F.length(text) > 0).select(group, text).mapInArrow(parse, "grp string, chunk string, context int, n long")
-    path = scratch_path(docs.sparkSession, "chunks")
-    parsed.groupBy("grp", "chunk", "context").agg(F.sum("n").alias("n")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
-    """One bit for each sequence of ``size`` words, by the hash of its group and words."""
-    words, place = F.split("phrase", " "), F.xxhash64("grp")
-    for i in range(size):
-        place = place.bitwiseXOR(F.shiftleft(F.xxhash64(words[i]), i + 1))
-    place = place.bitwiseAND(F.lit(BITMAP_BITS - 1))
-    rows = (phrases.where(F.col("size") == size).select(place.alias("place"))
-            .groupBy(F.shiftright("place", 15).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit(_BUCKET_BITS - 1))).alias("bits")).collect())
-    bitmap = np.zeros((BITMAP_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
-    for row in rows:
-        bitmap[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap.ravel()
+_PIECE_ENDS = b".,;:!?\x0b\x0c\r"
+_NORMAL = bytes.maketrans(_UPPER + _PIECE_ENDS, _LOWER + b"\n" * len(_PIECE_ENDS))
+_BUCKET_BITS = 1 << 15  # of Spark's bitmaps
+_SEED = 42  # of Spark's hash function
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def normalised(texts: pa.StringArray) -> pa.StringArray:
+    """Texts in lower case (A to Z), with a line end wherever a piece ends."""
+    valid, offsets, content = texts.buffers()
+    changed = content.to_pybytes().translate(_NORMAL) if content else b""
+    return pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(changed), valid, -1, texts.offset)
+
 
+class Words:
+    """The words of some texts as numbers: ``text`` has the text that each word is in."""
 
-def _listed(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
-    places = places & np.uint64(BITMAP_BITS - 1)
-    return (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    def __init__(self, texts: pa.StringArray):
+        lists = pc.ascii_split_whitespace(texts)
+        coded = lists.flatten().dictionary_encode()
+        self.different, self.number = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        self.text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        empty = self.different.index("").as_py()
+        if empty >= 0:  # from white space at the ends of a text
+            kept = self.number != empty
+            self.number, self.text = self.number[kept], self.text[kept]
 
+    def hashes(self, seed: int) -> np.ndarray:
+        """A hash for each different word."""
+        return np.fromiter((xxh64_intdigest(w, seed) for w in self.different.to_pylist()), np.uint64, len(self.different))
 
-def count_in_chunks(found: Sequence[bytes], context: np.ndarray, n: np.ndarray, sizes: Sequence[int], group: bytes = b"",
-                    words_bitmap: np.ndarray | None = None, pairs_bitmap: np.ndarray | None = None) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-    """(size, phrases, counts) of the word sequences of some distinct chunks.
+    def joined(self, numbers: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
+        """Phrases of the given lengths, from their words one after another."""
+        offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), self.different.take(pa.array(numbers))), " ")
 
-    Sequences that begin in a chunk's context are left out, and so are those with a word or
-    pair of words that the bitmaps don't list.
+
+def cut_into_chunks(words: Words, frequent: np.ndarray, trigger: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """The chunks of two words or more, and how many words at each one's end are context.
+
+    ``frequent`` and ``trigger`` hold a flag for each different word.
+    """
+    usable = frequent[words.number]
+    follows = np.append(False, usable[:-1] & (words.text[1:] == words.text[:-1]))[:len(usable)]
+    number, begins = words.number[usable], ~follows[usable]
+    run = np.cumsum(begins) - 1
+    run_end = np.append(np.flatnonzero(begins)[1:], len(number))
+    long_run = np.diff(run_end, prepend=0) > WHOLE_WORDS
+    begin = np.flatnonzero(begins | trigger[number] & long_run[run]) if len(number) else np.zeros(0, np.int64)
+    end = np.append(begin[1:], len(number))[:len(begin)]
+    stop = np.minimum(end + LONGEST - 1, run_end[run[begin]])
+    kept = stop - begin > 1
+    begin, end, stop = begin[kept], end[kept], stop[kept]
+    lengths = stop - begin
+    inner = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return words.joined(number[np.repeat(begin, lengths) + inner], lengths), stop - end
+
+
+def _together(batches, counted: Callable[[str, pa.Table], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """``counted`` for the rows of each group, with as much text at a time as is looked at together.
+
+    The first column holds the group, the second the text.
     """
-    from xxhash import xxh64_intdigest
-
-    text = b" \n ".join(found)
-    words = text.split(b" ")
-    codes = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    code = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.append(0, ends[:-1] + 1)
-    border = codes.pop(b"\n", -1)
-    chunk = np.cumsum(code == border)
-    last = np.append(np.flatnonzero(code == border), len(words))  # the border after each chunk
-    weight = np.where(np.arange(len(words)) < (last - context)[chunk], n[chunk], 0)
-    usable = code != border
-    if words_bitmap is not None:
-        seed = np.uint64(xxh64_intdigest(group, 42))
-        hashes = np.fromiter((xxh64_intdigest(w, 42) for w in dict.fromkeys(words)), np.uint64)[code]
-        usable &= _listed(words_bitmap, seed ^ hashes << np.uint64(1))
-    for size in range(1, max(sizes) + 1):
-        if size == 1:
-            ids, here = code, usable
-        else:
-            here = here[:-1] & usable[size - 1:]
-            if size > 2 and pairs_bitmap is not None:
-                here &= pairs[size - 2:]
-            _, ids = np.unique(ids[:-1] * (code.max() + 1) + code[size - 1:], return_inverse=True)
-        if size == 2 and pairs_bitmap is not None:
-            pairs = here & _listed(pairs_bitmap, seed ^ hashes[:-1] << np.uint64(1) ^ hashes[1:] << np.uint64(2))
-            here = pairs
-        if size in sizes:
-            at = np.flatnonzero(here & (weight[:len(here)] > 0))
-            different, first, which = np.unique(ids[at], return_index=True, return_inverse=True)
-            counts = np.zeros(len(different), np.int64)
-            np.add.at(counts, which, weight[at])
-            first = at[first]
-            yield size, [text[a:b] for a, b in zip(starts[first].tolist(), ends[first + size - 1].tolist())], counts
-
-
-def _counted(dictionary: DataFrame, sizes: Sequence[int], **bitmaps: np.ndarray) -> DataFrame:
-    """Counts of the sequences of some sizes over the whole dictionary."""
-    shared = dictionary.sparkSession.sparkContext.broadcast(bitmaps)
+    waiting, size = [], 0
+
+    def all_groups() -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        for name in pc.unique(table.column(0)).to_pylist():
+            yield from counted(name, table.filter(pc.equal(table.column(0), name)).combine_chunks())
+
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.column(1).nbytes
+        if size >= TOGETHER_BYTES:
+            yield from all_groups()
+            waiting, size = [], 0
+    if waiting:
+        yield from all_groups()
+
+
+def _strings(table: pa.Table, column: int) -> pa.StringArray:
+    found = table.column(column).combine_chunks()
+    return found if isinstance(found, pa.StringArray) else pa.concat_arrays(found.chunks or [pa.array([], pa.string())])
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in its group; the empty word has the number of all words."""
+
+    def counted(name: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
+        words = Words(normalised(_strings(table, 1)))
+        counts = np.bincount(words.number, minlength=len(words.different))
+        found = np.flatnonzero(counts)
+        phrases = pa.concat_arrays([words.different.take(pa.array(found)), pa.array([""])])
+        yield pa.record_batch({"grp": pa.array([name] * len(phrases), pa.string()), "phrase": phrases, "f": pa.array(np.append(counts[found], counts.sum()))})
+
+    return (docs.mapInArrow(lambda batches: _together(batches, counted), "grp string, phrase string, f long")
+            .groupBy("grp", "phrase").agg(F.sum("f").alias("f")))
+
+
+def _word_table(words: DataFrame) -> bytes:
+    """A bit for each word, at the hash of its group and itself."""
+    place = F.xxhash64("grp", "phrase").bitwiseAND(F.lit(WORD_BITS - 1))
+    rows = (words.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit(_BUCKET_BITS - 1))).alias("bits")).collect())
+    table = np.zeros((WORD_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
+    for row in rows:
+        table[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.tobytes()
+
+
+def _chunk_dictionary(docs: DataFrame, frequent: bytes) -> DataFrame:
+    """Every distinct chunk of frequent words in each group, its context and how often it occurs."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def counted(name: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
+        words = Words(pc.split_pattern(normalised(_strings(table, 1)), "\n").flatten())
+        hashes = words.hashes(xxh64_intdigest(name, _SEED))
+        place = hashes & np.uint64(WORD_BITS - 1)
+        listed = np.frombuffer(shared.value, np.uint8)[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+        found, context = cut_into_chunks(words, listed.astype(bool), hashes >> np.uint64(32) & np.uint64(TRIGGER_EVERY - 1) == 0)
+        different = (pa.table({"chunk": found, "context": pa.array(context, pa.int32()), "n": np.ones(len(found), np.int64)})
+                     .group_by(["chunk", "context"]).aggregate([("n", "sum")]).combine_chunks())
+        for batch in different.select(["chunk", "context", "n_sum"]).to_batches():
+            yield pa.record_batch([pa.array([name] * len(batch), pa.string()), *batch.columns], ["grp", "chunk", "context", "n"])
+
+    return (docs.mapInArrow(lambda batches: _together(batches, counted), "grp string, chunk string, context int, n long")
+            .groupBy("grp", "chunk", "context").agg(F.sum("n").alias("n")))
+
+
+class Chunks(Words):
+    """The words of some distinct chunks of one group."""
+
+    def __init__(self, group: str, table: pa.Table):
+        super().__init__(_strings(table, 1))
+        context, n = (table.column(c).to_numpy() for c in (2, 3))
+        ends = np.cumsum(np.bincount(self.text, minlength=len(n)))
+        #: How often the sequences that begin at a word occur there.
+        self.weight = np.where(np.arange(len(self.text)) < (ends - context)[self.text], n[self.text], 0)
+        self.seed = xxh64_intdigest(group, _SEED)
+
+    def sequences(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(size, whether a sequence of that size begins at a word, its place in the table of sums)."""
+        hashes = self.hashes(self.seed)[self.number]
+        mixed = hashes
+        for size in range(2, LONGEST + 1):
+            mixed = (mixed[:-1] ^ mixed[:-1] >> np.uint64(29)) * _MIX + hashes[size - 1:]
+            yield size, self.text[size - 1:] == self.text[:len(mixed)], ((mixed * _MIX) >> np.uint64(40)).astype(np.int64)
+
+
+def _joined_tables(tables: list[dict], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of one page of several tables, where not zero; they need not go beyond ``least``."""
+    page = np.zeros(PAGE, np.int64)
+    for t in tables:
+        page[np.frombuffer(t["places"], "<u2")] += np.frombuffer(t["sums"], "<i4")
+    places = np.flatnonzero(page)
+    return places, np.minimum(page[places], least)
+
+
+def _high_sums(dictionary: DataFrame, least: int) -> np.ndarray:
+    """For each place of the table of sums, whether the sequences there occur ``least`` times together."""
+    columns = "part int, page int, places binary, sums binary"
+
+    def add(batches):
+        sums = np.zeros(SUMS, np.int32)
+
+        def counted(name: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
+            found = Chunks(name, table)
+            for _, here, places in found.sequences():
+                np.add.at(sums, places[here], np.minimum(found.weight[:len(here)][here], least).astype(np.int32))
+            np.minimum(sums, least, out=sums)
+            return iter(())
+
+        yield from _together(batches, counted)
+        for page, values in enumerate(sums.reshape(-1, PAGE)):
+            if len(places := np.flatnonzero(values)):
+                yield pa.record_batch({
+                    "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "page": pa.array([page], pa.int32()),
+                    "places": pa.array([places.astype("<u2").tobytes()], pa.binary()), "sums": pa.array([values[places].astype("<i4").tobytes()], pa.binary())})
+
+    @F.arrow_udf("struct<places: binary, sums: binary>")
+    def joined(groups: pa.Array) -> pa.Array:
+        rows = [_joined_tables(g.as_py(), least) for g in groups]
+        return pa.StructArray.from_arrays([pa.array([p.astype("<u2").tobytes() for p, _ in rows], pa.binary()),
+                                           pa.array([s.astype("<i4").tobytes() for _, s in rows], pa.binary())], ["places", "sums"])
+
+    @F.arrow_udf("binary")
+    def high(groups: pa.Array) -> pa.Array:
+        found = []
+        for g in groups:
+            page = np.zeros(PAGE, bool)
+            places, sums = _joined_tables(g.as_py(), least)
+            page[places[sums >= least]] = True
+            found.append(np.packbits(page).tobytes())
+        return pa.array(found, pa.binary())
+
+    tables, parts = dictionary.mapInArrow(add, columns), dictionary.rdd.getNumPartitions()
+    listed = F.collect_list(F.struct("places", "sums")).alias("tables")
+    while parts > TABLES_JOINED:
+        tables = (tables.groupBy(F.floor(F.col("part") / TABLES_JOINED).cast("int").alias("part"), "page").agg(listed)
+                  .select("part", "page", joined("tables").alias("t")).select("part", "page", "t.*"))
+        parts = -(-parts // TABLES_JOINED)
+    result = np.zeros((SUMS // PAGE, PAGE), bool)
+    for row in tables.groupBy("page").agg(listed).select("page", high("tables").alias("high")).collect():
+        result[row["page"]] = np.unpackbits(np.frombuffer(row["high"], np.uint8))
+    return result.ravel()
+
+
+def _sequence_counts(dictionary: DataFrame, high_sums: np.ndarray) -> DataFrame:
+    """Exact counts of all sequences that may be frequent by their sums and those of their parts."""
+    shared = dictionary.sparkSession.sparkContext.broadcast(np.packbits(high_sums))
 
     def count(batches):
-        waiting: dict[str, list] = {}
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for name, columns in waiting.items():
-                found, context, n = zip(*columns)
-                chunks_ = [c for part in found for c in part]
-                for size, phrases, counts in count_in_chunks(chunks_, np.concatenate(context), np.concatenate(n), sizes,
-                                                            name.encode(), **shared.value):
-                    yield pa.record_batch({"grp": pa.array([name] * len(phrases), pa.string()), "size": pa.array([size] * len(phrases), pa.int32()),
-                                           "phrase": _strings(phrases), "f": pa.array(counts)})
-            waiting.clear()
-
-        waiting_bytes = 0
-        for batch in batches:
-            groups = batch.column(0).dictionary_encode()
-            for i, name in enumerate(groups.dictionary.to_pylist()):
-                part = batch.filter(pa.array(groups.indices.to_numpy() == i))
-                waiting.setdefault(name, []).append((part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_numpy(), part.column(3).to_numpy()))
-            waiting_bytes += batch.column(1).nbytes
-            if waiting_bytes >= COUNTED_BYTES:
-                yield from counted()
-                waiting_bytes = 0
-        yield from counted()
-
-    return (dictionary.select("grp", "chunk", "context", "n").mapInArrow(count, "grp string, size int, phrase string, f long")
+        high = np.unpackbits(shared.value).astype(bool)
+
+        def counted(name: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
+            found = Chunks(name, table)
+            # Sequences in the context are looked at too: longer ones may reach into it.
+            likely, ids, spelled = np.ones(len(found.number), bool), found.number, np.arange(len(found.different))[:, None]
+            for size, here, places in found.sequences():
+                likely = likely[:-1] & likely[1:] & high[places] & here
+                at = np.flatnonzero(likely)
+                coded = pa.array(ids[at] * len(found.different) + found.number[at + size - 1]).dictionary_encode()
+                before, last = np.divmod(coded.dictionary.to_numpy(), max(len(found.different), 1))
+                spelled = np.column_stack([spelled[before], last])
+                ids = np.zeros(len(likely), np.int64)
+                ids[at] = coded.indices.to_numpy()
+                counts = np.zeros(len(spelled), np.int64)
+                np.add.at(counts, ids[at], found.weight[at])
+                phrases = found.joined(spelled[counts > 0].ravel(), np.full(np.count_nonzero(counts), size))
+                yield pa.record_batch({"grp": pa.array([name] * len(phrases), pa.string()), "size": pa.array([size] * len(phrases), pa.int32()),
+                                       "phrase": phrases, "f": pa.array(counts[counts > 0])})
+
+        yield from _together(batches, counted)
+
+    return (dictionary.mapInArrow(count, "grp string, size int, phrase string, f long")
             .groupBy("grp", "size", "phrase").agg(F.sum("f").alias("f")))
 
 
@@ -204,17 +283,18 @@ def frequent_phrases(docs: DataFrame, least: int, group: str = "lang", text: str
     The first table has grp, size, phrase (words parted by single spaces) and f; the second grp
     and n. Groups must not be null. Null and empty texts hold no words.
     """
-    ship_package(docs.sparkSession)
-    dictionary = chunk_dictionary(docs, group, text)
-    totals = dictionary.groupBy("grp").agg(F.sum((F.size(F.split("chunk", " ")) - F.col("context")) * F.col("n")).alias("n"))
-
-    def stored(counts: DataFrame) -> DataFrame:
-        path = scratch_path(docs.sparkSession, "phrases")
-        counts.where(F.col("f") >= least).write.parquet(path)
-        return docs.sparkSession.read.parquet(path)
-
-    words = stored(_counted(dictionary, [1]))
-    known = {"words_bitmap": _bitmap(words, 1)}
-    pairs = stored(_counted(dictionary, [2], **known))
-    longer = stored(_counted(dictionary, range(3, LONGEST + 1), **known, pairs_bitmap=_bitmap(pairs, 2)))
-    return words.union(pairs).union(longer), totals
+    spark = docs.sparkSession
+    ship_package(spark)
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    docs = docs.select(group, text).where(F.length(text) > 0)
+    counts = stored(_word_counts(docs).where((F.col("f") >= least) | (F.col("phrase") == "")), "words")
+    words = counts.where("phrase != ''")
+    dictionary = stored(_chunk_dictionary(docs, _word_table(words)), "chunks")
+    longer = stored(_sequence_counts(dictionary, _high_sums(dictionary, least)).where(F.col("f") >= least), "phrases")
+    return (words.select("grp", F.lit(1).alias("size"), "phrase", "f").union(longer),
+            counts.where("phrase = ''").select("grp", F.col("f").alias("n")))

@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ratebook.llm import phrase_counts
@@ -60,10 +63,15 @@ def test_collocations_equal_a_plain_count(spark, rows):
 
 
 def test_chunks_hold_every_sequence_once(rows):
-    for text, *_ in rows:
-        for piece in phrase_counts.pieces((text or "").encode()):
-            words, counted = piece.split(b" "), Counter()
-            for chunk, context in phrase_counts.chunks(piece):
-                inner = chunk.split(b" ")
-                counted.update(tuple(inner[i:i + 4]) for i in range(len(inner) - context))
-            assert counted == Counter(tuple(words[i:i + 4]) for i in range(len(words)))
+    pieces = pc.split_pattern(phrase_counts.normalised(pa.array([t for t, *_ in rows], pa.string()).drop_null()), "\n").flatten()
+    words = phrase_counts.Words(pieces)
+    rare, trigger = ({"of", "état"}, {"so", "city"})
+    flags = (np.array([(w in chosen) != inverted for w in words.different.to_pylist()]) for chosen, inverted in ((rare, True), (trigger, False)))
+    found, expected = Counter(), Counter()
+    for chunk, context in zip(*phrase_counts.cut_into_chunks(words, *flags)):
+        inner = chunk.as_py().split(" ")
+        found.update(tuple(inner[i:i + k]) for k in (2, 3, 4) for i in range(len(inner) - max(context, k - 1)))
+    for piece in pieces.to_pylist():
+        inner = re.findall("[^ \t]+", piece)
+        expected.update(p for k in (2, 3, 4) for i in range(len(inner) - k + 1) if not rare & set(p := tuple(inner[i:i + k])))
+    assert found == expected
