@@ -13,8 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 SCALE_BITS = 20
-LANES = 1024
-CHECKPOINT_STEPS = 256
+LANES = 4096
+CHECKPOINT_STEPS = 64
 _LOW = np.uint64(1 << 31)
 _WORD, _SCALE = np.uint64(32), np.uint64(SCALE_BITS)
 _MASK = np.uint64((1 << SCALE_BITS) - 1)

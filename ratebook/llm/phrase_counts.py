@@ -36,7 +36,7 @@ WORD_BITS = 1 << 27
 SUMS, PAGE = 1 << 24, 1 << 16
 TABLES_JOINED = 16
 #: Text that a task looks at together.
-TOGETHER_BYTES = 1 << 24
+TOGETHER_BYTES = 1 << 22
 
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 _PIECE_ENDS = b".,;:!?\x0b\x0c\r"
@@ -59,8 +59,8 @@ class Words:
     def __init__(self, texts: pa.StringArray):
         lists = pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
-        self.different, self.number = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-        self.text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        self.different, self.number = coded.dictionary, coded.indices.to_numpy()
+        self.text = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
         empty = self.different.index("").as_py()
         if empty >= 0:  # from white space at the ends of a text
             kept = self.number != empty
@@ -256,7 +256,7 @@ def _sequence_counts(dictionary: DataFrame, high_sums: np.ndarray) -> DataFrame:
         def counted(name: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
             found = Chunks(name, table)
             # Sequences in the context are looked at too: longer ones may reach into it.
-            likely, ids, spelled = np.ones(len(found.number), bool), found.number, np.arange(len(found.different))[:, None]
+            likely, ids, spelled = np.ones(len(found.number), bool), found.number.astype(np.int64), np.arange(len(found.different))[:, None]
             for size, here, places in found.sequences():
                 likely = likely[:-1] & likely[1:] & high[places] & here
                 at = np.flatnonzero(likely)

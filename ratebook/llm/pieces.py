@@ -18,18 +18,21 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.pretokens import ChunkCache
+from ratebook.llm.pretokens import ChunkCache, ids_of_chunks
 from ratebook.llm.runtime import held, read_local_file, ship_package
 
 SPACE = "\u2581"
 MAX_KNOWN_PAIRS = 300_000
-CACHED_CUTS = 250_000
+CACHED_CUTS = 400_000
+#: Characters of the texts that are encoded together.
+TOGETHER_CHARS = 1 << 21
 
 
 class PieceCodec:
@@ -170,12 +173,16 @@ class PieceCodec:
                 ids.extend(self.byte_ids[b] for b in piece.encode())
         return array("I", ids).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """All ids with begin and end, as little-endian unsigned 32-bit integers."""
-        body = b""
-        if text:
-            body = b"".join(map(self.cache.__getitem__, self._cuts.findall(SPACE + text.replace(" ", SPACE))))
-        return np.array([self.begin], "<u4").tobytes() + body + np.array([self.end], "<u4").tobytes()
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """All ids of each text with begin and end, as little-endian unsigned 32-bit integers.
+
+        Each different cut is looked up once.
+        """
+        cuts = [self._cuts.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        ids, before = ids_of_chunks(pa.array(chain.from_iterable(cuts), pa.string()), self.cache)
+        ends, content = before[np.cumsum([0, *map(len, cuts)])] * 4, ids.tobytes()
+        first, last = (np.array([i], "<u4").tobytes() for i in (self.begin, self.end))
+        return [first + content[a:b] + last for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
     def decode(self, ids: bytes) -> str:
         """Text of ids: pieces and fallback bytes joined, without the space put before the text."""
@@ -200,9 +207,17 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", output:
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         codec = load_codec(shared.value)
-        return pa.array((codec.encode(t.as_py()) for t in texts), pa.binary())
-
-    return docs.withColumn(output, encoded(F.col(text)))
+        found, waiting, chars = [], [], 0
+        for text in texts:
+            waiting.append(text.as_py())
+            chars += len(waiting[-1] or "")
+            if chars >= TOGETHER_CHARS:
+                found += codec.encode_all(waiting)
+                waiting, chars = [], 0
+        return pa.array(found + codec.encode_all(waiting), pa.binary())
+
+    # Otherwise the planner repeats the encoding wherever a later step uses its result.
+    return docs.withColumn(output, encoded.asNondeterministic()(F.col(text)))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "piece_ids", output: str = "text") -> DataFrame:

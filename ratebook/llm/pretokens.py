@@ -12,6 +12,10 @@ from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Chunks longer than this are encoded each time: they hardly ever repeat.
 MAX_CACHED_CHARS = 64
 MAX_CACHED_CHUNKS = 400_000
@@ -19,7 +23,7 @@ _KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
 
 
 # A full stop or comma that forms one run of signs with the sign before it.
-_SIGN_RUN = re.compile(r"(?:[^\w\s]|_)[.,]")
+_SIGN_RUN = re.compile(r"[.,](?<=(?:[^\w\s]|_)[.,])")
 
 
 def chunks(text: str) -> list[str]:
@@ -32,11 +36,16 @@ def chunks(text: str) -> list[str]:
     """
     if any(c in text for c in _KEPT_CONTROLS):
         return [c for c in re.split("[ \n\t\r]+", text) if c]
+    return _separated(text).split()
+
+
+def _separated(text: str) -> str:
+    """A Western text in lower case, with spaces around the full stops and commas at word ends."""
     if "<|" not in text and _is_western(text):
         text = text.lower()
         if not _SIGN_RUN.search(text):
             text = text.replace(". ", " . ").replace(", ", " , ").replace(".\n", " . ")
-    return text.split()
+    return text
 
 
 def _is_western(text: str) -> bool:
@@ -146,3 +155,38 @@ def id_cache(content: bytes) -> ChunkCache:
 def encode(text: str | None, ids: ChunkCache) -> bytes:
     """Ids of a whole text as little-endian unsigned 32-bit integers; null counts as empty."""
     return b"".join(map(ids.__getitem__, chunks(text))) if text else b""
+
+
+# White space that Python cuts at, besides plain spaces.
+_OTHER_SPACES = re.compile("[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+
+
+def encode_all(texts: list[str | None], ids: ChunkCache) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts one after another, and the number of ids of each; the same as ``encode``.
+
+    Each different chunk is looked up once.
+    """
+    lists = pc.split_pattern(pa.array([_spaced(t) if t else "" for t in texts], pa.string()), " ")
+    found, before = ids_of_chunks(lists.flatten(), ids)
+    return found, np.diff(before[lists.offsets.to_numpy()])
+
+
+def ids_of_chunks(found: pa.StringArray, ids: ChunkCache) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of many chunks one after another, and the number of ids before each chunk and at the end.
+
+    Empty chunks have no ids.
+    """
+    coded = found.dictionary_encode()
+    known = [ids[c] if c else b"" for c in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
+    lengths, number = np.fromiter(map(len, known), np.int64, len(known)) // 4, coded.indices.to_numpy()
+    starts, taken = np.cumsum(lengths) - lengths, lengths[number]
+    before = np.append(0, np.cumsum(taken))
+    places = np.arange(before[-1]) + np.repeat(starts[number] - before[:-1], taken)
+    return np.frombuffer(b"".join(known), "<u4")[places], before
+
+
+def _spaced(text: str) -> str:
+    """``text`` with single spaces between its chunks, or more."""
+    if any(c in text for c in _KEPT_CONTROLS):
+        return " ".join(chunks(text))
+    return _OTHER_SPACES.sub(" ", _separated(text))

@@ -19,18 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm.entropy import Block, decode_block, encode_block, make_table, scaled_frequencies
-from ratebook.llm.pretokens import encode, id_cache, load_tokenizer
+from ratebook.llm.pretokens import encode_all, id_cache, load_tokenizer
 from ratebook.llm.runtime import read_local_file, ship_package
 from ratebook.sources.sinks import scratch_path
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 19
 OUTPUT_BYTES = 1 << 24
+TOGETHER_CHARS = 1 << 21
 
 _PLAIN = pa.schema([
     ("part", pa.int32()), ("block", pa.int32()), ("start_in_part", pa.int64()), ("n_tokens", pa.int64()),
-    ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())])
-_PLAIN_SQL = "part int, block int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
+    ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("counts", pa.binary()), ("ids", pa.binary())])
+_PLAIN_SQL = ("part int, block int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, "
+              "counts binary, ids binary")
 _CODED = pa.schema([
     ("words", pa.binary()), ("checksum", pa.int64()),
     ("checkpoints", pa.list_(pa.struct([("step", pa.int32()), ("position", pa.int64()), ("states", pa.binary())])))])
@@ -43,29 +45,54 @@ def _table(frequency: bytes):
     return make_table(np.frombuffer(frequency, "<i8"))
 
 
-def _plain_blocks(docs: DataFrame, tokenizer, end_id: int, text: str) -> DataFrame:
-    """Blocks of whole documents in ascending doc_id order, their ids not yet coded."""
-    end = np.array([end_id], "<u4").tobytes()
+def _id_type(size: int) -> str:
+    """The shortest type for ids below ``size``."""
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
+def _plain_blocks(docs: DataFrame, tokenizer, size: int, end_id: int, text: str) -> DataFrame:
+    """Blocks of whole documents in ascending doc_id order, their ids not yet coded, and the count of each id."""
 
     def pack(batches):
         known, part = id_cache(tokenizer.value), TaskContext.get().partitionId()
-        doc_ids, found, waiting, start, block = [], [], 0, 0, 0
+        doc_ids, lengths, found, start, block = [], [], [], 0, 0
 
         def finish():
-            nonlocal waiting, start, block
-            row = (part, block, start, waiting, list(doc_ids), [len(t) // 4 for t in found], b"".join(found))
-            start, block, waiting = start + waiting, block + 1, 0
-            doc_ids.clear()
-            found.clear()
+            nonlocal start, block
+            ids = np.concatenate(found)
+            counts = np.bincount(ids, minlength=size).astype("<i4").tobytes()
+            row = (part, block, start, len(ids), list(doc_ids), list(lengths), counts, ids.astype(_id_type(size)).tobytes())
+            start, block = start + len(ids), block + 1
+            for waiting in (doc_ids, lengths, found):
+                waiting.clear()
             return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, _PLAIN)], schema=_PLAIN)
 
-        for batch in batches:
-            for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+        def texts_together():
+            """Some documents at a time, so that long ones don't add up."""
+            for batch in batches:
+                rows, chars = [], 0
+                for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    rows.append((doc_id, value.as_py()))
+                    chars += len(rows[-1][1] or "")
+                    if chars >= TOGETHER_CHARS:
+                        yield rows
+                        rows, chars = [], 0
+                if rows:
+                    yield rows
+
+        for rows in texts_together():
+            ids, counts = encode_all([t for _, t in rows], known)
+            ends = np.cumsum(counts)
+            ids, ends, first = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1), 0
+            for (doc_id, _), count, end in zip(rows, (counts + 1).tolist(), ends.tolist()):
                 doc_ids.append(doc_id)
-                found.append(encode(value.as_py(), known) + end)
-                waiting += len(found[-1]) // 4
-                if waiting >= BLOCK_TOKENS:
+                lengths.append(count)
+                if sum(map(len, found)) + end - first >= BLOCK_TOKENS:
+                    found.append(ids[first:end])
+                    first = end
                     yield finish()
+            if first < len(ids):
+                found.append(ids[first:])
         if found:
             yield finish()
 
@@ -79,13 +106,13 @@ def _count_ids(blocks: DataFrame, size: int) -> np.ndarray:
     def count(batches):
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                counts += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=size)
+            for block in batch.column(0):
+                counts += np.frombuffer(block.as_buffer(), "<i4")
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": pa.array(seen, pa.int64()), "n": pa.array(counts[seen], pa.int64())})
 
     counts = np.zeros(size, np.int64)
-    for row in blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in blocks.select("counts").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row["id"]] = row["n"]
     return counts
 
@@ -102,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     content = read_local_file(tokenizer_path)
     size = max(load_tokenizer(content).get_vocab_size(with_added_tokens=True), end_id + 1)
     plain_path = scratch_path(spark, "plain-ids")
-    _plain_blocks(docs, spark.sparkContext.broadcast(content), end_id, text).write.option("compression", "zstd").parquet(plain_path)
+    _plain_blocks(docs, spark.sparkContext.broadcast(content), size, end_id, text).write.option("compression", "zstd").parquet(plain_path)
     plain = spark.read.schema(_PLAIN_SQL).parquet(plain_path)
     frequency = scaled_frequencies(_count_ids(plain, size))
     spark.createDataFrame(pa.table({"id": pa.array(range(size), pa.int64()), "frequency": pa.array(frequency)})).coalesce(1) \
@@ -112,13 +139,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     @F.arrow_udf(f"struct<{_CODED_SQL}>")
     def coded(blocks: pa.Array) -> pa.Array:
         table, rows = _table(shared.value), []
-        for ids in blocks:
-            block = encode_block(np.frombuffer(ids.as_buffer(), "<u4"), table)
+        for value in blocks:
+            ids = np.frombuffer(value.as_buffer(), _id_type(size)).astype("<u4")
+            block = encode_block(ids, table)
             marks = [dict(zip(("step", "position", "states"), c)) for c in block.checkpoints]
-            rows.append((block.words, crc32(ids.as_buffer()), marks))
+            rows.append((block.words, crc32(ids), marks))
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 3, _CODED)], fields=list(_CODED))
 
-    (plain.withColumn("coded", coded(F.col("ids"))).select(*[c for c in plain.columns if c != "ids"], "coded.*")
+    (plain.withColumn("coded", coded(F.col("ids"))).select(*[c for c in plain.columns if c not in ("counts", "ids")], "coded.*")
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
 

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.llm import decontamination, entropy, fingerprints, language, page_text, pieces, simhash, token_counts, token_files
+from ratebook.llm import (decontamination, entropy, fingerprints, language, page_text, pieces, pretokens, simhash, token_counts,
+                          token_files)
 from ratebook.llm.page_layouts import MAIN, made_page
 from ratebook.llm.runtime import read_local_file, tokenizer_file
 from ratebook.sources.sinks import scratch_path
@@ -47,8 +48,7 @@ def test_pieces_equal_the_library_and_decode():
     library, codec, rng = SentencePieceProcessor(model_proto=content), pieces.load_codec(content), random.Random(5)
     parts = ["a", "the", " the", "ing", " ", "  ", "\n", "é", "中", "😀", "==", "--", ".", "xx", "\t", "1"]
     texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choices(parts, k=rng.randint(1, 15))) for _ in range(3000)]
-    for text in texts:
-        ids = codec.encode(text)
+    for text, ids in zip(texts, codec.encode_all(texts)):
         expected = library.encode(text, add_bos=True, add_eos=True)
         assert np.frombuffer(ids, "<u4").tolist() == expected
         assert codec.decode(ids) == library.decode(expected)
@@ -209,3 +209,15 @@ def test_page_text_on_unseen_layouts(spark):
             "</article><footer>&copy; site</footer>")
     rows = page_text.extract_main_text(spark.createDataFrame([(page,), (None,), ("",)], "html string")).collect()
     assert [r["text"] for r in rows] == ["T & t\nOne two\nThree four", "", ""]
+
+
+def test_ids_of_many_texts_equal_those_of_each():
+    content, rng = read_local_file(tokenizer_file("word_bpe_49k.json")), random.Random(9)
+    parts = ["The", " cat", ".", ",", " ", "  ", "\n", "\t", "\x0b", "\x0c", "\x1c", "\x85", "\xa0", "　", "é", "中", "<|", "1", "_", "'s"]
+    texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(5000)]
+    ids, lengths = pretokens.encode_all(texts, pretokens.id_cache(content))
+    library = pretokens.load_tokenizer(content)
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert lengths.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+    assert [len(a) for a in pretokens.encode_all([], pretokens.id_cache(content))] == [0, 0]
