@@ -68,7 +68,7 @@ def number_within_groups(df: DataFrame, group: str | Sequence[str], order: Seque
     Null group values form groups of their own. ``tiebreak`` columns, together with the row
     identity, must make the sort key unique, so a group can be split between
     partitions; rows equal in ``order`` take their positions in tiebreak order.
-    With ``weight`` (a non-negative integer column) the result is instead the
+    With ``weight`` (a whole-number or decimal column) the result is instead the
     running total of the weights up to and including the row.
     """
     spark = df.sparkSession
@@ -77,7 +77,7 @@ def number_within_groups(df: DataFrame, group: str | Sequence[str], order: Seque
     groups = [group] if isinstance(group, str) else list(group)
     within = [*order, *[F.col(c).asc_nulls_first() for c in tiebreak], *[F.col(c).asc() for c in identity_columns(df)]]
     ordered = (df.withColumn("_g", F.struct(*groups))
-               .withColumn("_w", F.col(weight).cast("long") if weight else F.lit(1).cast("long"))
+               .withColumn("_w", F.col(weight) if weight else F.lit(1).cast("long"))
                .repartitionByRange(n, F.col("_g").asc_nulls_first(), *within).checkpoint(eager=True))
     parts = ordered.withColumn("_part", F.spark_partition_id())
     so_far = Window.partitionBy("_part", "_g").orderBy(*within).rowsBetween(Window.unboundedPreceding, 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators import rating, timelines
+from ratebook.operators import knowledge, rating, timelines
 from ratebook.operators.rating import standard_sources
 from ratebook.sources.sinks import scratch_path
 from ratebook.sources.versioned import commit_version
@@ -33,6 +33,13 @@ def rate_payments_month_bucketed(spark: SparkSession, data_dir: str) -> DataFram
     return rating.rate_payments(t.payments, t.custom_pricing, t.default_pricing, bucket="month")
 
 
+def price_as_known_on(spark: SparkSession, data_dir: str, known_at: str | None = None) -> DataFrame:
+    """Each payment's price by the records of one moment, by default of its own arrival, beside today's."""
+    t = _tables(spark, data_dir)
+    moment = F.lit(known_at) if known_at else F.col("ingested_at")
+    return knowledge.prices_as_known(t.payments, t.custom_pricing, t.default_pricing, t.pricing_updates, moment)
+
+
 def payment_fees_from_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating by the wall-clock calendar date of payment_ts instead of payment_date."""
     t = _tables(spark, data_dir)
@@ -209,3 +216,45 @@ SELECT p.payment_id, p.total_volume, w.src AS priority_name, w.pricing_id, w.sta
          AS DECIMAL(30,6)) AS total_fee, COALESCE(w.ties, 0) AS tied_rules
 FROM payments p LEFT JOIN w ON w.payment_id = p.payment_id
 """
+
+# For each payment, the last change of each matching rule by its arrival, and the last of all.
+PRICE_AS_KNOWN_ON_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, ingested_at, customer_id, payment_method_id, payment_date
+           FROM payments WHERE payment_id IS NOT NULL),
+feed AS (
+  SELECT pricing_id, changed_at, update_id, op, customer_id, payment_method_id, starts_at, ends_at, fixed_rate, variable_rate
+  FROM pricing_updates
+  UNION ALL
+  SELECT pricing_id, NULL, NULL, 'stored', customer_id, payment_method_id, starts_at, ends_at, fixed_rate, variable_rate
+  FROM custom_pricing),
+moments AS (SELECT 'known' AS side, * FROM p UNION ALL SELECT 'current', * FROM p),
+-- Only changes of rules that ever had the payment's keys can matter.
+touched AS (SELECT DISTINCT customer_id, payment_method_id, pricing_id FROM feed
+            WHERE customer_id IS NOT NULL AND payment_method_id IS NOT NULL),
+states AS (
+  SELECT m.side, m.payment_id, m.ingested_at, m.payment_date, m.customer_id AS c, m.payment_method_id AS pm, f.*
+           EXCLUDE (changed_at, update_id)
+  FROM moments m JOIN touched t ON t.customer_id = m.customer_id AND t.payment_method_id = m.payment_method_id
+  JOIN feed f ON f.pricing_id = t.pricing_id AND (f.changed_at IS NULL OR m.side = 'current' OR f.changed_at <= m.ingested_at)
+  QUALIFY row_number() OVER (PARTITION BY m.side, m.payment_id, m.ingested_at, f.pricing_id
+                             ORDER BY f.changed_at DESC NULLS LAST, f.update_id DESC NULLS LAST) = 1),
+candidates AS (
+  SELECT side, payment_id, ingested_at, 1 AS priority, 'custom_pricing' AS source, starts_at, ends_at, fixed_rate, variable_rate
+  FROM states WHERE op <> 'delete' AND customer_id = c AND payment_method_id = pm
+    AND starts_at <= payment_date AND payment_date < COALESCE(ends_at, DATE '9999-12-31')
+  UNION ALL
+  SELECT m.side, m.payment_id, m.ingested_at, 2, 'default_pricing', d.starts_at, d.ends_at, d.fixed_rate, d.variable_rate
+  FROM moments m JOIN default_pricing d ON d.payment_method_id = m.payment_method_id
+   AND d.starts_at <= m.payment_date AND m.payment_date < COALESCE(d.ends_at, DATE '9999-12-31')),
+w AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (
+    PARTITION BY side, payment_id, ingested_at ORDER BY priority, starts_at DESC, COALESCE(ends_at, DATE '9999-12-31') DESC,
+      fixed_rate DESC NULLS LAST, variable_rate DESC NULLS LAST) = 1)
+SELECT p.payment_id, p.ingested_at, k.source AS known_source, k.fixed_rate AS known_fixed_rate,
+       k.variable_rate AS known_variable_rate, n.source AS current_source, n.fixed_rate AS current_fixed_rate,
+       n.variable_rate AS current_variable_rate,
+       k.fixed_rate IS DISTINCT FROM n.fixed_rate OR k.variable_rate IS DISTINCT FROM n.variable_rate AS repriced
+FROM p LEFT JOIN w k ON k.side = 'known' AND k.payment_id = p.payment_id AND k.ingested_at = p.ingested_at
+LEFT JOIN w n ON n.side = 'current' AND n.payment_id = p.payment_id AND n.ingested_at = p.ingested_at
+"""

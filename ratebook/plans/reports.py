@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import distribution, fees, reporting
+from ratebook.operators import distribution, fees, graduated, ingest, lifetimes, reporting, timelines
 from ratebook.operators.rating import add_fees, price_payments, standard_sources
+from ratebook.plans.ingest import LOAD_PAYMENTS_SQL
 from ratebook.plans.rating import WINNERS_SQL
 from ratebook.sources.tables import PricingTables
 
 
+# Day on which prices still in force are looked at, unless told otherwise.
+LIFETIME_DATE = "2024-12-31"
+
+
 def _rated(t: PricingTables) -> DataFrame:
     """Every payments row with its own columns, the winning rule and the fees."""
     return add_fees(price_payments(t.payments, standard_sources(t.custom_pricing, t.default_pricing)))
@@ -20,6 +25,18 @@ def tiered_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.tiered_fees(t.payments, t.volume_tiers)
 
 
+def graduated_tier_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fees of cleaned payments whose monthly volume runs through the method's volume bands."""
+    t = PricingTables(spark, data_dir)
+    return graduated.graduated_tier_fees(ingest.load_payments(t.payments)[0], t.volume_tiers)
+
+
+def price_lifetime_curves(spark: SparkSession, data_dir: str, as_of: str = LIFETIME_DATE) -> DataFrame:
+    """How long negotiated prices last, by payment method and customer segment."""
+    t = PricingTables(spark, data_dir)
+    return lifetimes.price_lifetime_curves(timelines.normalise_timeline(t.custom_pricing), t.merchant_accounts, as_of)
+
+
 def fees_with_min_and_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     t = PricingTables(spark, data_dir)
     return fees.apply_fee_limits(_rated(t), t.fee_limits)
@@ -237,3 +254,28 @@ SELECT cohort, months_since_signing, any_value(accounts) AS accounts, count(DIST
        CAST(sum(total_fee_eur) AS DECIMAL(38,6)) AS fees_eur
 FROM r JOIN n USING (cohort) GROUP BY 1, 2
 """
+
+# Volume is cut at all band ends of the method; each part has one winning band on a given day.
+GRADUATED_TIER_FEES_SQL = f"""
+WITH p AS (
+  SELECT *, sum(total_volume) OVER (PARTITION BY customer_id, payment_method_id, currency, date_trunc('month', payment_date)
+                                    ORDER BY payment_date, payment_ts NULLS LAST, payment_id) AS after
+  FROM ({LOAD_PAYMENTS_SQL}) c),
+s AS (SELECT *, after - total_volume AS before, least(after, after - total_volume) AS low,
+             greatest(after, after - total_volume) AS high FROM p),
+e AS (SELECT payment_method_id, volume_from AS v FROM volume_tiers
+      UNION SELECT payment_method_id, volume_to FROM volume_tiers WHERE volume_to IS NOT NULL),
+i AS (SELECT payment_method_id, v AS i_low, lead(v) OVER (PARTITION BY payment_method_id ORDER BY v) AS i_high FROM e),
+f AS (
+  SELECT s.payment_id, (least(s.high, COALESCE(i_high, s.high)) - greatest(s.low, i_low)) AS part, t.variable_rate
+  FROM s JOIN i ON i.payment_method_id = s.payment_method_id AND i_low < s.high AND (i_high IS NULL OR i_high > s.low)
+  JOIN volume_tiers t ON t.payment_method_id = s.payment_method_id AND t.starts_at <= s.payment_date
+   AND s.payment_date < COALESCE(t.ends_at, DATE '9999-12-31')
+   AND t.volume_from <= i_low AND (t.volume_to IS NULL OR i_low < t.volume_to)
+  QUALIFY row_number() OVER (PARTITION BY s.payment_id, i_low ORDER BY t.tier_no DESC, t.starts_at DESC) = 1),
+g AS (SELECT payment_id, sum(CAST(part AS DECIMAL(28,2)) * variable_rate) AS fee FROM f GROUP BY payment_id)
+SELECT s.payment_id, customer_id, payment_method_id, payment_date, currency, total_volume,
+       CAST(before AS DECIMAL(28,2)) AS volume_before, CAST(after AS DECIMAL(28,2)) AS volume_after,
+       CAST(CASE WHEN after < before THEN -1 ELSE 1 END * COALESCE(fee, 0) AS DECIMAL(38,6)) AS graduated_fee
+FROM s LEFT JOIN g ON g.payment_id = s.payment_id
+"""

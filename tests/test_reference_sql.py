@@ -10,7 +10,7 @@ from tests.oracle import assert_same
 QUERIES = [
     (rating, ["rate_payments", "custom_pricing_matches", "default_pricing_matches", "active_pricing",
               "payment_fee_breakdown", "payment_fees_from_timestamps", "rate_payments_with_partner_overrides",
-              "payment_pricing_trace"]),
+              "payment_pricing_trace", "price_as_known_on"]),
     (changes, ["pricing_timeline", "detect_pricing_changes", "pricing_changes_tiebreak", "pricing_changes_as_of",
                "pricing_changes_fixed_only", "pricing_changes_null_safe", "qc_noop_changes",
                "pricing_change_features", "top_customers_by_yearly_changes", "changes_near_contract_anniversary",
@@ -24,7 +24,7 @@ QUERIES = [
                "qc_multi_match_per_source", "qc_negative_fees", "qc_payment_duplicates", "qc_unknown_methods",
                "audit_pricing_quality", "qc_partner_overlaps", "qc_partner_gaps", "qc_fee_limit_overlaps",
                "qc_tier_band_gaps", "qc_fx_missing_days", "qc_ledger_unknown_customers"]),
-    (reports, ["tiered_fees", "fees_with_min_and_cap", "latest_fx_rates", "fees_in_base_currency",
+    (reports, ["tiered_fees", "graduated_tier_fees", "fees_with_min_and_cap", "latest_fx_rates", "fees_in_base_currency",
                "monthly_fee_revenue", "customer_fee_statement", "reconcile_billing_ledger",
                "pricing_coverage_by_method", "effective_rate_by_customer", "payment_volume_outliers_by_customer",
                "negotiated_discount_by_customer", "fee_revenue_by_signing_cohort"]),
