@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Names of parameter types in tool descriptions, and what a parsed JSON value calls them.
 JSON_TYPES = {
     "string": "^STRING$",
-    "integer": "^BIGINT$",
+    "integer": "^(BIGINT|DOUBLE|DECIMAL.*)$",
     "number": "^(BIGINT|DOUBLE|DECIMAL.*)$",
     "boolean": "^BOOLEAN$",
     "array": "^ARRAY.*$",
@@ -34,11 +34,16 @@ def _argument_errors(arguments: Column, parameters: Column) -> Column:
     expected = F.coalesce(F.map_keys(parameters), F.array().cast("array<string>"))
 
     def wrong(name: Column) -> Column:
-        kind = F.call_function("schema_of_variant", F.element_at(parsed, name))
+        value = F.element_at(parsed, name)
+        kind = F.call_function("schema_of_variant", value)
+        # Whole numbers may be written with a point or an exponent.
+        whole = (F.element_at(parameters, name)["type"] != "integer") | F.when(
+            kind == "DOUBLE", F.try_variant_get(value, "$", "double") == F.floor(F.try_variant_get(value, "$", "double")).cast("double")
+        ).otherwise(F.try_variant_get(value, "$", "string").rlike(r"^-?[0-9]+([.]0*)?$"))
         pattern = F.lit(None).cast("string")
         for word, found in JSON_TYPES.items():
             pattern = F.when(F.element_at(parameters, name)["type"] == word, found).otherwise(pattern)
-        return ~F.coalesce(F.call_function("rlike", kind, pattern), F.lit(False))
+        return ~F.coalesce(F.call_function("rlike", kind, pattern) & whole, F.lit(False))
 
     missing = F.filter(F.array_except(expected, given), lambda n: F.element_at(parameters, n)["required"])
     unknown = F.array_except(given, expected)
@@ -63,7 +68,8 @@ def format_conversations(messages: DataFrame, tools: DataFrame) -> DataFrame:
     call even where it arrived before. ``status`` is ``message``, ``call``,
     ``invalid call``, ``result``, or ``orphan`` for a result whose call is missing. If an
     identifier was used for several calls, its results belong to the first. Repeated
-    messages stay. ``line`` has sorted keys, no blanks, and no null fields.
+    messages stay. ``line`` has sorted keys, no blanks, and no null fields; arguments that
+    are not valid JSON are kept in it as a string.
     """
     messages = messages.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments")
     is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
@@ -89,7 +95,8 @@ def format_conversations(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.lit("message").alias("status"))
 
     step = F.when(F.col("status") == "message", 0).when(is_call, 1).otherwise(2)
-    line = F.to_json(F.struct(F.call_function("try_parse_json", F.col("arguments")).alias("arguments"), "call_id",
+    parsed = F.coalesce(F.call_function("try_parse_json", F.col("arguments")), F.col("arguments").cast("variant"))
+    line = F.to_json(F.struct(parsed.alias("arguments"), "call_id",
                               F.col("text").alias("content"), "role", "tool"))
     return plain.union(calls).union(results).select(
         "conv_id", F.struct(F.col("after").alias("turn"), step.alias("step"), F.col("turn").alias("arrived")).alias("place"),

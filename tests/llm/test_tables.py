@@ -41,3 +41,16 @@ def test_chat_lines(spark):
     assert found[1]["line"] == '{"arguments":{"a":1,"b":2},"call_id":"c1","role":"assistant","tool":"add"}'
     assert json.loads(found[0]["line"]) == {"content": "hi", "role": "user"}
     assert format_conversations(messages, tools).count() == len(rows)
+
+
+def test_calls_keep_malformed_arguments_and_accept_whole_numbers(spark):
+    tools = spark.createDataFrame([("add", "n", "integer", True)], "tool string, parameter string, type string, required boolean")
+    # Made-up calls; the first two are broken on purpose.
+    given = ['{"n": 1', '{"n": 1, "n": 2}', '{"n": 1.0}', '{"n": 100000000000000000000}', '{"n": 1e3}', '{"n": 1.5}', '{"n": "1"}', None]
+    calls = spark.createDataFrame([(1, i, "assistant", None, str(i), "add", a) for i, a in enumerate(given)],
+                                  "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string")
+    rows = {int(r["call_id"]): r for r in format_conversations(calls, tools).collect()}
+    assert [i for i, r in rows.items() if r["status"] == "call"] == [2, 3, 4]
+    assert [json.loads(rows[i]["line"])["arguments"] for i in (0, 1)] == given[:2]
+    assert all(rows[i]["errors"] == ["malformed arguments"] for i in (0, 1))
+    assert format_conversations(calls.where("false"), tools.where("false")).collect() == []
