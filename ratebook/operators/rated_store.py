@@ -1,24 +1,29 @@
-"""A stored table of rated payments that a run updates only where something changed.
+"""Stored rated payments and monthly revenue that runs only add to.
 
-The table holds one row per payment_id in one folder per month. Every run that changes it
-writes the affected months anew into a folder of its own, beside the rules it rated with,
-and then commits a small list that names the current folder of each month. Readers follow
-that list, so they see all of a run or nothing of it, months without a change keep their
-files, and a run that stopped midway is simply repeated.
+The payments are one Parquet table, partitioned by month. A run appends a row for each payment
+whose stored row is no longer right, and a row that takes a payment out of a month it has left.
+The latest row of a payment in a month counts, so a reader of one month reads that month's files
+alone, and files without a change stay as they are.
+
+Every row also holds the values that it replaces. The revenue totals add the new values of the
+rows since their last update and take away the replaced ones, without reading older payments.
+
+Each run compares what is stored with what should be. So a run that stopped midway, even while
+its files were moved into place, is simply repeated.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratebook.operators.matching import RULE_FIELDS
 from ratebook.operators.rating import CUSTOMER_KEYS, METHOD_KEYS, add_fees, price_payments, standard_sources
-from ratebook.sources.versioned import commit_version, committed_versions
+from ratebook.sources.sinks import checkpoint_root
 
 INPUTS = ("payment_id", "customer_id", "payment_method_id", "payment_date", "total_volume", "ingested_at")
 REPORTED = ("payment_date", "total_volume", "total_fixed_fee", "total_variable_fee", "total_fee")
@@ -28,31 +33,41 @@ STORED = T.StructType([
     T.StructField("total_volume", T.DecimalType(18, 2)), T.StructField("ingested_at", T.TimestampType()),
     T.StructField("total_fixed_fee", T.DecimalType(10, 4)), T.StructField("total_variable_fee", T.DecimalType(29, 6)),
     T.StructField("total_fee", T.DecimalType(30, 6))])
-MONTHS = "month string, folder string, rules string"
+COUNTED = T.StructType([f for f in STORED if f.name in ("payment_method_id", "total_volume", "total_fee")])
+LOG = T.StructType([*STORED, T.StructField("present", T.BooleanType()), T.StructField("replaced", COUNTED),
+                    T.StructField("refresh_status", T.StringType()), T.StructField("run", T.IntegerType()), T.StructField("month", T.StringType())])
+UNDATED = "undated"
+TOTALS = ("month date, payment_method_id string, payments long, volume decimal(38,2), fees decimal(38,6), "
+          "volumes long, fee_values long, run int")
 
 
 def month_name(day: Column | str) -> Column:
-    """Folder name of a day's month; payments without a date share one."""
-    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
+    """Name of a day's month in the stored table; payments without a date share one."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(UNDATED))
+
 
+def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table, or an empty one before its first row."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-def _current(spark: SparkSession, root: str) -> tuple[int, dict[str, str], str | None]:
-    """Committed version, folder of each month, and the rules of the last run (one row per month)."""
-    versions = committed_versions(spark, f"{root}/months")
-    if not versions:
-        return 0, {}, None
-    rows = spark.read.schema(MONTHS).parquet(versions[-1][1]).collect()
-    return versions[-1][0], {r["month"]: r["folder"] for r in rows}, rows[0]["rules"]
 
+def _last_run(table: DataFrame) -> int:
+    return table.agg(F.max("run")).first()[0] or 0
 
-def _read(spark: SparkSession, folders: dict[str, str], months: Collection[str] | None = None) -> DataFrame:
-    paths = [f"{folder}/month={m}" for m, folder in sorted(folders.items()) if months is None or m in months]
-    return spark.read.schema(STORED).parquet(*paths) if paths else spark.createDataFrame([], STORED)
+
+def _held(log: DataFrame) -> DataFrame:
+    """The latest row of each payment in each month that it has not left."""
+    return (log.groupBy("payment_id", "month").agg(F.max(F.struct("run", "present", *STORED.fieldNames()[1:])).alias("_row"))
+            .select("payment_id", "month", "_row.*").where("present"))
 
 
 def read_rated(spark: SparkSession, root: str, months: Collection[str] | None = None) -> DataFrame:
     """The stored payments, or only those of some months ("2024-05"), whose files alone are read."""
-    return _read(spark, _current(spark, root)[1], months)
+    log = _read(spark, f"{root}/payments", LOG)
+    return _held(log if months is None else log.where(F.col("month").isin(*months))).select(*STORED.fieldNames())
 
 
 def _latest(payments: DataFrame) -> DataFrame:
@@ -71,49 +86,101 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     return counted.where(F.col("n") != 0).select(*keys).distinct()
 
 
+def _log_rows(rated: DataFrame, stored: DataFrame, run: int) -> DataFrame:
+    """What to append: rated payments that differ from their stored rows, and months that a payment has left."""
+    columns = STORED.fieldNames()
+    both = rated.join(stored, "payment_id", "left").withColumn("_month", month_name("payment_date"))
+    old = F.col("_last")
+    reported = F.struct(*REPORTED).eqNullSafe(F.struct(*[old[c] for c in REPORTED]))
+    status = F.when(old.isNull(), "new").when(~reported, "changed").otherwise("unchanged")
+    replaced = F.get(F.filter("_months", lambda m: m["month"] == F.col("_month")), F.lit(0))
+    left = F.transform(F.filter("_months", lambda m: m["month"] != F.col("_month")),
+                       lambda m: F.struct(m["month"].alias("month"), F.lit(False).alias("present"), m.alias("old")))
+    rows = F.concat(F.array(F.struct(F.col("_month").alias("month"), F.lit(True).alias("present"), replaced.alias("old"))),
+                    F.coalesce(left, F.array().cast(_left_type(stored))))
+    same = F.struct(*columns[1:]).eqNullSafe(F.struct(*[F.col(f"_r.old.{c}") for c in columns[1:]]))
+    return (both.withColumn("refresh_status", status).withColumn("_r", F.explode(rows))
+            .where(~F.col("_r.present") | F.col("_r.old").isNull() | ~same)
+            .select(*columns, "_r.present", F.when(F.col("_r.old").isNotNull(), F.struct(*[F.col(f"_r.old.{c}") for c in COUNTED.names])).alias("replaced"),
+                    "refresh_status", F.lit(run).alias("run"), "_r.month"))
+
+
+def _left_type(stored: DataFrame) -> str:
+    """Type of the list of months that a payment has left."""
+    return f"array<struct<month: string, present: boolean, old: {stored.schema['_months'].dataType.elementType.simpleString()}>>"
+
+
 def refresh(spark: SparkSession, root: str, arrivals: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:
-    """Bring the table at ``root`` up to date; returns the rows it changed, with a refresh_status.
+    """Bring the payments stored at ``root`` up to date; returns the rows it changed, with a refresh_status.
 
     Rated anew are payments that arrived later than their stored row, and stored payments
     whose customer and method, or method, have other rules than in the last run. The table
     then equals one built from nothing. Status is 'new', 'changed' (another date, volume or
-    fee) or 'unchanged' (only other values differ). Without any difference nothing is committed.
+    fee) or 'unchanged' (only other values differ). Without any difference nothing is written.
     """
-    root = root.rstrip("/")
-    version, folders, rules = _current(spark, root)
-    stored = _read(spark, folders)
-    known = stored.select("payment_id", F.col("ingested_at").alias("_known"))
-    due = (_latest(arrivals).join(known, "payment_id", "left")
-           .where(F.col("_known").isNull() | (F.col("ingested_at") > F.col("_known"))).select(*INPUTS))
-    run = f"{root}/run-{uuid.uuid4().hex}"
-    for name, table, keys in (("custom", custom, CUSTOMER_KEYS), ("default", default, METHOD_KEYS)):
-        table.select(*keys, *RULE_FIELDS).write.parquet(f"{run}/rules/{name}")
-        if rules:
-            touched = changed_keys(spark.read.parquet(f"{rules}/{name}"), spark.read.parquet(f"{run}/rules/{name}"), keys)
-            due = due.unionByName(stored.join(touched, list(keys), "left_semi").select(*INPUTS))
+    checkpoint_root(spark)
+    columns, log = STORED.fieldNames(), _read(spark, f"{root}/payments", LOG)
+    held = _held(log)
+    stored = held.groupBy("payment_id").agg(F.max(F.struct("run", *columns[1:])).alias("_last"),
+                                            F.collect_list(F.struct("month", *columns[1:])).alias("_months"))
+    due = (_latest(arrivals).join(stored, "payment_id", "left")
+           .where(F.col("_last").isNull() | (F.col("ingested_at") > F.col("_last.ingested_at"))).select(*INPUTS))
+    # After a run that stopped midway a payment may still be in a month that it has left.
+    due = due.unionByName(stored.where(F.size("_months") > 1).select("payment_id", *[F.col(f"_last.{c}").alias(c) for c in INPUTS[1:]]))
+    renewed = []
+    for name, rules, keys in (("custom", custom, CUSTOMER_KEYS), ("default", default, METHOD_KEYS)):
+        rules, path = rules.select(*keys, *RULE_FIELDS), f"{root}/rules/{name}"
+        known = _read(spark, path, T.StructType([*rules.schema, T.StructField("run", T.IntegerType())]))
+        last = _last_run(known)
+        touched = changed_keys(known.where(F.col("run") == last), rules, keys).checkpoint(eager=True)
+        if not touched.isEmpty():
+            renewed.append((rules.withColumn("run", F.lit(last + 1)), path))
+            due = due.unionByName(held.join(touched, list(keys), "left_semi").select(*INPUTS))
 
-    columns = STORED.fieldNames()
     rated = add_fees(price_payments(_latest(due), standard_sources(custom, default))).select(*columns)
-    both = rated.join(stored.select("payment_id", F.struct(*columns).alias("_old")), "payment_id", "left")
-    same = [F.col(c).eqNullSafe(F.col(f"_old.{c}")) for c in columns]
-    reported = F.struct(*REPORTED).eqNullSafe(F.struct(*[F.col(f"_old.{c}") for c in REPORTED]))
-    status = F.when(F.col("_old").isNull(), "new").when(~reported, "changed").otherwise("unchanged")
-    differing = F.col("_old").isNull()
-    for test in same:
-        differing = differing | ~test
-    (both.where(differing)
-     .select(*columns, status.alias("refresh_status"), month_name("payment_date").alias("_month"),
-             F.when(F.col("_old").isNotNull(), month_name("_old.payment_date")).alias("_old_month"))
-     .write.parquet(f"{run}/changes"))
-    changes = spark.read.parquet(f"{run}/changes")
-
-    months = {r["m"] for r in changes.select(F.explode(F.array("_month", "_old_month")).alias("m")).distinct().collect()} - {None}
-    if months:
-        kept = _read(spark, folders, months).join(changes.select("payment_id"), "payment_id", "left_anti")
-        (kept.unionByName(changes.select(*columns)).withColumn("month", month_name("payment_date"))
-         .repartitionByRange("month", "payment_id").write.partitionBy("month").parquet(f"{run}/payments"))
-        written = spark.read.schema("month string").parquet(f"{run}/payments").distinct().collect()
-        current = {m: f for m, f in folders.items() if m not in months} | {r["month"]: f"{run}/payments" for r in written}
-        commit_version(spark, spark.createDataFrame([(m, f, f"{run}/rules") for m, f in sorted(current.items())], MONTHS)
-                       .coalesce(1), f"{root}/months", after=version)
-    return changes.drop("_month", "_old_month")
+    changes = _log_rows(rated, stored, _last_run(log) + 1).checkpoint(eager=True)
+    if not changes.isEmpty():
+        changes.repartitionByRange("month", "payment_id").write.mode("append").partitionBy("month").parquet(f"{root}/payments")
+    for rules, path in renewed:  # last, so that a run that stopped before rates these payments again
+        rules.write.mode("append").partitionBy("run").parquet(path)
+    return changes.where("present").select(*columns, "refresh_status")
+
+
+def refresh_revenue(spark: SparkSession, root: str) -> None:
+    """Correct the monthly revenue totals stored at ``root`` by the payments that changed since their last update.
+
+    Only totals that change are written, together in one small file, so all of an update
+    counts or nothing.
+    """
+    totals = _read(spark, f"{root}/revenue", TOTALS)
+    log = _read(spark, f"{root}/payments", LOG).where(F.col("run") > _last_run(totals))
+    added = F.when(F.col("present"), F.struct(F.lit(1).alias("sign"), *COUNTED.names))
+    taken = F.when(F.col("replaced").isNotNull(), F.struct(F.lit(-1).alias("sign"), *[F.col(f"replaced.{c}") for c in COUNTED.names]))
+    month = F.when(F.col("month") != UNDATED, F.to_date(F.concat("month", F.lit("-01"))))
+    rows = log.select(month.alias("month"), "run", F.explode(F.array_compact(F.array(added, taken))).alias("r")).select("month", "run", "r.*")
+    changes = (rows.groupBy("month", "payment_method_id").agg(
+        F.sum("sign").alias("payments"), F.sum(F.col("sign") * F.col("total_volume")).alias("volume"),
+        F.sum(F.col("sign") * F.col("total_fee")).cast("decimal(38,6)").alias("fees"),
+        F.sum(F.when(F.col("total_volume").isNotNull(), F.col("sign")).otherwise(0)).alias("volumes"),
+        F.sum(F.when(F.col("total_fee").isNotNull(), F.col("sign")).otherwise(0)).alias("fee_values"), F.max("run").alias("run"))
+        .where("payments != 0 or volumes != 0 or fee_values != 0 or volume != 0 or fees != 0").withColumn("_changed", F.lit(True)))
+    sums = [F.sum(F.coalesce(c, F.lit(0))).cast(t).alias(c) for c, t in (
+        ("payments", "long"), ("volume", "decimal(38,2)"), ("fees", "decimal(38,6)"), ("volumes", "long"), ("fee_values", "long"))]
+    corrected = (_current_totals(totals).withColumn("_changed", F.lit(False)).unionByName(changes).groupBy("month", "payment_method_id")
+                 .agg(*sums, F.max("run").alias("run"), F.max("_changed").alias("_changed")).where("_changed").drop("_changed")
+                 .checkpoint(eager=True))
+    if not corrected.isEmpty():
+        corrected.coalesce(1).write.mode("append").parquet(f"{root}/revenue")
+
+
+def _current_totals(totals: DataFrame) -> DataFrame:
+    values = [c for c in totals.columns if c not in ("month", "payment_method_id", "run")]
+    return (totals.groupBy("month", "payment_method_id").agg(F.max(F.struct("run", *values)).alias("_row"))
+            .select("month", "payment_method_id", "_row.*"))
+
+
+def read_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, volume and fees of each month and method; sums without any value are null."""
+    return _current_totals(_read(spark, f"{root}/revenue", TOTALS)).where("payments > 0").select(
+        "month", "payment_method_id", "payments", F.when(F.col("volumes") > 0, F.col("volume")).cast("decimal(28,2)").alias("volume"),
+        F.when(F.col("fee_values") > 0, F.col("fees")).alias("fees"))

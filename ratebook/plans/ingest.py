@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,17 +106,43 @@ def refresh_rated_payments(spark: SparkSession, data_dir: str, cutoff: str = DEF
 
     Returns the stored table after the second step, with what it did to each payment.
     """
-    t = PricingTables(spark, data_dir)
     root = output_root or scratch_path(spark, "rated-payments")
-    arrived_later = F.col("ingested_at") >= F.lit(cutoff).cast("timestamp")
-    rated_store.refresh(spark, root, t.payments.where(~arrived_later), t.custom_pricing, t.default_pricing)
-    merged = ingest.merge_pricing_updates(t.custom_pricing, t.pricing_updates)
-    changes = rated_store.refresh(spark, root, t.payments.where(arrived_later), merged, t.default_pricing)
+    for changes in _refreshes(spark, data_dir, cutoff, root):
+        pass
     return (rated_store.read_rated(spark, root).join(changes.select("payment_id", "refresh_status"), "payment_id", "left")
             .select("payment_id", "payment_date", "total_volume", "total_fixed_fee", "total_variable_fee", "total_fee",
                     F.coalesce("refresh_status", F.lit("unchanged")).alias("refresh_status")))
 
 
+def _refreshes(spark: SparkSession, data_dir: str, cutoff: str, root: str) -> Iterator[DataFrame]:
+    """The changed payments of two runs: up to ``cutoff``, and with the rest and the change feed."""
+    t = PricingTables(spark, data_dir)
+    arrived_later = F.col("ingested_at") >= F.lit(cutoff).cast("timestamp")
+    yield rated_store.refresh(spark, root, t.payments.where(~arrived_later), t.custom_pricing, t.default_pricing)
+    merged = ingest.merge_pricing_updates(t.custom_pricing, t.pricing_updates)
+    yield rated_store.refresh(spark, root, t.payments.where(arrived_later), merged, t.default_pricing)
+
+
+def incremental_fee_revenue(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                            output_root: str | None = None) -> DataFrame:
+    """Monthly revenue per method after the second of two runs, and by how much that run corrected it.
+
+    The totals are stored, and each run corrects only those of payments that it changed.
+    """
+    root = output_root or scratch_path(spark, "fee-revenue")
+    totals = []
+    for _ in _refreshes(spark, data_dir, cutoff, root):
+        rated_store.refresh_revenue(spark, root)
+        # Spark takes two reads of one folder for the same table, so each state is kept as it is now.
+        totals.append(rated_store.read_revenue(spark, root).checkpoint(eager=True))
+    before, after = totals[0].alias("b"), totals[1].alias("a")
+    same = F.col("a.month").eqNullSafe(F.col("b.month")) & F.col("a.payment_method_id").eqNullSafe(F.col("b.payment_method_id"))
+    change = {c: F.coalesce(F.col(f"a.{c}"), F.lit(0)) - F.coalesce(F.col(f"b.{c}"), F.lit(0)) for c in ("payments", "volume", "fees")}
+    return after.join(before, same, "left").select("a.*", change["payments"].alias("payments_change"),
+                                                   change["volume"].cast("decimal(29,2)").alias("volume_change"),
+                                                   change["fees"].cast("decimal(38,6)").alias("fees_change"))
+
+
 # Reference SQL (DuckDB dialect).
 
 LOAD_PAYMENTS_SQL = """
@@ -237,3 +265,27 @@ FROM ({after}) n LEFT JOIN ({before}) o ON o.payment_id = n.payment_id
 
 
 REFRESH_RATED_PAYMENTS_SQL = _refreshed_sql("2024-12-01 00:00:00+00")
+
+
+def _revenue_sql(cutoff: str) -> str:
+    """Both states rated from nothing and added up."""
+    from ratebook.plans.rating import RATE_PAYMENTS_SQL
+    last = "QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY ingested_at DESC) = 1"
+    totals = f"""
+SELECT CAST(date_trunc('month', p.payment_date) AS DATE) AS month, p.payment_method_id, count(*) AS payments,
+       CAST(sum(p.total_volume) AS DECIMAL(28,2)) AS volume, CAST(sum(r.total_fee) AS DECIMAL(38,6)) AS fees
+FROM payments p JOIN ({RATE_PAYMENTS_SQL}) r ON r.payment_id = p.payment_id GROUP BY 1, 2
+"""
+    before = f"WITH payments AS (SELECT * FROM payments WHERE payment_id IS NOT NULL AND ingested_at < TIMESTAMPTZ '{cutoff}' {last}) {totals}"
+    after = (f"WITH payments AS (SELECT * FROM payments WHERE payment_id IS NOT NULL {last}), "
+             f"custom_pricing AS ({UPSERT_CUSTOM_PRICING_FROM_UPDATES_SQL}) {totals}")
+    return f"""
+SELECT a.*, a.payments - COALESCE(b.payments, 0) AS payments_change,
+       CAST(COALESCE(a.volume, 0) - COALESCE(b.volume, 0) AS DECIMAL(29,2)) AS volume_change,
+       CAST(COALESCE(a.fees, 0) - COALESCE(b.fees, 0) AS DECIMAL(38,6)) AS fees_change
+FROM ({after}) a LEFT JOIN ({before}) b
+  ON a.month IS NOT DISTINCT FROM b.month AND a.payment_method_id IS NOT DISTINCT FROM b.payment_method_id
+"""
+
+
+INCREMENTAL_FEE_REVENUE_SQL = _revenue_sql("2024-12-01 00:00:00+00")

@@ -1,4 +1,4 @@
-"""Parquet tables that change only by adding folders: numbered versions and batch attempts.
+"""Parquet tables that change only by adding folders with numbered versions.
 
 Versioned table: ``<root>/v<number>-<token>/`` folders, each a complete copy of
 the table. A version counts once the file ``<root>/v<number>.commit`` names its
@@ -8,10 +8,6 @@ re-running it ends with the same table, and no earlier version is modified. The
 file can be created only once, so of two jobs that write the same version the
 second fails instead of hiding what the first has done.
 
-Batch output: ``<root>/batch=<id>/attempt-<token>/``. A micro-batch replayed
-after a restart writes a new attempt with the same rows; readers take one
-committed attempt per batch. ``compact_batches`` gathers all batches so far in
-``<root>/upto=<id>/attempt-<token>/``, which readers then take instead of them.
 Nothing is ever deleted or overwritten.
 """
 
@@ -24,9 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _COMMIT = re.compile(r"^v(\d{8})\.commit$")
-_BATCH = re.compile(r"^batch=(\d+)$")
-_UPTO = re.compile(r"^upto=(\d+)$")
-_ATTEMPT = re.compile(r"^attempt-([0-9a-f]+)$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -35,20 +28,6 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def _committed_children(spark: SparkSession, root: str, pattern: re.Pattern) -> list[tuple[str, str]]:
-    """(matched key, path) of committed child folders of ``root`` whose name matches ``pattern``."""
-    fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        match = pattern.match(status.getPath().getName())
-        if status.isDirectory() and match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((match.group(1), status.getPath().toString()))
-    return found
-
-
 def _children(spark: SparkSession, root: str, pattern: re.Pattern) -> list[tuple[str, str]]:
     fs, jvm = _fs(spark, root)
     base = jvm.org.apache.hadoop.fs.Path(root)
@@ -105,45 +84,6 @@ def commit_version(spark: SparkSession, df: DataFrame, root: str, after: int | N
     return path
 
 
-def write_attempt(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write one attempt of micro-batch ``batch_id`` under ``root``; returns its path."""
-    path = f"{root.rstrip('/')}/batch={batch_id}/attempt-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All batches under ``root``, one committed attempt each (replays hold the same rows)."""
-    paths = [path for _, path in _current_batches(spark, root)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def _current_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(last batch id, path) of the newest compaction, if any, and of every later batch."""
-    def first_attempt(path: str) -> str | None:
-        return min((p for _, p in _committed_children(spark, path, _ATTEMPT)), default=None)
-
-    found = []
-    for upto, path in sorted(_children(spark, root, _UPTO), key=lambda c: -int(c[0])):
-        if attempt := first_attempt(path):
-            found.append((int(upto), attempt))
-            break
-    done = found[0][0] if found else -1
-    later = sorted((int(b), path) for b, path in _children(spark, root, _BATCH) if int(b) > done)
-    return found + [(b, attempt) for b, path in later if (attempt := first_attempt(path))]
-
-
-def compact_batches(spark: SparkSession, root: str, schema: StructType) -> None:
-    """Gather all batches written so far, so that reading no longer visits each one's folder.
-
-    To be run between two runs of the stream, for instance daily. Readers see the same rows.
-    """
-    current = _current_batches(spark, root)
-    if len(current) > 1:
-        path = f"{root.rstrip('/')}/upto={current[-1][0]}/attempt-{uuid.uuid4().hex}"
-        spark.read.schema(schema).parquet(*[p for _, p in current]).write.mode("errorifexists").parquet(path)
-
-
 def read_current_of_each(spark: SparkSession, root: str, pattern: str,
                          schema: StructType | None = None) -> DataFrame | None:
     """Union of the current versions of the versioned tables in the child folders matching ``pattern``."""

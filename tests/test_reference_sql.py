@@ -29,7 +29,7 @@ QUERIES = [
                "pricing_coverage_by_method", "effective_rate_by_customer", "payment_volume_outliers_by_customer",
                "negotiated_discount_by_customer", "fee_revenue_by_signing_cohort"]),
     (ingest, ["load_payments", "upsert_custom_pricing_from_updates", "active_price_snapshot",
-              "rerate_payments_after_updates", "pricing_audit_trail", "refresh_rated_payments"]),
+              "rerate_payments_after_updates", "pricing_audit_trail", "refresh_rated_payments", "incremental_fee_revenue"]),
     (streams, ["stream_rate_payments", "stream_dedupe_payments", "stream_daily_fee_totals"]),
 ]
 

@@ -1,7 +1,11 @@
-"""Tables that jobs write: versions, batches, rated payments kept current, and the daily run."""
+"""Tables that jobs write: versions, rated payments and revenue kept current, and the daily run."""
 
 from __future__ import annotations
 
+import os
+from datetime import date
+from decimal import Decimal as D
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -9,9 +13,7 @@ from pyspark.sql import functions as F
 from ratebook.operators import rated_store
 from ratebook.plans import changes, rating
 from ratebook.plans.refresh import run_daily_refresh
-from ratebook.sources.versioned import (
-    commit_version, compact_batches, latest_version, read_batches, read_current, write_attempt,
-)
+from ratebook.sources.versioned import commit_version, read_current
 from tests import fixtures as fx
 
 
@@ -27,39 +29,57 @@ def test_of_two_commits_of_one_version_the_second_fails(spark, scratch):
     assert read_current(spark, scratch).count() == 3
 
 
-def test_compacted_batches_hold_the_same_rows(spark, scratch):
-    for batch in range(3):
-        write_attempt(spark.range(batch * 10, batch * 10 + 5), scratch, batch)
-    write_attempt(spark.range(0, 5), scratch, 0)  # a replay
-    schema = spark.range(1).schema
-    before = _rows(read_batches(spark, scratch, schema))
-    compact_batches(spark, scratch, schema)
-    assert _rows(read_batches(spark, scratch, schema)) == before
-    assert all("upto=2" in f for f in read_batches(spark, scratch, schema).inputFiles())
-    write_attempt(spark.range(90, 92), scratch, 3)
-    assert read_batches(spark, scratch, schema).count() == len(before) + 2
+def _files(folder):
+    return sorted(f"{d}/{f}" for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet"))
 
 
 def test_refresh_rates_anew_only_what_changed(spark, scratch):
     payments, custom, default = fx.payments_df(spark), fx.custom_df(spark), fx.default_df(spark)
     first = rated_store.refresh(spark, f"{scratch}/a", payments, custom, default)
     assert {r["refresh_status"] for r in first.collect()} == {"new"}
-    january = rated_store.read_rated(spark, f"{scratch}/a", ["2024-01"]).inputFiles()
-    assert january and all("month=2024-01" in f for f in january)
+    rated_store.refresh_revenue(spark, f"{scratch}/a")
+    january = _files(f"{scratch}/a/payments/month=2024-01")
+    plan = rated_store.read_rated(spark, f"{scratch}/a", ["2024-01"])._jdf.queryExecution().toString()
+    assert january and "PartitionFilters: [isnotnull(month" in plan
 
     # Customer A's price from March on changes, and a payment arrives.
     dearer = fx.custom_df(spark, [(*r[:5], "0.50", r[6]) if r[0] == 2 else r for r in fx.CUSTOM_ROWS])
     late = fx.payments_df(spark, [("p99", "A", "card", "2024-05-02", "10.00")])
     second = rated_store.refresh(spark, f"{scratch}/a", late, dearer, default)
     assert _rows(second.select("payment_id", "refresh_status")) == [("p4", "changed"), ("p99", "new")]
-    assert rated_store.read_rated(spark, f"{scratch}/a", ["2024-01"]).inputFiles() == january
+    assert _files(f"{scratch}/a/payments/month=2024-01") == january
 
     rated_store.refresh(spark, f"{scratch}/b", payments.unionByName(late), dearer, default)
     assert _rows(rated_store.read_rated(spark, f"{scratch}/a")) == _rows(rated_store.read_rated(spark, f"{scratch}/b"))
 
-    version = latest_version(spark, f"{scratch}/a/months")
+    for root in ("a", "b"):
+        rated_store.refresh_revenue(spark, f"{scratch}/{root}")
+    revenue = _rows(rated_store.read_revenue(spark, f"{scratch}/a"))
+    assert revenue == _rows(rated_store.read_revenue(spark, f"{scratch}/b"))
+    may = {(r["month"], r["payment_method_id"]): tuple(r)[2:] for r in rated_store.read_revenue(spark, f"{scratch}/a").collect()}
+    assert may[date(2024, 5, 1), "card"] == (1, D("10.00"), D("0.65"))  # 0.50 and 1.5 % of 10
+
+    files = _files(f"{scratch}/a")
     assert rated_store.refresh(spark, f"{scratch}/a", late, dearer, default).count() == 0
-    assert latest_version(spark, f"{scratch}/a/months") == version
+    rated_store.refresh_revenue(spark, f"{scratch}/a")
+    assert _files(f"{scratch}/a") == files
+
+
+def test_a_stopped_run_is_repaired_by_the_next(spark, scratch):
+    """The run stopped while its files were moved into place: the payment is in its new month, and still in the old one."""
+    custom, default = fx.custom_df(spark), fx.default_df(spark)
+    rated_store.refresh(spark, scratch, fx.payments_df(spark, [("p1", "A", "card", "2024-01-15", "100.00")]), custom, default)
+    rated_store.refresh_revenue(spark, scratch)
+    moved = fx.payments_df(spark, [("p1", "A", "card", "2024-03-15", "100.00")]).withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 DAY"))
+    rated_store.refresh(spark, scratch, moved, custom, default)
+    for path in _files(f"{scratch}/payments/month=2024-01"):
+        if not spark.read.parquet(path).where("not present").isEmpty():
+            os.remove(path)
+    assert rated_store.read_rated(spark, scratch).count() == 2
+    rated_store.refresh(spark, scratch, moved, custom, default)
+    rated_store.refresh_revenue(spark, scratch)
+    assert [r["payment_date"] for r in rated_store.read_rated(spark, scratch).collect()] == [date(2024, 3, 15)]
+    assert [tuple(r)[:3] for r in rated_store.read_revenue(spark, scratch).collect()] == [(date(2024, 3, 1), "card", 1)]
 
 
 def test_a_resent_payment_moves_to_its_new_month(spark, scratch):
