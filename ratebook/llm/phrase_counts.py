@@ -8,7 +8,7 @@ weighted by how often it occurs. A chunk also holds the first words of the next
 context: sequences that reach across the border are counted there, and none is counted twice.
 
 Most sequences are rare. A first look at the dictionary adds up their counts by hash in a table
-of fixed size, and a second one counts exactly those whose sums are high enough. Rare sequences
+of limited size, and a second one counts exactly those whose sums are high enough. Rare sequences
 that share a sum with others are counted as well, and dropped at the end.
 """
 
@@ -31,10 +31,12 @@ LONGEST = 4
 #: Pieces of more words than this are cut at trigger words, one word in so many.
 WHOLE_WORDS = 16
 TRIGGER_EVERY = 16
-#: Bits of the table of frequent words (16 MB), and places of the table of sums, in pages.
+#: Bits of the table of frequent words: 16 MB.
 WORD_BITS = 1 << 27
-SUMS, PAGE = 1 << 24, 1 << 16
-TABLES_JOINED = 16
+#: The table of sums has a place for each word of all texts, within these bounds, and is kept in pages.
+FEWEST_SUMS, MOST_SUMS, PAGE = 1 << 20, 1 << 29, 1 << 16
+TABLES_JOINED = 256
+SUMS_TOGETHER = 1 << 22
 #: Text that a task looks at together.
 TOGETHER_BYTES = 1 << 22
 
@@ -138,6 +140,11 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("grp", "phrase").agg(F.sum("f").alias("f")))
 
 
+def _listed(table: bytes, places: np.ndarray) -> np.ndarray:
+    """Whether the bits at some places are set."""
+    return (np.frombuffer(table, np.uint8)[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _word_table(words: DataFrame) -> bytes:
     """A bit for each word, at the hash of its group and itself."""
     place = F.xxhash64("grp", "phrase").bitwiseAND(F.lit(WORD_BITS - 1))
@@ -156,9 +163,8 @@ def _chunk_dictionary(docs: DataFrame, frequent: bytes) -> DataFrame:
     def counted(name: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
         words = Words(pc.split_pattern(normalised(_strings(table, 1)), "\n").flatten())
         hashes = words.hashes(xxh64_intdigest(name, _SEED))
-        place = hashes & np.uint64(WORD_BITS - 1)
-        listed = np.frombuffer(shared.value, np.uint8)[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-        found, context = cut_into_chunks(words, listed.astype(bool), hashes >> np.uint64(32) & np.uint64(TRIGGER_EVERY - 1) == 0)
+        listed = _listed(shared.value, (hashes & np.uint64(WORD_BITS - 1)).astype(np.int64))
+        found, context = cut_into_chunks(words, listed, hashes >> np.uint64(32) & np.uint64(TRIGGER_EVERY - 1) == 0)
         different = (pa.table({"chunk": found, "context": pa.array(context, pa.int32()), "n": np.ones(len(found), np.int64)})
                      .group_by(["chunk", "context"]).aggregate([("n", "sum")]).combine_chunks())
         for batch in different.select(["chunk", "context", "n_sum"]).to_batches():
@@ -179,86 +185,91 @@ class Chunks(Words):
         self.weight = np.where(np.arange(len(self.text)) < (ends - context)[self.text], n[self.text], 0)
         self.seed = xxh64_intdigest(group, _SEED)
 
-    def sequences(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(size, whether a sequence of that size begins at a word, its place in the table of sums)."""
+    def sequences(self, sums: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(size, whether a sequence of that size begins at a word, its place in a table of so many sums)."""
         hashes = self.hashes(self.seed)[self.number]
         mixed = hashes
         for size in range(2, LONGEST + 1):
             mixed = (mixed[:-1] ^ mixed[:-1] >> np.uint64(29)) * _MIX + hashes[size - 1:]
-            yield size, self.text[size - 1:] == self.text[:len(mixed)], ((mixed * _MIX) >> np.uint64(40)).astype(np.int64)
+            yield size, self.text[size - 1:] == self.text[:len(mixed)], ((mixed * _MIX) >> np.uint64(65 - sums.bit_length())).astype(np.int64)
+
 
+def _added_up(pairs: np.ndarray, least: int) -> np.ndarray:
+    """One pair for each place. A pair is a place times 2 ** 32 and its sum, which need not go beyond ``least``."""
+    pairs = np.sort(pairs)
+    places = pairs >> np.uint64(32)
+    first = np.flatnonzero(np.diff(places, prepend=np.uint64(1 << 32)))
+    sums = np.add.reduceat(pairs & np.uint64((1 << 32) - 1), first) if len(first) else first.astype(np.uint64)
+    return places[first] << np.uint64(32) | np.minimum(sums, np.uint64(least))
 
-def _joined_tables(tables: list[dict], least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of one page of several tables, where not zero; they need not go beyond ``least``."""
+
+def _page_sums(tables: list[dict], sum_type: np.dtype, least: int) -> np.ndarray:
+    """Sums of one page of several tables, up to ``least``."""
     page = np.zeros(PAGE, np.int64)
     for t in tables:
-        page[np.frombuffer(t["places"], "<u2")] += np.frombuffer(t["sums"], "<i4")
-    places = np.flatnonzero(page)
-    return places, np.minimum(page[places], least)
+        page[np.frombuffer(t["places"], "<u2")] += np.frombuffer(t["sums"], sum_type)
+    return np.minimum(page, least)
 
 
-def _high_sums(dictionary: DataFrame, least: int) -> np.ndarray:
-    """For each place of the table of sums, whether the sequences there occur ``least`` times together."""
-    columns = "part int, page int, places binary, sums binary"
+def _high_sums(dictionary: DataFrame, least: int, size: int) -> bytes:
+    """A bit for each place of the table of sums: whether the sequences there occur ``least`` times together."""
+    sum_type = np.min_scalar_type(least)
 
     def add(batches):
-        sums = np.zeros(SUMS, np.int32)
+        waiting = [np.zeros(0, np.uint64)]
 
         def counted(name: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
             found = Chunks(name, table)
-            for _, here, places in found.sequences():
-                np.add.at(sums, places[here], np.minimum(found.weight[:len(here)][here], least).astype(np.int32))
-            np.minimum(sums, least, out=sums)
+            for _, here, places in found.sequences(size):
+                here = here & (found.weight[:len(here)] > 0)
+                waiting.append(places[here].astype(np.uint64) << np.uint64(32) | np.minimum(found.weight[:len(here)][here], least).astype(np.uint64))
+            if sum(map(len, waiting[1:])) > max(SUMS_TOGETHER, len(waiting[0])):
+                waiting[:] = [_added_up(np.concatenate(waiting), least)]
             return iter(())
 
         yield from _together(batches, counted)
-        for page, values in enumerate(sums.reshape(-1, PAGE)):
-            if len(places := np.flatnonzero(values)):
-                yield pa.record_batch({
-                    "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "page": pa.array([page], pa.int32()),
-                    "places": pa.array([places.astype("<u2").tobytes()], pa.binary()), "sums": pa.array([values[places].astype("<i4").tobytes()], pa.binary())})
+        pairs = _added_up(np.concatenate(waiting), least)
+        places, sums = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64((1 << 32) - 1)).astype(sum_type)
+        pages, first = np.unique(places // PAGE, return_index=True)
+        ends = [*first[1:].tolist(), len(places)]
+        yield pa.record_batch({
+            "part": pa.array([TaskContext.get().partitionId()] * len(pages), pa.int32()), "page": pa.array(pages, pa.int32()),
+            "places": pa.array([(places[a:b] % PAGE).astype("<u2").tobytes() for a, b in zip(first.tolist(), ends)], pa.binary()),
+            "sums": pa.array([sums[a:b].tobytes() for a, b in zip(first.tolist(), ends)], pa.binary())})
 
     @F.arrow_udf("struct<places: binary, sums: binary>")
     def joined(groups: pa.Array) -> pa.Array:
-        rows = [_joined_tables(g.as_py(), least) for g in groups]
-        return pa.StructArray.from_arrays([pa.array([p.astype("<u2").tobytes() for p, _ in rows], pa.binary()),
-                                           pa.array([s.astype("<i4").tobytes() for _, s in rows], pa.binary())], ["places", "sums"])
+        pages = [_page_sums(g.as_py(), sum_type, least) for g in groups]
+        return pa.StructArray.from_arrays([pa.array([np.flatnonzero(p).astype("<u2").tobytes() for p in pages], pa.binary()),
+                                           pa.array([p[p > 0].astype(sum_type).tobytes() for p in pages], pa.binary())], ["places", "sums"])
 
     @F.arrow_udf("binary")
     def high(groups: pa.Array) -> pa.Array:
-        found = []
-        for g in groups:
-            page = np.zeros(PAGE, bool)
-            places, sums = _joined_tables(g.as_py(), least)
-            page[places[sums >= least]] = True
-            found.append(np.packbits(page).tobytes())
-        return pa.array(found, pa.binary())
-
-    tables, parts = dictionary.mapInArrow(add, columns), dictionary.rdd.getNumPartitions()
-    listed = F.collect_list(F.struct("places", "sums")).alias("tables")
+        return pa.array([np.packbits(_page_sums(g.as_py(), sum_type, least) >= least, bitorder="little").tobytes() for g in groups], pa.binary())
+
+    tables = dictionary.mapInArrow(add, "part int, page int, places binary, sums binary")
+    listed, parts = F.collect_list(F.struct("places", "sums")).alias("tables"), dictionary.rdd.getNumPartitions()
     while parts > TABLES_JOINED:
         tables = (tables.groupBy(F.floor(F.col("part") / TABLES_JOINED).cast("int").alias("part"), "page").agg(listed)
                   .select("part", "page", joined("tables").alias("t")).select("part", "page", "t.*"))
         parts = -(-parts // TABLES_JOINED)
-    result = np.zeros((SUMS // PAGE, PAGE), bool)
+    result = np.zeros((size // PAGE, PAGE // 8), np.uint8)
     for row in tables.groupBy("page").agg(listed).select("page", high("tables").alias("high")).collect():
-        result[row["page"]] = np.unpackbits(np.frombuffer(row["high"], np.uint8))
-    return result.ravel()
+        result[row["page"]] = np.frombuffer(row["high"], np.uint8)
+    return result.tobytes()
 
 
-def _sequence_counts(dictionary: DataFrame, high_sums: np.ndarray) -> DataFrame:
+def _sequence_counts(dictionary: DataFrame, high_sums: bytes) -> DataFrame:
     """Exact counts of all sequences that may be frequent by their sums and those of their parts."""
-    shared = dictionary.sparkSession.sparkContext.broadcast(np.packbits(high_sums))
+    shared = dictionary.sparkSession.sparkContext.broadcast(high_sums)
 
     def count(batches):
-        high = np.unpackbits(shared.value).astype(bool)
-
         def counted(name: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
             found = Chunks(name, table)
             # Sequences in the context are looked at too: longer ones may reach into it.
             likely, ids, spelled = np.ones(len(found.number), bool), found.number.astype(np.int64), np.arange(len(found.different))[:, None]
-            for size, here, places in found.sequences():
-                likely = likely[:-1] & likely[1:] & high[places] & here
+            for size, here, places in found.sequences(8 * len(shared.value)):
+                likely = likely[:-1] & likely[1:] & here & _listed(shared.value, places)
                 at = np.flatnonzero(likely)
                 coded = pa.array(ids[at] * len(found.different) + found.number[at + size - 1]).dictionary_encode()
                 before, last = np.divmod(coded.dictionary.to_numpy(), max(len(found.different), 1))
@@ -295,6 +306,8 @@ def frequent_phrases(docs: DataFrame, least: int, group: str = "lang", text: str
     counts = stored(_word_counts(docs).where((F.col("f") >= least) | (F.col("phrase") == "")), "words")
     words = counts.where("phrase != ''")
     dictionary = stored(_chunk_dictionary(docs, _word_table(words)), "chunks")
-    longer = stored(_sequence_counts(dictionary, _high_sums(dictionary, least)).where(F.col("f") >= least), "phrases")
+    n_words = counts.where("phrase = ''").agg(F.sum("f")).first()[0] or 0
+    size = min(max(1 << n_words.bit_length(), FEWEST_SUMS), MOST_SUMS)
+    longer = stored(_sequence_counts(dictionary, _high_sums(dictionary, least, size)).where(F.col("f") >= least), "phrases")
     return (words.select("grp", F.lit(1).alias("size"), "phrase", "f").union(longer),
             counts.where("phrase = ''").select("grp", F.col("f").alias("n")))
