@@ -69,10 +69,15 @@ def candidates(payments: DataFrame, sources: Sequence[RuleSource], point: str =
     return out
 
 
-def candidate_order() -> list:
-    """Priority, then latest start, latest end, higher fixed and variable rate, nulls last."""
-    return [F.col("priority_id").asc(), F.col("starts_at").desc_nulls_last(),
-            open_end("ends_at").desc_nulls_last(), F.col("fixed_rate").desc_nulls_last(),
+def candidate_order(tiebreak: str | None = None) -> list:
+    """Priority, then latest start, latest end, higher fixed and variable rate, nulls last.
+
+    With ``tiebreak``, the highest value of that column decides between equal starts instead.
+    """
+    latest = [F.col("priority_id").asc(), F.col("starts_at").desc_nulls_last()]
+    if tiebreak:
+        return [*latest, F.col(tiebreak).desc_nulls_last()]
+    return [*latest, open_end("ends_at").desc_nulls_last(), F.col("fixed_rate").desc_nulls_last(),
             F.col("variable_rate").desc_nulls_last()]
 
 
@@ -82,18 +87,21 @@ def rank_candidates(matches: DataFrame) -> DataFrame:
     return matches.withColumn("rn", F.row_number().over(w))
 
 
-def ranked_candidates(payments: DataFrame, sources: Sequence[RuleSource]) -> DataFrame:
+def ranked_candidates(payments: DataFrame, sources: Sequence[RuleSource], tiebreak: str | None = None) -> DataFrame:
     """All candidates numbered per payment_id (null ids one group) by priority, then latest start.
 
+    ``tiebreak`` names a column of the rules, such as their surrogate key, whose highest value
+    comes first among equal starts.
+
     Numbering is spread over range partitions (``ranking.number_within_groups``),
     so a payment_id with a huge number of candidate rows, or the group of all
     null ids, is numbered by many tasks.
     """
     keyed = with_row_identity(payments)
     ident = identity_columns(keyed)
-    matches = candidates(keyed, sources, keep=(*PAYMENT_FIELDS, *ident), rule_id="pricing_id")
-    tiebreak = ["_rule_id", "customer_id", "payment_method_id", "payment_date", "total_volume"]
-    numbered = number_within_groups(matches, "payment_id", candidate_order(), tiebreak)
+    matches = candidates(keyed, sources, keep=(*PAYMENT_FIELDS, *ident), rule_id=tiebreak or "pricing_id")
+    rest = ["_rule_id", "customer_id", "payment_method_id", "payment_date", "total_volume"]
+    numbered = number_within_groups(matches, "payment_id", candidate_order(tiebreak and "_rule_id"), rest)
     return numbered.select(*PAYMENT_FIELDS, "starts_at", "ends_at", "fixed_rate", "variable_rate",
                            "priority_id", "priority_name", "rn")
 
