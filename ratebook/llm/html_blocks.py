@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+# Where a tag, comment or declaration begins, and the whole of it. Nothing is tried twice, so
+# that odd pages take no longer. A quote that never ends is taken for an ordinary character.
+_START = re.compile(r"<(?=[a-zA-Z!?]|/[a-zA-Z])")
+_TAG = re.compile(r"""<!--(?s:.*?)(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^'">]|"[^"]*+"|'[^']*+')*+)>""")
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Elements whose content is never text of the page.
 _HIDDEN = frozenset("script style noscript template title iframe object svg canvas textarea select option button".split())
@@ -22,10 +27,11 @@ _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "t
 
 
 class TextBlock(NamedTuple):
-    """A block's text, the names and marks of the elements around it, and its share of link text."""
+    """A block's text, the names and marks of the elements around it, their number, and its share of link text."""
 
     text: str
-    path: tuple[str, ...]
+    path: frozenset[str]
+    depth: int
     links: float
 
 
@@ -33,11 +39,13 @@ def text_blocks(html: str | None) -> list[TextBlock]:
     """Blocks with text, character references decoded and white space made single blanks.
 
     Unclosed and wrongly nested elements are closed where HTML would; scripts, styles,
-    comments and form controls are left out.
+    comments and form controls are left out. A tag that never ends takes the rest of the page.
     """
     html = html or ""
     found: list[TextBlock] = []
-    open_: list[tuple[str, tuple[str, ...]]] = []
+    # Each open element with all names and marks up to it; most elements add none and share their parent's.
+    open_: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]
+    times_open: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, hidden, at = 0, False, 0, 0
 
@@ -45,25 +53,28 @@ def text_blocks(html: str | None) -> list[TextBlock]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            path = tuple(mark for _, marks in open_ for mark in marks)
-            found.append(TextBlock(text, path, min(1.0, linked / len(text))))
+            found.append(TextBlock(text, *open_[-1][1:], min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
     def close(name: str) -> None:
         nonlocal hidden
-        while open_:
+        while len(open_) > 1:
             last = open_.pop()[0]
+            times_open[last] -= 1
             hidden -= last in _HIDDEN
             if last == name:
                 return
 
     while at < len(html):
-        tag = _TAG.search(html, at)
-        text = html[at:tag.start()] if tag else html[at:]
+        start = _START.search(html, at)
+        text = html[at:start.start()] if start else html[at:]
         if text and not hidden:
             parts.append(text)
             linked += len(text) if in_link else 0
+        if not start:
+            break
+        tag = _TAG.match(html, start.start()) or _PLAIN_TAG.match(html, start.start())
         if not tag:
             break
         at = tag.end()
@@ -79,16 +90,16 @@ def text_blocks(html: str | None) -> list[TextBlock]:
             if name == "hr":
                 finish()
             continue
-        if tag[3].endswith("/") and not ends and (name == "svg" or any(n == "svg" for n, _ in open_)):
+        if tag[3].endswith("/") and not ends and (name == "svg" or times_open["svg"]):
             continue  # Only in drawings does a slash end an element.
         if name not in _HIDDEN:
             finish()
             in_link = False
         if ends:
-            if any(n == name for n, _ in open_):
+            if times_open[name]:
                 close(name)
             continue
-        if open_ and open_[-1][0] in _ENDS.get(name, {"p"} if name not in _HIDDEN else ()):
+        if open_[-1][0] in _ENDS.get(name, {"p"} if name not in _HIDDEN else ()):
             close(open_[-1][0])
         if name in _RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
@@ -97,7 +108,9 @@ def text_blocks(html: str | None) -> list[TextBlock]:
         marks = [name]
         for a, b, c in _MARK.findall(tag[3]) if tag[3] else ():
             marks += [f".{w}" for w in re.split(r"[\s_-]+", (a or b or c).lower()) if w]
-        open_.append((name, tuple(marks)))
+        around, depth = open_[-1][1:]
+        open_.append((name, around if around.issuperset(marks) else around.union(marks), depth + len(marks)))
+        times_open[name] += 1
         hidden += name in _HIDDEN
     finish()
     return found

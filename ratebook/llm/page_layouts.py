@@ -53,8 +53,9 @@ def _other(rng: random.Random, kind: str) -> str:
         items = "".join(f'<li><a href="/x">{" ".join(_words(rng, 1, 4, usual))}</a></li>' for _ in range(rng.randint(2, 9)))
         return _box(rng.choice(boxes), items if rng.random() < 0.2 else f"<ul>{items}</ul>")
     blocks = [_sentence(_words(rng, 2, 40 if kind in ("comments", "notice") else 14, usual)) for _ in range(rng.randint(1, 5))]
-    tag = rng.choice(["p", "div", "h3", ""])
-    return _box(rng.choice(boxes), "".join(_box(tag, b) for b in blocks) if tag else blocks[0])
+    tag = rng.choice(["p", "div", "h3", "h4", "td", "dd", ""])
+    content = "".join(_box(tag, b) for b in blocks) if tag else blocks[0]
+    return _box(rng.choice(boxes), {"td": f"<table><tr>{content}</tr></table>", "dd": f"<dl>{content}</dl>"}.get(tag, content))
 
 
 def _main_text(rng: random.Random) -> str:
@@ -64,19 +65,35 @@ def _main_text(rng: random.Random) -> str:
             words[0] = f'<a href="/y">{words[0]}</a>'
         return f"<{tag}>{MAIN}{_sentence(words)}</{tag}>"
 
+    def table() -> str:
+        rows = [[block("th" if head else "td", 1, 6) for _ in range(width)] for width in [rng.randint(2, 4)] for head in (1, *[0] * rng.randint(1, 6))]
+        caption = block("caption", 2, 10) if rng.random() < 0.3 else ""
+        return _box("table", caption + "".join(_box("tr", "".join(cells)) for cells in rows))
+
+    def terms() -> str:
+        return _box("dl", "".join(block("dt", 1, 4) + block("dd", 2, 20) for _ in range(rng.randint(1, 6))))
+
+    def items() -> str:
+        return _box(rng.choice(["ul", "ol"]), "".join(block("li", 1, 15) for _ in range(rng.randint(2, 7))))
+
+    def figure() -> str:
+        return _box("figure", '<img src="/z">' + block("figcaption", 2, 20))
+
     parts = [block("h1", 1, 10)]
-    for _ in range(rng.randint(1, 60 if rng.random() < 0.08 else 14)):
+    for _ in range(rng.randint(1, rng.choices([14, 60, 400], [92, 7, 1])[0])):
         kind = rng.random()
-        if kind < 0.8:
+        if kind < 0.7:
             parts.append(block("p", 1, 80))
-        elif kind < 0.88:
-            parts.append(block("h2", 1, 8))
-        elif kind < 0.94:
-            parts.append(_box("ul", "".join(block("li", 2, 15) for _ in range(rng.randint(2, 5)))))
+        elif kind < 0.8:
+            parts.append(block(rng.choice(["h2", "h3", "h4"]), 1, 8))
+        elif kind < 0.84:
+            parts.append(block(rng.choice(["blockquote", "pre"]), 5, 30))
         else:
-            parts.append(block("blockquote", 5, 30))
+            parts.append(rng.choice([table, terms, items, items, figure])())
         if rng.random() < 0.06:
             parts.append(_other(rng, rng.choice(["advert", "form", "sidebar"])))
+    if rng.random() < 0.06:  # some texts say one thing over and over
+        parts += [block("p", 1, 6)] * rng.randint(10, 120)
     return _box(rng.choice(_MAIN_BOXES), "".join(parts))
 
 

@@ -25,7 +25,7 @@ PATH_SLOTS, WORD_SLOTS, FIGURES = 128, 64, 4
 INPUTS = PATH_SLOTS + WORD_SLOTS + FIGURES
 HIDDEN = 16
 TRAINING_PAGES = 1600
-EPOCHS = 6
+EPOCHS = 10
 PAGES_AT_ONCE = 64
 BLOCKS_AT_ONCE = 1 << 14
 
@@ -41,7 +41,7 @@ def block_vector(block: TextBlock) -> np.ndarray:
     words = block.text.lower().split()
     counts = np.bincount(np.fromiter(map(_slots.__getitem__, words), np.int64, len(words)), minlength=WORD_SLOTS)
     made[PATH_SLOTS:-FIGURES] = counts / np.sqrt((counts ** 2).sum())
-    made[-FIGURES:] = np.log1p(len(words)) / 4, block.links, len(block.path) / 10, block.text[-1] in ".!?…\"”»"
+    made[-FIGURES:] = np.log1p(len(words)) / 4, block.links, block.depth / 10, block.text[-1] in ".!?…\"”»"
     return made
 
 

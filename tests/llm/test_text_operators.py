@@ -209,6 +209,14 @@ def test_page_text_on_unseen_layouts(spark):
             "</article><footer>&copy; site</footer>")
     rows = page_text.extract_main_text(spark.createDataFrame([(page,), (None,), ("",)], "html string")).collect()
     assert [r["text"] for r in rows] == ["T & t\nOne two\nThree four", "", ""]
+    # Made-up articles with more than paragraphs in them.
+    parts = {"<table><caption>Sales</caption><tr><th>Year</th><th>Sum</th></tr><tr><td>2020</td><td>14</td></tr></table>": "Sales\nYear\nSum\n2020\n14",
+             "<dl><dt>Oak</dt><dd>A hard wood.</dd></dl>": "Oak\nA hard wood.", "<pre><code>print(1)</code></pre>": "print(1)",
+             "<figure><img src=x><figcaption>The old mill</figcaption></figure>": "The old mill", "<ol><li>Mix it<li>Bake it</ol>": "Mix it\nBake it"}
+    pages = [f"<body><nav><a href=/>Home</a></nav><article><h1>A report</h1><p>The first part of the text.</p>{part}<p>The last part of it.</p>"
+             "</article><footer><p>Copyright, all rights reserved</p></footer></body>" for part in parts]
+    assert page_text.main_texts(weights, pages) == [f"A report\nThe first part of the text.\n{t}\nThe last part of it." for t in parts.values()]
+    assert page_text.extract_main_text(spark.createDataFrame([], "html string")).collect() == []
 
 
 def test_ids_of_many_texts_equal_those_of_each():
