@@ -163,8 +163,8 @@ def test_exact_copies_of_short_benchmark_items(spark):
     items = ["What is 12 times 7?", "Tom has 5 apples and eats 2.", "12 + 7 = ?"]
     found = _leaks(spark, items, ["We ask: what is 12 times 7? Nobody knows", "Exercise Tom has 5 apples and eats 2. Next", "so 12 + 7 = 19",
                                   "What is 13 times 7?", "from 12 to 7, or 12 7"])
-    assert set(found) == {(0, 0), (1, 1), (2, 2)}
-    assert all(r["covered"] == 1 and not r["changed_values"] for r in found.values())
+    assert set(found) == {(0, 0), (1, 1), (2, 2), (3, 0)}
+    assert all(r["covered"] == 1 and r["changed_values"] == (doc == 3) for (doc, _), r in found.items())
 
 
 def test_benchmark_items_with_longer_names_and_more_words(spark):
