@@ -69,29 +69,44 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
-def fit(texts: list[str], languages: list[str], per_language: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Model from labelled texts; the first ``per_language`` texts of each are landmarks.
+def ngram_marks(text: Column) -> Column:
+    """``present_ngrams`` of a text column, one bit each; null without a letter."""
+
+    @F.arrow_udf("binary")
+    def marks(texts: pa.Array) -> pa.Array:
+        found = (present_ngrams(t.as_py()) for t in texts)
+        return pa.array([None if f is None else np.packbits(f > 0).tobytes() for f in found], pa.binary())
+
+    return marks(text)
+
+
+def _unpacked(marks: list[bytes]) -> np.ndarray:
+    rows = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), SLOTS // 8)
+    return _normalised(np.unpackbits(rows, axis=1).astype(np.float32))
+
+
+def fit(marks: list[bytes], languages: list[str], per_language: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """Model from the n-gram marks of labelled texts; the first ``per_language`` of each are landmarks.
 
     With very many languages each has fewer landmarks, but at least one.
     """
-    rows = [(t, lang) for t, lang in zip(texts, languages) if any(map(str.isalpha, t))]
-    known = tuple(sorted({lang for _, lang in rows}))
-    if not rows:
+    known = tuple(sorted(set(languages)))
+    if not marks:
         return LanguageModel((), np.zeros((SLOTS, 0), np.float32), np.zeros((0, 0), np.float32))
     number = {lang: i for i, lang in enumerate(known)}
-    labels = np.array([number[lang] for _, lang in rows])
+    labels = np.array([number[lang] for lang in languages])
     per_language = max(1, min(per_language, ALL_LANDMARKS // len(known)))
     chosen = np.concatenate([np.flatnonzero(labels == i)[:per_language] for i in range(len(known))])
-    landmarks = _normalised(np.stack([present_ngrams(rows[i][0]) for i in chosen]))
+    landmarks = _unpacked([marks[i] for i in chosen])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     usable = values > 1e-6 * values[-1]
     whiten = vectors[:, usable] / np.sqrt(values[usable])
     # Each language weighs the same, however many of its texts there are.
     share = 1 / np.bincount(labels)[labels]
     left, right = ridge * np.eye(whiten.shape[1]), np.zeros((whiten.shape[1], len(known)))
-    for start in range(0, len(rows), BATCH):
+    for start in range(0, len(marks), BATCH):
         some = slice(start, start + BATCH)
-        features = (_normalised(np.stack([present_ngrams(t) for t, _ in rows[some]])) @ landmarks.T) @ whiten
+        features = (_unpacked(marks[some]) @ landmarks.T) @ whiten
         weighted = features * share[some, None]
         left += features.T @ weighted
         right += weighted.T @ np.eye(len(known))[labels[some]]
@@ -122,9 +137,13 @@ def train(docs: DataFrame, usable: Column, text: str = "text", language: str = "
           per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit on at most ``per_language`` whole texts of each language among ``usable`` rows.
 
+    Executors read the texts; the driver gets 2 KB for each, whatever its length, and one
+    row of each doc_id.
+
     The texts are those whose doc_ids hash lowest, so the choice is repeatable. Every
     language is learned: with very many, each has fewer texts.
     """
+    ship_package(docs.sparkSession)
     labelled = docs.where(usable & F.col(language).isNotNull() & F.col(text).isNotNull() & F.col("doc_id").isNotNull())
     group = F.crc32(F.col("doc_id").cast("string")) % CHOOSING_GROUPS
     chosen = labelled.select("doc_id", language, group.alias("group"))
@@ -135,9 +154,12 @@ def train(docs: DataFrame, usable: Column, text: str = "text", language: str = "
     # All first texts come before any second one, so the limit takes texts of each language, not languages.
     chosen = chosen.orderBy("place", language).limit(ALL_TRAINING_TEXTS).select("doc_id").distinct()
     ids = [r["doc_id"] for r in chosen.collect()]
-    rows = labelled.where(F.col("doc_id").isin(ids)).select("doc_id", text, language).collect() if ids else []
-    rows.sort(key=lambda r: (r[language], r["doc_id"], r[text]))
-    return fit([r[text] for r in rows], [r[language] for r in rows])
+    if not ids:
+        return fit([], [])
+    rows = (labelled.where(F.col("doc_id").isin(ids)).select("doc_id", F.col(language).alias("lang"), ngram_marks(F.col(text)).alias("marks"))
+            .where("marks is not null").groupBy("doc_id").agg(F.min(F.struct("lang", "marks")).alias("one")).select("one.*", "doc_id").collect())
+    rows.sort(key=lambda r: (r["lang"], r["doc_id"]))
+    return fit([bytes(r["marks"]) for r in rows], [r["lang"] for r in rows])
 
 
 def prediction(model: LanguageModel, text: Column) -> Column:
@@ -167,10 +189,22 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     return result.withColumns({"lang_pred": F.col("__language.lang_pred"), "score": F.col("__language.score")}).drop("__language")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no language: null, or no letter in it."""
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang",
+                    languages: list[str] | None = None) -> DataFrame:
+    """``docs`` without the rows whose text has no language, or none of ``languages`` if given.
+
+    A text that is null or has no letter has none. Where column ``language`` is null, it gets
+    the predicted language; a given label stays, but the text alone decides what is kept.
+    A model that learned no language can't tell, so texts with letters stay then.
+    """
     ship_package(docs.sparkSession)
-    return docs.where(~prediction(model, F.col(text))["lang_pred"].eqNullSafe(UNKNOWN))
+    found = docs.withColumn("__predicted", prediction(model, F.col(text))["lang_pred"])
+    found = found.where(~F.col("__predicted").eqNullSafe(UNKNOWN))
+    if languages is not None:
+        found = found.where(F.col("__predicted").isNull() | F.col("__predicted").isin(languages))
+    if language in docs.columns:
+        found = found.withColumn(language, F.coalesce(language, "__predicted"))
+    return found.drop("__predicted")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

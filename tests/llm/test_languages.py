@@ -27,3 +27,32 @@ def test_every_language_is_learned(spark, monkeypatch):
     model = language.train(docs, F.lit(True))
     names, _ = language.predict(model, [r[1] for r in rows])
     assert names == [r[2] for r in rows]
+
+
+def test_languages_to_keep_and_missing_labels(spark):
+    # Made-up texts of two languages, one document twice.
+    words = {"en": "the house with an old door and the garden", "es": "la casa con una puerta vieja y el jardín"}
+    rows = [(i, f"{words[lang]} {i}", lang) for i, lang in enumerate(["en", "es"] * 20)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string")
+    model = language.train(docs, F.lit(True))
+    odd = spark.createDataFrame([(1, "the old garden", None), (2, "el jardín y la puerta", None), (3, "la casa vieja", "pt"), (4, "12", "en"), (5, None, None)],
+                                docs.schema)
+    kept = {r["doc_id"]: r["lang"] for r in language.keep_identified(odd, model).collect()}
+    assert kept == {1: "en", 2: "es", 3: "pt"}
+    assert {r["doc_id"] for r in language.keep_identified(odd, model, languages=["es"]).collect()} == {2, 3}
+    assert language.keep_identified(odd.drop("lang"), model).columns == ["doc_id", "text"]
+    assert language.train(docs.where("false"), F.lit(True)).languages == ()
+    assert language.identify(docs.where("false"), model).collect() == []
+
+
+def test_kernel_scores_equal_those_from_sets_of_ngrams(spark):
+    """Kernel values of texts and landmarks, counted with Python sets."""
+    def grams(text):
+        clean = " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
+        return {clean[i:i + n] for n in (1, 2, 3) for i in range(len(clean) - n + 1)}
+
+    texts = ["the cat, and the dog", "el gato y el perro", "a cat"]
+    marks = [language.present_ngrams(t) for t in texts]
+    for one, a in zip(texts, marks):
+        for other, b in zip(texts, marks):
+            assert abs(float(a @ b) - len(grams(one) & grams(other))) <= 1  # two n-grams may share a slot
