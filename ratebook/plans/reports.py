@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratebook.operators import distribution, fees, graduated, ingest, lifetimes, reporting, timelines
+from ratebook.operators import closures, distribution, fees, graduated, ingest, lifetimes, payers, reporting, revenue_bridge, timelines
 from ratebook.operators.rating import add_fees, price_payments, standard_sources
 from ratebook.plans.ingest import LOAD_PAYMENTS_SQL
-from ratebook.plans.rating import WINNERS_SQL
+from ratebook.plans.rating import RATE_PAYMENTS_SQL, WINNERS_SQL
+from ratebook.sources.sinks import checkpoint_root, scratch_path
 from ratebook.sources.tables import PricingTables
 
 
@@ -37,6 +39,29 @@ def price_lifetime_curves(spark: SparkSession, data_dir: str, as_of: str = LIFET
     return lifetimes.price_lifetime_curves(timelines.normalise_timeline(t.custom_pricing), t.merchant_accounts, as_of)
 
 
+def monthly_payers(spark: SparkSession, data_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Store daily summaries of who paid, then answer from them how many did in longer periods."""
+    path = summaries_path or scratch_path(spark, "payer-summaries")
+    payers.add_payments(PricingTables(spark, data_dir).payments, path)
+    return payers.monthly_payers(payers.read_summaries(spark, path))
+
+
+def fee_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in fees by customers won and lost, prices and activity, over cleaned payments."""
+    t = PricingTables(spark, data_dir)
+    clean = ingest.load_payments(t.payments)[0]
+    # Dates after a payment's arrival are typing errors.
+    arrived = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("ingested_at").cast("timestamp_ntz")))
+    return revenue_bridge.fee_revenue_bridge(clean.where(F.col("payment_date") <= arrived), t.custom_pricing, t.default_pricing)
+
+
+def changes_before_closure(spark: SparkSession, data_dir: str, as_of: str = LIFETIME_DATE) -> DataFrame:
+    """Sequences of price changes frequent in merchants' last year, beside how many open accounts show them."""
+    t = PricingTables(spark, data_dir)
+    checkpoint_root(spark)
+    return closures.changes_before_closure(t.custom_pricing, t.merchant_accounts, as_of)
+
+
 def fees_with_min_and_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     t = PricingTables(spark, data_dir)
     return fees.apply_fee_limits(_rated(t), t.fee_limits)
@@ -279,3 +304,41 @@ SELECT s.payment_id, customer_id, payment_method_id, payment_date, currency, tot
        CAST(CASE WHEN after < before THEN -1 ELSE 1 END * COALESCE(fee, 0) AS DECIMAL(38,6)) AS graduated_fee
 FROM s LEFT JOIN g ON g.payment_id = s.payment_id
 """
+
+# Exact counts; stored summaries give the same up to their exact size.
+MONTHLY_PAYERS_SQL = """
+WITH p AS (SELECT date_trunc('month', payment_date) AS m, payment_method_id AS k, false AS total, customer_id AS c FROM payments
+           WHERE payment_date IS NOT NULL
+           UNION SELECT date_trunc('month', payment_date), 'ALL', true, customer_id FROM payments WHERE payment_date IS NOT NULL),
+g AS (SELECT DISTINCT m, k, total FROM p)
+SELECT CAST(g.m AS DATE) AS month, g.k AS payment_method_id, count(DISTINCT CASE WHEN p.m = g.m THEN c END) AS payers,
+       count(DISTINCT c) AS payers_12m,
+       (SELECT count(*) FROM (SELECT c FROM p a WHERE a.m = g.m AND a.k IS NOT DISTINCT FROM g.k AND a.total = g.total AND c IS NOT NULL
+                              INTERSECT SELECT c FROM p b WHERE b.m = g.m - INTERVAL 1 MONTH AND b.k IS NOT DISTINCT FROM g.k
+                                AND b.total = g.total)) AS returning
+FROM g JOIN p ON p.k IS NOT DISTINCT FROM g.k AND p.total = g.total AND p.m <= g.m AND p.m > g.m - INTERVAL 12 MONTH
+GROUP BY g.m, g.k, g.total
+"""
+
+_ARRIVED_SQL = f"SELECT * FROM ({LOAD_PAYMENTS_SQL}) c WHERE payment_date <= CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)"
+
+FEE_REVENUE_BRIDGE_SQL = f"""
+WITH clean AS ({_ARRIVED_SQL}),
+now AS (WITH payments AS (SELECT * FROM clean) {RATE_PAYMENTS_SQL}),
+old AS (WITH payments AS (SELECT * REPLACE (CAST(payment_date - INTERVAL 1 YEAR AS DATE) AS payment_date) FROM clean) {RATE_PAYMENTS_SQL}),
+r AS (SELECT c.customer_id, year(c.payment_date) AS y, c.payment_method_id, c.currency, n.total_fee AS fee, o.total_fee AS old_fee
+      FROM clean c JOIN now n USING (payment_id) JOIN old o USING (payment_id)),
+a AS (SELECT DISTINCT customer_id, y FROM r),
+e AS (SELECT r.*, p.y IS NOT NULL AS had, n.y IS NOT NULL AS has FROM r LEFT JOIN a p ON p.customer_id = r.customer_id AND p.y = r.y - 1
+      LEFT JOIN a n ON n.customer_id = r.customer_id AND n.y = r.y + 1),
+s AS (SELECT y, payment_method_id, currency, 0 AS b, CASE WHEN NOT had THEN fee ELSE 0 END AS n, 0 AS l,
+             CASE WHEN had THEN fee - old_fee ELSE 0 END AS p, fee AS f FROM e
+      UNION ALL
+      SELECT y + 1, payment_method_id, currency, fee, 0, CASE WHEN NOT has THEN -fee ELSE 0 END, 0, 0 FROM e
+      WHERE y < (SELECT max(y) FROM r))
+SELECT CAST(y AS INTEGER) AS pay_year, payment_method_id, currency, CAST(sum(b) AS DECIMAL(38,6)) AS fees_before,
+       CAST(sum(n) AS DECIMAL(38,6)) AS new_customers, CAST(sum(l) AS DECIMAL(38,6)) AS lost_customers,
+       CAST(sum(p) AS DECIMAL(38,6)) AS price_effect, CAST(sum(f) - sum(b) - sum(n) - sum(l) - sum(p) AS DECIMAL(38,6)) AS activity_effect,
+       CAST(sum(f) AS DECIMAL(38,6)) AS fees
+FROM s GROUP BY 1, 2, 3
+"""

@@ -27,7 +27,7 @@ QUERIES = [
     (reports, ["tiered_fees", "graduated_tier_fees", "fees_with_min_and_cap", "latest_fx_rates", "fees_in_base_currency",
                "monthly_fee_revenue", "customer_fee_statement", "reconcile_billing_ledger",
                "pricing_coverage_by_method", "effective_rate_by_customer", "payment_volume_outliers_by_customer",
-               "negotiated_discount_by_customer", "fee_revenue_by_signing_cohort"]),
+               "negotiated_discount_by_customer", "fee_revenue_by_signing_cohort", "monthly_payers", "fee_revenue_bridge"]),
     (ingest, ["load_payments", "upsert_custom_pricing_from_updates", "active_price_snapshot",
               "rerate_payments_after_updates", "pricing_audit_trail", "refresh_rated_payments", "incremental_fee_revenue"]),
     (streams, ["stream_rate_payments", "stream_dedupe_payments", "stream_daily_fee_totals"]),
