@@ -77,7 +77,8 @@ def ngram_marks(text: Column) -> Column:
         found = (present_ngrams(t.as_py()) for t in texts)
         return pa.array([None if f is None else np.packbits(f > 0).tobytes() for f in found], pa.binary())
 
-    return marks(text)
+    # Otherwise a filter on the result would compute it a second time.
+    return marks.asNondeterministic()(text)
 
 
 def _unpacked(marks: list[bytes]) -> np.ndarray:
@@ -175,7 +176,8 @@ def prediction(model: LanguageModel, text: Column) -> Column:
             scores += some[1].tolist()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return predicted(text)
+    # Otherwise a filter on the result would compute it a second time.
+    return predicted.asNondeterministic()(text)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
