@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from ratebook.operators import quality
+from ratebook.operators.change_analytics import rate_change_volume_correlation
 from ratebook.operators.changes import detect_changes
 from ratebook.operators.rating import CUSTOMER_KEYS, METHOD_KEYS, ranked_candidates, standard_sources
 from ratebook.plans import rating as rating_plans
@@ -66,6 +67,20 @@ def test_changes_of_the_tracked_rates_alone(spark):
         assert sorted(r["starts_at"].month for r in found) == months
 
 
+def test_a_constant_series_has_no_correlation(spark):
+    """Equal rate steps (card), no payments at all (wire), one event (cash), and growth in step with the rate (sepa)."""
+    steps = {"card": ("0.02", "0.02"), "wire": ("0.02", "0.03"), "cash": ("0.02",), "sepa": ("0.02", "0.03", "0.04")}
+    versions, payments = [], []
+    for method, rates in steps.items():
+        for n, rate in enumerate(rates, 1):
+            versions += [(len(versions), f"c{n}", method, "2024-01-01", None, "0.10", "0.01"),
+                         (len(versions) + 1, f"c{n}", method, "2024-06-01", None, "0.10", rate)]
+            payments += [] if method == "wire" else [(f"{method}{n}", f"c{n}", method, "2024-06-02", f"{n}00.00")]
+    events = detect_changes(fx.custom_df(spark, versions), keep=("pricing_id",), sort=False)
+    found = {r[0]: tuple(r)[1:] for r in rate_change_volume_correlation(events, fx.payments_df(spark, payments)).collect()}
+    assert found == {"card": (2, None), "wire": (2, None), "cash": (1, None), "sepa": (3, pytest.approx(1.0))}
+
+
 def test_a_timestamp_is_rated_by_its_calendar_day(spark, scratch):
     """One second before midnight the old price still holds, whatever payment_date says."""
     fx.custom_df(spark, [(1, "A", "card", "2024-01-01", "2024-02-01", "0.10", None), (2, "A", "card", "2024-02-01", None, "0.20", None)]) \
