@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.precedence import rule_precedence
 from ratebook.functions.temporal import zero_filled
+from ratebook.operators.matching import with_rules_in_force
 from ratebook.operators.rating import candidates, custom_source, default_source
 
 
@@ -18,11 +19,17 @@ def rerate(payments: DataFrame, custom_before: DataFrame, custom_after: DataFram
            default: DataFrame) -> DataFrame:
     """Payments rows whose total fee differs between two sets of customer rules.
 
-    The candidates of both rule sets and the defaults, which both share, are matched once
-    and reduced to both winners in one aggregate. Null equals null and differs from any
-    number; fee_delta is new minus old (null when either is null).
+    A payment's winner can only differ if the best customer rule of one of its rows does, so
+    only those payments are rated. The candidates of both rule sets and the defaults, which
+    both share, are matched once and reduced to both winners in one aggregate. Null equals
+    null and differs from any number; fee_delta is new minus old (null when either is null).
     """
-    keyed = payments.where(F.col("payment_id").isNotNull())
+    rows = payments.where(F.col("payment_id").isNotNull()).select("payment_id", "customer_id", "payment_method_id", "payment_date")
+    for name, custom in (("_old", custom_before), ("_new", custom_after)):
+        rows = with_rules_in_force(rows, custom_source(custom), name)
+    affected = rows.where(~F.array_max("_old").eqNullSafe(F.array_max("_new"))).select("payment_id").distinct()
+    payments = payments.join(affected, "payment_id", "left_semi")
+    keyed = payments
     matches = None
     for source, old, new in ((custom_source(custom_before), True, False), (custom_source(custom_after), False, True),
                              (default_source(default), True, True)):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ratebook.plans import changes, quality, rating, reports
+from ratebook.plans import changes, ingest, quality, rating, reports
 
 BANNED = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
           "MapInPandas", "MapInArrow")
@@ -40,3 +40,10 @@ def test_rating_scan_reads_only_needed_columns_and_broadcasts_defaults(spark, sf
 def test_filters_reach_the_scan(spark, sf001):
     df = quality.qc_null_rates(spark, sf001)
     assert "PushedFilters: [IsNull(fixed_rate), IsNull(variable_rate)]" in _plan(df)
+
+
+@pytest.mark.parametrize("fn", [ingest.rerate_payments_after_updates, rating.payment_pricing_trace], ids=lambda f: f.__name__)
+def test_payments_of_a_large_customer_are_not_sorted_to_find_their_rules(spark, sf001, fn):
+    """A hash join on the small side, the rules, streams the payments of a key."""
+    plan = _plan(fn(spark, sf001))
+    assert "ShuffledHashJoin [customer_id" in plan
