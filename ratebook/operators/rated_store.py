@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratebook.operators.matching import RULE_FIELDS
-from ratebook.operators.rating import CUSTOMER_KEYS, METHOD_KEYS, add_fees, price_payments, standard_sources
+from ratebook.operators.rating import CUSTOMER_KEYS, METHOD_KEYS, add_fees, price_rows, standard_sources
 from ratebook.sources.sinks import checkpoint_root
 
 INPUTS = ("payment_id", "customer_id", "payment_method_id", "payment_date", "total_volume", "ingested_at")
@@ -58,16 +58,22 @@ def _last_run(table: DataFrame) -> int:
     return table.agg(F.max("run")).first()[0] or 0
 
 
-def _held(log: DataFrame) -> DataFrame:
-    """The latest row of each payment in each month that it has not left."""
-    return (log.groupBy("payment_id", "month").agg(F.max(F.struct("run", "present", *STORED.fieldNames()[1:])).alias("_row"))
+def _held(log: DataFrame, columns: Sequence[str] = tuple(STORED.fieldNames())) -> DataFrame:
+    """The latest row of each payment in each month that it has not left.
+
+    The few rows of a payment are brought together first, so what follows by payment_id needs no other shuffle.
+    """
+    others = [c for c in columns if c != "payment_id"]
+    return (log.select("payment_id", "month", "run", "present", *others).repartition("payment_id")
+            .groupBy("payment_id", "month").agg(F.max(F.struct("run", "present", *others)).alias("_row"))
             .select("payment_id", "month", "_row.*").where("present"))
 
 
-def read_rated(spark: SparkSession, root: str, months: Collection[str] | None = None) -> DataFrame:
+def read_rated(spark: SparkSession, root: str, months: Collection[str] | None = None,
+               columns: Sequence[str] = tuple(STORED.fieldNames())) -> DataFrame:
     """The stored payments, or only those of some months ("2024-05"), whose files alone are read."""
     log = _read(spark, f"{root}/payments", LOG)
-    return _held(log if months is None else log.where(F.col("month").isin(*months))).select(*STORED.fieldNames())
+    return _held(log if months is None else log.where(F.col("month").isin(*months)), columns).select(*columns)
 
 
 def _latest(payments: DataFrame) -> DataFrame:
@@ -86,10 +92,13 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     return counted.where(F.col("n") != 0).select(*keys).distinct()
 
 
-def _log_rows(rated: DataFrame, stored: DataFrame, run: int) -> DataFrame:
-    """What to append: rated payments that differ from their stored rows, and months that a payment has left."""
+def _log_rows(rated: DataFrame, run: int) -> DataFrame:
+    """What to append: rated payments that differ from their stored rows, and months that a payment has left.
+
+    ``rated`` has a payment's stored rows in ``_last`` and, one for each month, ``_months``.
+    """
     columns = STORED.fieldNames()
-    both = rated.join(stored, "payment_id", "left").withColumn("_month", month_name("payment_date"))
+    both = rated.withColumn("_month", month_name("payment_date"))
     old = F.col("_last")
     reported = F.struct(*REPORTED).eqNullSafe(F.struct(*[old[c] for c in REPORTED]))
     status = F.when(old.isNull(), "new").when(~reported, "changed").otherwise("unchanged")
@@ -97,7 +106,7 @@ def _log_rows(rated: DataFrame, stored: DataFrame, run: int) -> DataFrame:
     left = F.transform(F.filter("_months", lambda m: m["month"] != F.col("_month")),
                        lambda m: F.struct(m["month"].alias("month"), F.lit(False).alias("present"), m.alias("old")))
     rows = F.concat(F.array(F.struct(F.col("_month").alias("month"), F.lit(True).alias("present"), replaced.alias("old"))),
-                    F.coalesce(left, F.array().cast(_left_type(stored))))
+                    F.coalesce(left, F.array().cast(_left_type(rated))))
     same = F.struct(*columns[1:]).eqNullSafe(F.struct(*[F.col(f"_r.old.{c}") for c in columns[1:]]))
     return (both.withColumn("refresh_status", status).withColumn("_r", F.explode(rows))
             .where(~F.col("_r.present") | F.col("_r.old").isNull() | ~same)
@@ -105,9 +114,9 @@ def _log_rows(rated: DataFrame, stored: DataFrame, run: int) -> DataFrame:
                     "refresh_status", F.lit(run).alias("run"), "_r.month"))
 
 
-def _left_type(stored: DataFrame) -> str:
+def _left_type(rated: DataFrame) -> str:
     """Type of the list of months that a payment has left."""
-    return f"array<struct<month: string, present: boolean, old: {stored.schema['_months'].dataType.elementType.simpleString()}>>"
+    return f"array<struct<month: string, present: boolean, old: {rated.schema['_months'].dataType.elementType.simpleString()}>>"
 
 
 def refresh(spark: SparkSession, root: str, arrivals: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:
@@ -120,13 +129,9 @@ def refresh(spark: SparkSession, root: str, arrivals: DataFrame, custom: DataFra
     """
     checkpoint_root(spark)
     columns, log = STORED.fieldNames(), _read(spark, f"{root}/payments", LOG)
-    held = _held(log)
-    stored = held.groupBy("payment_id").agg(F.max(F.struct("run", *columns[1:])).alias("_last"),
-                                            F.collect_list(F.struct("month", *columns[1:])).alias("_months"))
-    due = (_latest(arrivals).join(stored, "payment_id", "left")
-           .where(F.col("_last").isNull() | (F.col("ingested_at") > F.col("_last.ingested_at"))).select(*INPUTS))
-    # After a run that stopped midway a payment may still be in a month that it has left.
-    due = due.unionByName(stored.where(F.size("_months") > 1).select("payment_id", *[F.col(f"_last.{c}").alias(c) for c in INPUTS[1:]]))
+    stored = _held(log).groupBy("payment_id").agg(F.max(F.struct("run", *columns[1:])).alias("_last"),
+                                                  F.collect_list(F.struct("month", *columns[1:])).alias("_months"))
+    repriced = None
     renewed = []
     for name, rules, keys in (("custom", custom, CUSTOMER_KEYS), ("default", default, METHOD_KEYS)):
         rules, path = rules.select(*keys, *RULE_FIELDS), f"{root}/rules/{name}"
@@ -135,10 +140,21 @@ def refresh(spark: SparkSession, root: str, arrivals: DataFrame, custom: DataFra
         touched = changed_keys(known.where(F.col("run") == last), rules, keys).checkpoint(eager=True)
         if not touched.isEmpty():
             renewed.append((rules.withColumn("run", F.lit(last + 1)), path))
-            due = due.unionByName(held.join(touched, list(keys), "left_semi").select(*INPUTS))
+            ids = _held(log, keys).join(touched, list(keys), "left_semi").select("payment_id")
+            repriced = ids if repriced is None else repriced.unionByName(ids)
 
-    rated = add_fees(price_payments(_latest(due), standard_sources(custom, default))).select(*columns)
-    changes = _log_rows(rated, stored, _last_run(log) + 1).checkpoint(eager=True)
+    # After a run that stopped midway a payment may still be in a month that it has left.
+    again = F.size("_months") > 1
+    if repriced is not None:
+        stored = stored.join(repriced.distinct().withColumn("_repriced", F.lit(True)), "payment_id", "left")
+        again = again | F.col("_repriced")
+    # Each payment meets its stored rows once, and keeps them until it is compared with them.
+    known = _latest(arrivals).select("payment_id", F.struct(*INPUTS[1:]).alias("_new")).join(stored, "payment_id", "full")
+    newer = F.col("_new").isNotNull() & (F.col("_last").isNull() | (F.col("_new.ingested_at") > F.col("_last.ingested_at")))
+    inputs = [F.when(newer, F.col(f"_new.{c}")).otherwise(F.col(f"_last.{c}")).alias(c) for c in INPUTS[1:]]
+    rows = known.where(newer | again).select("payment_id", *inputs, "_last", "_months")
+    rated = add_fees(price_rows(rows, standard_sources(custom, default))).select(*columns, "_last", "_months")
+    changes = _log_rows(rated, _last_run(log) + 1).checkpoint(eager=True)
     if not changes.isEmpty():
         changes.repartitionByRange("month", "payment_id").write.mode("append").partitionBy("month").parquet(f"{root}/payments")
     for rules, path in renewed:  # last, so that a run that stopped before rates these payments again

@@ -109,7 +109,8 @@ def refresh_rated_payments(spark: SparkSession, data_dir: str, cutoff: str = DEF
     root = output_root or scratch_path(spark, "rated-payments")
     for changes in _refreshes(spark, data_dir, cutoff, root):
         pass
-    return (rated_store.read_rated(spark, root).join(changes.select("payment_id", "refresh_status"), "payment_id", "left")
+    stored = rated_store.read_rated(spark, root, columns=("payment_id", *rated_store.REPORTED))
+    return (stored.join(changes.select("payment_id", "refresh_status"), "payment_id", "left")
             .select("payment_id", "payment_date", "total_volume", "total_fixed_fee", "total_variable_fee", "total_fee",
                     F.coalesce("refresh_status", F.lit("unchanged")).alias("refresh_status")))
 

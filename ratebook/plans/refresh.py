@@ -55,7 +55,7 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str) -> Da
 
     rated_root = f"{out}/rated_payments"
     rated_store.refresh(spark, rated_root, payments, custom, t.default_pricing)
-    summary.append(("rate_payments", rated_root, rated_store.read_rated(spark, rated_root).count()))
+    summary.append(("rate_payments", rated_root, rated_store.read_rated(spark, rated_root, columns=("payment_id",)).count()))
     written("detect_changes", changes.detect_changes(custom, sort=False), f"{out}/pricing_changes")
     audit = run_audit_on(spark, payments, custom, t.default_pricing, f"{out}/audit")
     for row in audit.collect():

@@ -114,3 +114,9 @@ def test_daily_run_after_new_payments_equals_a_rebuild(spark, odd, scratch):
     daily, rebuilt = (rated_store.read_rated(spark, f"{scratch}/{d}/rated_payments") for d in ("daily", "rebuilt"))
     assert daily.count() > 0
     assert _rows(daily) == _rows(rebuilt)
+
+
+def test_stored_payments_are_shuffled_once_to_work_on_them_by_id(spark, scratch):
+    rated_store.refresh(spark, scratch, fx.payments_df(spark), fx.custom_df(spark), fx.default_df(spark))
+    by_id = rated_store.read_rated(spark, scratch).groupBy("payment_id").count()
+    assert by_id._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
