@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from ratebook.functions.precedence import rule_precedence, timeline_order
 from ratebook.functions.temporal import open_end
 from ratebook.operators.changes import with_previous
+from ratebook.operators.matching import with_rules_in_force
 from ratebook.operators.ranking import identity_columns, sort_spread, with_row_identity
-from ratebook.operators.rating import candidates, standard_sources
+from ratebook.operators.rating import add_fees, candidates, standard_sources
 
 PRICING_COLUMNS = ("customer_id", "payment_method_id", "starts_at", "ends_at", "fixed_rate", "variable_rate")
 PAYMENT_COLUMNS = ("payment_id", "customer_id", "payment_method_id", "payment_date", "total_volume")
+MATCH_COLUMNS = ("custom_cnt", "default_cnt", "w")
+# More candidate rules than these are reported.
+MAX_MATCHES = 2
 BUCKET_INTERVAL = {"month": "INTERVAL 1 MONTH", "year": "INTERVAL 1 YEAR"}
 
 
@@ -181,12 +185,40 @@ def match_summary(payments: DataFrame, custom: DataFrame, default: DataFrame) ->
                  F.max(rule_precedence()).alias("w")))
 
 
+def matched_payments(payments: DataFrame, custom: DataFrame, default: DataFrame, distinct_ids: bool = False) -> DataFrame:
+    """Every payments row beside the ``match_summary`` of its payment_id, null without a candidate rule.
+
+    With ``distinct_ids`` each row has a payment_id that no other has. It is then matched by
+    itself, and rows need not be brought together by id.
+    """
+    rows = payments.select(*PAYMENT_COLUMNS)
+    if not distinct_ids:
+        return rows.join(match_summary(payments, custom, default), "payment_id", "left")
+    counts, best = [], []
+    for source, count in zip(standard_sources(custom, default), MATCH_COLUMNS):
+        name = f"_{count}"
+        rows = with_rules_in_force(rows, source, name)
+        counts.append(F.when(F.col(name).isNotNull(), F.size(name)).otherwise(0).cast("long").alias(count))
+        best.append(F.array_max(name))
+    return rows.select(*PAYMENT_COLUMNS, *counts, F.coalesce(*best).alias("w"))
+
+
+def questionable(matched: DataFrame) -> DataFrame:
+    """The rows of ``matched_payments`` that lack a rule, have too many, or have a fee below zero.
+
+    The other payments pass the three checks below, which then need not read them.
+    """
+    fees = add_fees(matched.select("*", "w.fixed_rate", "w.variable_rate"))
+    many = F.col("custom_cnt") + F.col("default_cnt") > MAX_MATCHES
+    return fees.where(F.col("w").isNull() | many | _any_fee_negative()).select(*matched.columns)
+
+
 def unpriced_payments(payments: DataFrame, matches: DataFrame) -> DataFrame:
     """Payments rows whose payment_id matched no rule of either source (null ids included)."""
     return payments.join(matches, "payment_id", "left_anti").select(*PAYMENT_COLUMNS)
 
 
-def match_counts(payments: DataFrame, matches: DataFrame, max_matches: int = 2, per_source: bool = False) -> DataFrame:
+def match_counts(payments: DataFrame, matches: DataFrame, max_matches: int = MAX_MATCHES, per_source: bool = False) -> DataFrame:
     """Payments rows with too many candidate rules before ranking.
 
     Counts are per payment_id over the candidates of all its rows. The default
@@ -205,10 +237,13 @@ def match_counts(payments: DataFrame, matches: DataFrame, max_matches: int = 2,
     return sort_spread(out, [F.col("total_matches").desc()])
 
 
+def _any_fee_negative() -> Column:
+    return (F.col("total_fixed_fee") < 0) | (F.col("total_variable_fee") < 0) | (F.col("total_fee") < 0)
+
+
 def negative_fees(rated: DataFrame) -> DataFrame:
     """Rated rows with any fee below zero (null fees are not negative)."""
-    return rated.where((F.col("total_fixed_fee") < 0) | (F.col("total_variable_fee") < 0)
-                       | (F.col("total_fee") < 0))
+    return rated.where(_any_fee_negative())
 
 
 def payment_duplicates(payments: DataFrame) -> DataFrame:

@@ -47,11 +47,14 @@ def month_name(day: Column | str) -> Column:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """A stored table, or an empty one before its first row."""
+    """A stored table, or an empty one before its first row.
+
+    The planner sees that the filter leaves nothing, and drops all joins with the table.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def _last_run(table: DataFrame) -> int:
@@ -76,6 +79,12 @@ def read_rated(spark: SparkSession, root: str, months: Collection[str] | None =
     return _held(log if months is None else log.where(F.col("month").isin(*months)), columns).select(*columns)
 
 
+def count_rated(spark: SparkSession, root: str) -> int:
+    """The number of rows of ``read_rated``: those put in a month, less those that they replace or take out."""
+    put, gone = F.col("present").cast("int"), F.col("replaced").isNotNull().cast("int")
+    return _read(spark, f"{root}/payments", LOG).agg(F.sum(put - gone)).first()[0] or 0
+
+
 def _latest(payments: DataFrame) -> DataFrame:
     """The row of each payment_id with the latest ingested_at."""
     others = [c for c in INPUTS if c not in ("payment_id", "ingested_at")]
@@ -96,6 +105,7 @@ def _log_rows(rated: DataFrame, run: int) -> DataFrame:
     """What to append: rated payments that differ from their stored rows, and months that a payment has left.
 
     ``rated`` has a payment's stored rows in ``_last`` and, one for each month, ``_months``.
+    The result holds the rates in place of the fees, which are wider.
     """
     columns = STORED.fieldNames()
     both = rated.withColumn("_month", month_name("payment_date"))
@@ -110,7 +120,7 @@ def _log_rows(rated: DataFrame, run: int) -> DataFrame:
     same = F.struct(*columns[1:]).eqNullSafe(F.struct(*[F.col(f"_r.old.{c}") for c in columns[1:]]))
     return (both.withColumn("refresh_status", status).withColumn("_r", F.explode(rows))
             .where(~F.col("_r.present") | F.col("_r.old").isNull() | ~same)
-            .select(*columns, "_r.present", F.when(F.col("_r.old").isNotNull(), F.struct(*[F.col(f"_r.old.{c}") for c in COUNTED.names])).alias("replaced"),
+            .select(*INPUTS, "fixed_rate", "variable_rate", "_r.present", F.when(F.col("_r.old").isNotNull(), F.struct(*[F.col(f"_r.old.{c}") for c in COUNTED.names])).alias("replaced"),
                     "refresh_status", F.lit(run).alias("run"), "_r.month"))
 
 
@@ -119,13 +129,15 @@ def _left_type(rated: DataFrame) -> str:
     return f"array<struct<month: string, present: boolean, old: {rated.schema['_months'].dataType.elementType.simpleString()}>>"
 
 
-def refresh(spark: SparkSession, root: str, arrivals: DataFrame, custom: DataFrame, default: DataFrame) -> DataFrame:
+def refresh(spark: SparkSession, root: str, arrivals: DataFrame, custom: DataFrame, default: DataFrame,
+            distinct_ids: bool = False) -> DataFrame:
     """Bring the payments stored at ``root`` up to date; returns the rows it changed, with a refresh_status.
 
     Rated anew are payments that arrived later than their stored row, and stored payments
     whose customer and method, or method, have other rules than in the last run. The table
     then equals one built from nothing. Status is 'new', 'changed' (another date, volume or
     fee) or 'unchanged' (only other values differ). Without any difference nothing is written.
+    With ``distinct_ids`` each arrival has a payment_id that no other has, so none is looked for.
     """
     checkpoint_root(spark)
     columns, log = STORED.fieldNames(), _read(spark, f"{root}/payments", LOG)
@@ -149,17 +161,18 @@ def refresh(spark: SparkSession, root: str, arrivals: DataFrame, custom: DataFra
         stored = stored.join(repriced.distinct().withColumn("_repriced", F.lit(True)), "payment_id", "left")
         again = again | F.col("_repriced")
     # Each payment meets its stored rows once, and keeps them until it is compared with them.
-    known = _latest(arrivals).select("payment_id", F.struct(*INPUTS[1:]).alias("_new")).join(stored, "payment_id", "full")
+    latest = arrivals if distinct_ids else _latest(arrivals)
+    known = latest.select("payment_id", F.struct(*INPUTS[1:]).alias("_new")).join(stored, "payment_id", "full")
     newer = F.col("_new").isNotNull() & (F.col("_last").isNull() | (F.col("_new.ingested_at") > F.col("_last.ingested_at")))
     inputs = [F.when(newer, F.col(f"_new.{c}")).otherwise(F.col(f"_last.{c}")).alias(c) for c in INPUTS[1:]]
     rows = known.where(newer | again).select("payment_id", *inputs, "_last", "_months")
-    rated = add_fees(price_rows(rows, standard_sources(custom, default))).select(*columns, "_last", "_months")
-    changes = _log_rows(rated, _last_run(log) + 1).checkpoint(eager=True)
-    if not changes.isEmpty():
-        changes.repartitionByRange("month", "payment_id").write.mode("append").partitionBy("month").parquet(f"{root}/payments")
+    run = _last_run(log) + 1
+    changes = _log_rows(add_fees(price_rows(rows, standard_sources(custom, default))), run)
+    # A month's rows come together in few files, but a large month is spread over several tasks.
+    add_fees(changes.hint("rebalance", "month")).select(*LOG.names).write.mode("append").partitionBy("month").parquet(f"{root}/payments")
     for rules, path in renewed:  # last, so that a run that stopped before rates these payments again
         rules.write.mode("append").partitionBy("run").parquet(path)
-    return changes.where("present").select(*columns, "refresh_status")
+    return _read(spark, f"{root}/payments", LOG).where((F.col("run") == run) & F.col("present")).select(*columns, "refresh_status")
 
 
 def refresh_revenue(spark: SparkSession, root: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratebook.operators import quality as q
@@ -155,7 +156,7 @@ def qc_fx_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_checks(p: DataFrame, c: DataFrame, d: DataFrame, matches: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
     """The fourteen audit checks over payments, custom and default rules: name -> (rows, expect_empty).
 
-    ``matches`` is the ``match_summary`` of the payments.
+    ``matches`` is the ``match_summary`` of the payments. Payments that are not ``questionable`` may be missing in both.
     """
     return {
         "qc_custom_overlaps": (q.overlaps(c, CUSTOMER_KEYS), True),
@@ -193,18 +194,22 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def run_audit_on(spark: SparkSession, payments: DataFrame, custom: DataFrame, default: DataFrame,
-                 output_dir: str, parallel_jobs: int = 4) -> DataFrame:
+                 output_dir: str, parallel_jobs: int = 4, distinct_ids: bool = False) -> DataFrame:
     """Run every check, commit each one's violating rows to ``output_dir/<check>``, return counts.
 
     All checks are built from the same input DataFrames, so they share one file
     listing of the inputs. The checks are independent Spark jobs and are
     submitted from ``parallel_jobs`` threads, so small checks fill the cores that
-    a large one leaves idle. Payments are matched to rules once, for all checks.
-    Counts are read back from the written tables, so no check is computed twice.
+    a large one leaves idle. Payments are matched to rules once, for all checks, and
+    only the questionable ones are kept for them. Counts are read back from the written
+    tables, so no check is computed twice. ``distinct_ids`` tells that each payment has
+    a payment_id that no other has.
     """
-    matched = scratch_path(spark, "matches")
-    q.match_summary(payments, custom, default).write.parquet(matched)
-    checks = audit_checks(payments, custom, default, spark.read.parquet(matched))
+    path = scratch_path(spark, "matches")
+    q.questionable(q.matched_payments(payments, custom, default, distinct_ids)).write.parquet(path)
+    matched = spark.read.parquet(path)
+    matches = matched.where(F.col("w").isNotNull()).select("payment_id", *q.MATCH_COLUMNS).dropDuplicates(["payment_id"])
+    checks = audit_checks(matched.select(*q.PAYMENT_COLUMNS), custom, default, matches)
 
     def run(name: str) -> int:
         path = commit_version(spark, checks[name][0], f"{output_dir.rstrip('/')}/{name}")

@@ -30,7 +30,8 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     5. Audit the clean payments and merged rules, one table per check.
 
     Every step commits its table when it is complete, so a re-run on the same
-    inputs yields the same current outputs. Returns rows per table.
+    inputs yields the same current outputs. Returns rows per table. Clean payments
+    have one row per payment_id, so rating and audit need not bring rows together by id.
     """
     t = PricingTables(spark, data_dir)
     out = output_dir.rstrip("/")
@@ -54,10 +55,10 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     summary.append(("merge_pricing_updates", pricing_root, custom.count()))
 
     rated_root = f"{out}/rated_payments"
-    rated_store.refresh(spark, rated_root, payments, custom, t.default_pricing)
-    summary.append(("rate_payments", rated_root, rated_store.read_rated(spark, rated_root, columns=("payment_id",)).count()))
+    rated_store.refresh(spark, rated_root, payments, custom, t.default_pricing, distinct_ids=True)
+    summary.append(("rate_payments", rated_root, rated_store.count_rated(spark, rated_root)))
     written("detect_changes", changes.detect_changes(custom, sort=False), f"{out}/pricing_changes")
-    audit = run_audit_on(spark, payments, custom, t.default_pricing, f"{out}/audit")
+    audit = run_audit_on(spark, payments, custom, t.default_pricing, f"{out}/audit", distinct_ids=True)
     for row in audit.collect():
         summary.append((f"audit:{row['check_name']}", f"{out}/audit/{row['check_name']}", row["violations"]))
     return spark.createDataFrame(summary, REFRESH_SCHEMA)

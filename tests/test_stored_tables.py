@@ -10,9 +10,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from ratebook.operators import rated_store
+from ratebook.operators import ingest, quality, rated_store
+from ratebook.operators.rating import rate_payments
 from ratebook.plans import changes, rating
+from ratebook.plans.quality import run_audit_on
 from ratebook.plans.refresh import run_daily_refresh
+from ratebook.sources.tables import PricingTables
 from ratebook.sources.versioned import commit_version, read_current
 from tests import fixtures as fx
 
@@ -120,3 +123,38 @@ def test_stored_payments_are_shuffled_once_to_work_on_them_by_id(spark, scratch)
     rated_store.refresh(spark, scratch, fx.payments_df(spark), fx.custom_df(spark), fx.default_df(spark))
     by_id = rated_store.read_rated(spark, scratch).groupBy("payment_id").count()
     assert by_id._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_a_table_without_rows_is_not_shuffled(spark, scratch):
+    plan = rated_store.read_rated(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_payments_are_counted_without_bringing_their_rows_together(spark, scratch):
+    assert rated_store.count_rated(spark, scratch) == 0
+    custom, default = fx.custom_df(spark), fx.default_df(spark)
+    payments = fx.payments_df(spark)
+    moved = fx.payments_df(spark, [("p1", "A", "card", "2024-03-15", "100.00"), ("p99", "A", "card", None, "1.00")])
+    for arrivals in (payments, moved.withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 DAY")), payments):
+        rated_store.refresh(spark, scratch, arrivals, custom, default, distinct_ids=True)
+        assert rated_store.count_rated(spark, scratch) == rated_store.read_rated(spark, scratch).count()
+    assert rated_store.count_rated(spark, scratch) == payments.count() + 1
+
+
+def test_payments_with_distinct_ids_are_audited_row_by_row(spark, odd, scratch):
+    t = PricingTables(spark, odd)
+    payments = spark.read.parquet(commit_version(spark, ingest.load_payments(t.payments)[0], f"{scratch}/payments"))
+    tables = payments, t.custom_pricing, t.default_pricing
+    by_row, by_id = (quality.matched_payments(*tables, distinct_ids=d) for d in (True, False))
+    assert "hashpartitioning(payment_id" not in by_row._jdf.queryExecution().executedPlan().toString()
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("custom_cnt", "default_cnt")]
+    assert _rows(by_row.select("payment_id", "w", *counts)) == _rows(by_id.select("payment_id", "w", *counts))
+
+    run_audit_on(spark, *tables, f"{scratch}/audit", distinct_ids=True)
+    matches = quality.match_summary(*tables)
+    for check, expected in (("qc_unpriced_payments", quality.unpriced_payments(payments, matches)),
+                            ("qc_multi_match_payments", quality.match_counts(payments, matches)),
+                            ("qc_negative_fees", quality.negative_fees(rate_payments(*tables, sort=False)))):
+        found = read_current(spark, f"{scratch}/audit/{check}")
+        assert found.count() > 0
+        assert _rows(found) == _rows(expected)
