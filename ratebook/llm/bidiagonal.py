@@ -93,13 +93,23 @@ def _twisted(diagonal: np.ndarray, upper: np.ndarray, value: float) -> tuple[np.
     return down, up, s + p + value
 
 
+def _error(diagonal: np.ndarray, upper: np.ndarray, value: float, x: np.ndarray) -> float:
+    """How far ``x`` is from being a right singular vector for the squared value."""
+    image = diagonal * x
+    image[:-1] += upper * x[1:]
+    back = diagonal * image - value * x
+    back[1:] += upper * image[:-1]
+    return np.linalg.norm(back)
+
+
 def singular_vectors(diagonal: np.ndarray, upper: np.ndarray, squares: np.ndarray) -> np.ndarray:
     """Right singular vectors, as columns, for the given squared values in falling order."""
     n, found = len(diagonal), []
+    exact = 4 * n * EPS * max(squares, default=0.0)
     for i, value in enumerate(squares):
         near = [v for v, other in zip(found, squares) if other - value <= _CLUSTER * other]
         down, up, pivots = _twisted(diagonal, upper, value)
-        best, best_left = None, -1.0
+        best, least = None, np.inf
         for twist in np.argsort(np.abs(pivots), kind="stable"):
             z = np.zeros(n)
             z[twist] = 1.0
@@ -113,9 +123,12 @@ def singular_vectors(diagonal: np.ndarray, upper: np.ndarray, squares: np.ndarra
                 for v in near:
                     left -= (v @ left) * v
             rest = np.linalg.norm(left)
-            if rest > best_left:
-                best, best_left = left / max(rest, _TINY), rest
-            if rest > 0.1:
+            # Of equal values' vectors, what is left beside those found may be mostly rounding.
+            left /= max(rest, _TINY)
+            error = _error(diagonal, upper, value, left) + EPS / max(rest, _TINY)
+            if error < least:
+                best, least = left, error
+            if rest > 0.1 and error <= exact:
                 break
         for v in near:
             best -= (v @ best) * v
