@@ -30,9 +30,10 @@ from ratebook.llm.runtime import held, read_local_file, ship_package
 
 SPACE = "\u2581"
 MAX_KNOWN_PAIRS = 300_000
-CACHED_CUTS = 400_000
+#: Each worker keeps so many, and an executor may hold several workers for each of its cores.
+CACHED_CUTS = 100_000
 #: Characters of the texts that are encoded together.
-TOGETHER_CHARS = 1 << 21
+TOGETHER_CHARS = 1 << 19
 
 
 class PieceCodec:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -54,6 +55,20 @@ def test_pieces_equal_the_library_and_decode():
         assert codec.decode(ids) == library.decode(expected)
 
 
+def test_piece_encoder_keeps_little_of_rare_words():
+    codec = pieces.PieceCodec(read_local_file(tokenizer_file("piece_bpe_32k.model")))
+    # Made-up words, all different.
+    texts = [" ".join(f"{chr(97 + i % 26)}q{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}{chr(97 + i // 17576)}" for i in range(k, k + 1000)) for k in range(0, 200_000, 1000)]
+    codec.encode_all(["once, so that all imports are done"])
+    tracemalloc.start()
+    try:
+        for k in range(0, len(texts), 50):
+            codec.encode_all(texts[k:k + 50])
+        assert tracemalloc.get_traced_memory()[0] < 28e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_piece_columns_handle_odd_rows(odd_docs):
     path = tokenizer_file("piece_bpe_32k.model")
     encoded = pieces.encode_pieces(odd_docs, path)
